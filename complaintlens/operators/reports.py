@@ -8,7 +8,7 @@ row per task, not a hot reducer. Sorting happens on the aggregated groups.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from complaintlens.functions.dates import received_day
@@ -103,3 +103,62 @@ def narratives(df: DataFrame, text: str = "complaint_what_happened", flag: str =
 def text_has_content(c: Column) -> Column:
     """True when the text, trimmed of white space, is not NULL or empty."""
     return F.coalesce(F.length(F.regexp_replace(c, r"(?U)^\s+|\s+$", "")) > 0, F.lit(False))
+
+
+# Dimensions of the exploratory report, as (section, key columns).
+REPORT_SECTIONS: tuple[tuple[str, tuple[str, ...]], ...] = (
+    ("company", ("company",)),
+    ("state", ("state",)),
+    ("issue", ("issue",)),
+    ("channel_response", ("submitted_via", "company_response")),
+    ("day", ("day",)),
+)
+
+
+def exploratory_report(df: DataFrame, top: int = 20) -> DataFrame:
+    """Frequency tables of every report dimension plus summary counts, from one scan.
+
+    All dimensions are counted in a single GROUPING SETS aggregation, so the
+    table is read and shuffled once however many sections the report has.
+    Output rows: (section, key1, key2, count, rank); each section keeps its
+    ``top`` largest groups, and section 'summary' holds rows, narratives and
+    companies (distinct values, NULL counted once).
+    """
+    day = received_day("date_received").cast("string").alias("day")
+    keys = ["company", "state", "issue", "submitted_via", "company_response", "day"]
+    base = df.select("company", "state", "issue", "submitted_via", "company_response", day, "has_narrative")
+    sets = [list(cols) for _, cols in REPORT_SECTIONS] + [[]]
+    g = base.groupingSets(sets, *keys).agg(
+        F.count(F.lit(1)).alias("count"),
+        F.count_if("has_narrative").alias("narratives"),
+        *[F.grouping(k).alias(f"_g_{k}") for k in keys],
+    )
+    section = F.lit("summary")
+    for name, cols in reversed(REPORT_SECTIONS):
+        section = F.when(F.col(f"_g_{cols[0]}") == 0, F.lit(name)).otherwise(section)
+    key1 = F.coalesce(*[F.when(F.col(f"_g_{cols[0]}") == 0, F.col(cols[0])) for _, cols in REPORT_SECTIONS])
+    key2 = F.when(F.col("_g_company_response") == 0, F.col("company_response"))
+    labelled = g.select(section.alias("section"), key1.alias("key1"), key2.alias("key2"), "count", "narratives")
+    w = Window.partitionBy("section").orderBy(F.col("count").desc(), F.col("key1").asc_nulls_first(), F.col("key2").asc_nulls_first())
+    ranked = labelled.select(
+        "section", "key1", "key2", "count", "narratives",
+        F.row_number().over(w).cast("int").alias("rank"),
+        F.count(F.lit(1)).over(Window.partitionBy("section")).alias("groups"),
+    )
+    tables = ranked.where((F.col("section") != "summary") & (F.col("rank") <= top)).select("section", "key1", "key2", "count", "rank")
+    totals = ranked.where(F.col("section") == "summary").select(
+        F.explode(
+            F.array(
+                F.struct(F.lit("rows").alias("k"), F.col("count").alias("v")),
+                F.struct(F.lit("narratives").alias("k"), F.col("narratives").alias("v")),
+            )
+        ).alias("s")
+    )
+    companies = ranked.where((F.col("section") == "company") & (F.col("rank") == 1)).select(
+        F.struct(F.lit("companies").alias("k"), F.col("groups").alias("v")).alias("s")
+    )
+    summary = totals.unionByName(companies).select(
+        F.lit("summary").alias("section"), F.col("s.k").alias("key1"), F.lit(None).cast("string").alias("key2"),
+        F.col("s.v").alias("count"), F.lit(None).cast("int").alias("rank"),
+    )
+    return tables.unionByName(summary)

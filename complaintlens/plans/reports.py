@@ -9,8 +9,12 @@ compare the jobs against them.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from complaintlens.operators import approximate, profiles, quality, reports
+from complaintlens.session import run_folder
+from complaintlens.sources import store
+from complaintlens.schema import STORED_COLUMNS
 from complaintlens.sources.tables import complaints
 
 # Calendar day written in the first 19 characters of a date text, in DuckDB.
@@ -78,6 +82,60 @@ FROM complaints GROUP BY 1 ORDER BY 1 NULLS FIRST
 """
 
 
+def daily_trend_export(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Write the daily trend as one headerless CSV (fails if ``path`` exists) and read it back."""
+    path = path or f"{run_folder(spark, 'daily_trend_export')}/complaints_trend_by_day.csv"
+    store.export_headerless_csv(reports.daily_trend(complaints(spark, data_dir)), path)
+    return spark.read.schema("date_received date, count bigint").csv(path, header=False)
+
+
+def exploratory_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.exploratory_report(complaints(spark, data_dir))
+
+
+EXPLORATORY_REPORT_SQL = f"""
+WITH b AS (SELECT company, state, issue, submitted_via, company_response,
+                  CAST({RECEIVED_DAY_SQL} AS VARCHAR) AS day, has_narrative FROM complaints),
+g AS (SELECT CASE WHEN grouping(company) = 0 THEN 'company' WHEN grouping(state) = 0 THEN 'state'
+                  WHEN grouping(issue) = 0 THEN 'issue' WHEN grouping(submitted_via) = 0 THEN 'channel_response'
+                  WHEN grouping(day) = 0 THEN 'day' ELSE 'summary' END AS section,
+             coalesce(CASE WHEN grouping(company) = 0 THEN company END, CASE WHEN grouping(state) = 0 THEN state END,
+                      CASE WHEN grouping(issue) = 0 THEN issue END, CASE WHEN grouping(submitted_via) = 0 THEN submitted_via END,
+                      CASE WHEN grouping(day) = 0 THEN day END) AS key1,
+             CASE WHEN grouping(company_response) = 0 THEN company_response END AS key2,
+             count(*) AS count, count(*) FILTER (WHERE has_narrative) AS narratives
+      FROM b GROUP BY GROUPING SETS ((company), (state), (issue), (submitted_via, company_response), (day), ())),
+r AS (SELECT *, CAST(row_number() OVER (PARTITION BY section ORDER BY count DESC, key1 NULLS FIRST, key2 NULLS FIRST) AS INTEGER) AS rank,
+             count(*) OVER (PARTITION BY section) AS groups FROM g)
+SELECT section, key1, key2, count, rank FROM r WHERE section <> 'summary' AND rank <= 20
+UNION ALL SELECT 'summary', 'rows', NULL, count, NULL FROM r WHERE section = 'summary'
+UNION ALL SELECT 'summary', 'narratives', NULL, narratives, NULL FROM r WHERE section = 'summary'
+UNION ALL SELECT 'summary', 'companies', NULL, groups, NULL FROM r WHERE section = 'company' AND rank = 1
+"""
+
+
+def record_validation_quarantine(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Annotate every stored row with its failed rules and write valid and quarantined rows apart.
+
+    The annotated rows are written once, partitioned by ``valid``: the
+    ``valid=true`` part is the clean table, ``valid=false`` the quarantine.
+    """
+    path = path or f"{run_folder(spark, 'record_validation_quarantine')}/validated"
+    quality.validation_reasons(complaints(spark, data_dir)).write.partitionBy("valid").parquet(path)
+    return spark.read.parquet(path).select(*STORED_COLUMNS, "reasons", F.col("valid").cast("boolean").alias("valid"))
+
+
+VALIDATION_SQL = f"""
+SELECT *, len(reasons) = 0 AS valid FROM (
+  SELECT *, list_filter([CASE WHEN complaint_id IS NULL THEN 'missing_id' END,
+                         CASE WHEN {RECEIVED_DAY_SQL} IS NULL THEN 'bad_date' END,
+                         CASE WHEN {RECEIVED_DAY_SQL} IS NOT NULL
+                                   AND NOT ({RECEIVED_DAY_SQL} BETWEEN DATE '1970-01-01' + batch_id AND DATE '1970-01-01' + batch_id + 29)
+                              THEN 'wrong_batch' END], lambda r: r IS NOT NULL) AS reasons
+  FROM complaints)
+"""
+
+
 def daily_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.daily_window_counts(complaints(spark, data_dir))
 
