@@ -8,8 +8,9 @@ Plan, all on executors:
 
 1. Distinct (id, shingle set) rows; identical sets share a ``set_key``, so
    exact copies (the commonest duplicates) are handled once.
-2. A MinHash signature per distinct set: ``bands * rows`` minima of seeded
-   ``xxhash64`` over the shingles.
+2. A one-permutation MinHash signature per distinct set: every shingle is
+   hashed once into one of ``bands * rows`` bins, and each bin keeps its
+   minimum (no per-set loops, no higher-order functions).
 3. Candidate pairs share a whole band (equi-join on band hash). The banding
    ``(1 - (1 - J^rows)^bands)`` makes pairs with J >= 0.8 candidates with
    probability above 0.99999 at the defaults, and pairs with J <= 0.1 almost
@@ -33,19 +34,34 @@ from complaintlens.session import ensure_context_checkpoint
 TEXT = "complaint_what_happened"
 
 
-def shingles(text: Column, width: int = 3) -> Column:
-    """Distinct runs of ``width`` consecutive words of the lower-cased text; empty under ``width`` words."""
-    words = F.filter(F.split(F.lower(text), r"(?U)\s+"), lambda w: w != "")
-    n = F.size(words)
-    runs = F.transform(F.sequence(F.lit(1), n - (width - 1)), lambda i: F.array_join(F.slice(words, i, width), " "))
-    return F.when(n >= width, F.array_distinct(runs)).otherwise(F.array().cast("array<string>"))
+def words(text: Column) -> Column:
+    """Maximal runs of non-white-space characters of the lower-cased text."""
+    return F.filter(F.split(F.lower(text), r"(?U)\s+"), lambda w: w != "")
+
+
+def shingles_of_words(w: Column) -> Column:
+    """Distinct runs of three consecutive words; empty under three words.
+
+    The runs are built by zipping the word array with itself shifted by one
+    and two positions, so each lambda sees only its own elements and the
+    work stays linear in the number of words.
+    """
+    n = F.size(w)
+    pairs = F.zip_with(w, F.slice(w, 2, n), lambda a, b: F.concat(a, F.lit(" "), b))
+    runs = F.zip_with(pairs, F.slice(w, 3, n), lambda p, c: F.concat(p, F.lit(" "), c))
+    return F.when(n >= 3, F.array_distinct(F.filter(runs, lambda r: r.isNotNull()))).otherwise(F.array().cast("array<string>"))
 
 
 def shingle_sets(df: DataFrame, id_col: str = "complaint_id", text: str = TEXT) -> DataFrame:
-    """Distinct (id, shingle set, set_key) for rows with an id and a text of at least three words."""
-    sets = df.where(F.col(id_col).isNotNull() & F.col(text).isNotNull()).select(
-        F.col(id_col).alias("id"), F.array_sort(shingles(F.col(text))).alias("sh")
+    """Distinct (id, shingle set, set_key) for rows with an id and a text of at least three words.
+
+    Words are computed into their own column first, so building the
+    shingles is linear in the text length.
+    """
+    with_words = df.where(F.col(id_col).isNotNull() & F.col(text).isNotNull()).select(
+        F.col(id_col).alias("id"), words(F.col(text)).alias("w")
     )
+    sets = with_words.select("id", F.array_sort(shingles_of_words(F.col("w"))).alias("sh"))
     return (
         sets.where(F.size("sh") > 0)
         .dropDuplicates(["id", "sh"])
@@ -53,22 +69,28 @@ def shingle_sets(df: DataFrame, id_col: str = "complaint_id", text: str = TEXT)
     )
 
 
-def _signature(sh: Column, n_hashes: int) -> Column:
-    return F.transform(
-        F.sequence(F.lit(0), F.lit(n_hashes - 1)), lambda i: F.array_min(F.transform(sh, lambda s: F.xxhash64(s, i)))
+def band_buckets(sets: DataFrame, bands: int = 25, rows: int = 4) -> DataFrame:
+    """(set_key, band, bucket) for every distinct shingle set, by one-permutation MinHash.
+
+    Each shingle is hashed once; its hash picks one of ``bands * rows`` bins
+    and a second hash of it is the value, and each bin keeps its minimum. A
+    band is ``rows`` consecutive bins, and its bucket is the hash of those
+    bins' minima (an empty bin counts as empty). Everything is a plain
+    explode and aggregation, compiled by whole-stage code generation.
+    """
+    k = bands * rows
+    distinct_sets = sets.select("set_key", "sh").dropDuplicates(["set_key"])
+    hashed = distinct_sets.select("set_key", F.explode("sh").alias("s")).select("set_key", F.xxhash64("s").alias("h"))
+    mins = hashed.groupBy("set_key", F.pmod("h", F.lit(k)).alias("bin")).agg(F.min(F.xxhash64("h")).alias("m"))
+    return mins.groupBy("set_key", F.floor(F.col("bin") / rows).alias("band")).agg(
+        F.xxhash64(F.array_sort(F.collect_list(F.struct("bin", "m")))).alias("bucket")
     )
 
 
 def similar_sets(sets: DataFrame, bands: int = 25, rows: int = 4, min_similarity: float = 0.6) -> DataFrame:
     """Pairs of distinct shingle sets (set_a < set_b) with exact Jaccard >= ``min_similarity``."""
     distinct_sets = sets.select("set_key", "sh").dropDuplicates(["set_key"])
-    sig = distinct_sets.select("set_key", _signature(F.col("sh"), bands * rows).alias("sig"))
-    banded = sig.select(
-        "set_key",
-        F.posexplode(F.transform(F.sequence(F.lit(0), F.lit(bands - 1)), lambda b: F.xxhash64(F.slice("sig", b * rows + 1, rows)))).alias(
-            "band", "bucket"
-        ),
-    )
+    banded = band_buckets(sets, bands, rows)
     a, b = banded.alias("a"), banded.alias("b")
     candidates = (
         a.join(b, (F.col("a.band") == F.col("b.band")) & (F.col("a.bucket") == F.col("b.bucket")) & (F.col("a.set_key") < F.col("b.set_key")))
