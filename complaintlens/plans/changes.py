@@ -14,7 +14,7 @@ from complaintlens.plans.ingest import STRICT_RECORD_SQL
 from complaintlens.plans.reports import _RECORD, LATEST_VERSION_SQL
 from complaintlens.schema import RECORD_FIELDS, STORED_COLUMNS
 from complaintlens.session import run_folder
-from complaintlens.sources.tables import complaint_changes, complaints
+from complaintlens.sources.tables import complaint_changes, complaints, spread
 
 TYPED_COLUMNS = ("kafka_partition", "kafka_offset", "key", "kafka_ts", "reason", "op", "event_time", *RECORD_FIELDS)
 
@@ -27,14 +27,14 @@ def write_typed_changes(typed: DataFrame, path: str) -> None:
 def change_feed_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed changes, one per distinct message; valid and quarantined parts written side by side."""
     path = f"{run_folder(spark, 'change_feed_parse')}/changes"
-    write_typed_changes(changes.typed_changes(complaint_changes(spark, data_dir)), path)
+    write_typed_changes(changes.typed_changes(spread(complaint_changes(spark, data_dir))), path)
     return spark.read.parquet(path).select(*TYPED_COLUMNS)
 
 
 def change_feed_merge(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Current complaints after applying the change feed to the stored batches, written as a table."""
     target = target or f"{run_folder(spark, 'change_feed_merge')}/current"
-    merged = changes.merge_changes(complaints(spark, data_dir), complaint_changes(spark, data_dir))
+    merged = changes.merge_changes(complaints(spark, data_dir), spread(complaint_changes(spark, data_dir)))
     merged.write.mode("overwrite").parquet(target)
     return spark.read.parquet(target)
 

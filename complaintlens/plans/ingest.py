@@ -10,7 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from complaintlens.operators import ingest, load
 from complaintlens.session import run_folder
-from complaintlens.sources.tables import responses
+from complaintlens.sources.tables import responses as _responses
+from complaintlens.sources.tables import spread
+
+
+def responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed responses, spread over the cores: each body is parsed as JSON."""
+    return spread(_responses(spark, data_dir))
 
 
 def ingest_responses(spark: SparkSession, data_dir: str) -> DataFrame:

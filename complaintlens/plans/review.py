@@ -7,7 +7,13 @@ from pyspark.sql import functions as F
 
 from complaintlens.operators import sampling, similarity
 from complaintlens.operators.reports import text_has_content
-from complaintlens.sources.tables import complaints
+from complaintlens.sources.tables import complaints as _complaints
+from complaintlens.sources.tables import spread
+
+
+def complaints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored complaints, spread over the cores for per-row text work."""
+    return spread(_complaints(spark, data_dir))
 
 
 def near_duplicate_narratives(spark: SparkSession, data_dir: str) -> DataFrame:

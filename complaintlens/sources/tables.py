@@ -30,3 +30,16 @@ def responses(spark: SparkSession, data_dir: str) -> DataFrame:
 def complaint_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The complaint change feed as consumed from its topic."""
     return read_table(spark, data_dir, "complaint_changes")
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Give CPU-heavy per-row work (JSON parsing, tokenizing) at least one task per core.
+
+    A table stored as few large row groups scans as few partitions; then the
+    rows are dealt round-robin over ``min_partitions`` (default: the
+    cluster's default parallelism). A scan that already has that many
+    partitions, as any large table does, is returned unchanged, so no
+    shuffle is added at scale.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
