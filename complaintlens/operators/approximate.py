@@ -40,14 +40,10 @@ def _misra_gries(counts: pd.Series, k: int) -> pd.Series:
 def _summaries(column: str, k: int):
     def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         summary = pd.Series(dtype="int64")
-        seen = 0
         for pdf in batches:
-            values = pdf[column]
-            seen += len(values)
-            local = values.dropna().value_counts()
+            local = pdf[column].dropna().value_counts()
             summary = _misra_gries(summary.add(local, fill_value=0).astype("int64"), k)
-        out = pd.DataFrame({"value": summary.index.astype(object), "n": summary.values.astype("int64"), "total": 0})
-        yield pd.concat([out, pd.DataFrame({"value": [None], "n": [0], "total": [seen]})], ignore_index=True)
+        yield pd.DataFrame({"value": summary.index.astype(object), "n": summary.values.astype("int64")})
 
     return summarise
 
@@ -63,16 +59,13 @@ def heavy_hitters(df: DataFrame, column: str = "company", min_share: float = 0.0
     below half of it. NULL values are not reported but count in N.
     """
     slack = 1.0 / (counters + 1)
-    summaries = df.select(F.col(column).cast("string").alias(column)).mapInPandas(
-        _summaries(column, counters), "value string, n long, total long"
-    )
-    merged = summaries.groupBy("value").agg(F.sum("n").alias("n"), F.sum("total").alias("total"))
-    n_rows = merged.agg(F.sum("total")).scalar()
-    return (
-        merged.where(F.col("value").isNotNull())
-        .select(F.col("value").alias(column), F.col("n").cast("double").alias("est_rows"), (F.col("n") / n_rows).alias("share"))
-        .where(F.col("share") >= F.lit(min_share - slack))
-    )
+    values = df.select(F.col(column).cast("string").alias(column))
+    summaries = values.where(F.col(column).isNotNull()).mapInPandas(_summaries(column, counters), "value string, n long")
+    merged = summaries.groupBy("value").agg(F.sum("n").alias("n"))
+    n_rows = df.agg(F.count(F.lit(1))).scalar()
+    return merged.select(
+        F.col("value").alias(column), F.col("n").cast("double").alias("est_rows"), (F.col("n") / n_rows).alias("share")
+    ).where(F.col("share") >= F.lit(min_share - slack))
 
 
 def lag_quantiles(df: DataFrame, accuracy: int = 10000) -> DataFrame:

@@ -83,11 +83,16 @@ def filter_range_product(df: DataFrame, product: str = "Credit card", lo: str =
     """Rows of one product received between ``lo`` and ``hi`` inclusive.
 
     The date test compares the first ten characters as text, as the search
-    API does; the product test is exact. The product equality reaches the
-    Parquet scan as a pushed filter.
+    API does; the product test is exact. The product equality and an
+    equivalent range on the whole date text reach the Parquet scan as pushed
+    filters, so row groups outside the range are skipped.
     """
     prefix = F.substring("date_received", 1, 10)
-    return df.where((F.col("product") == F.lit(product)) & prefix.between(F.lit(lo), F.lit(hi)))
+    exact = (F.col("product") == F.lit(product)) & prefix.between(F.lit(lo), F.lit(hi))
+    # The same range on the whole text, which Parquet can test against row-group statistics.
+    d = F.col("date_received")
+    pushable = (d >= F.lit(lo)) & (d < F.lit(hi[:-1] + chr(ord(hi[-1]) + 1))) if hi else F.lit(True)
+    return df.where(pushable & exact)
 
 
 def narratives(df: DataFrame, text: str = "complaint_what_happened", flag: str = "has_narrative") -> DataFrame:

@@ -133,3 +133,55 @@ def test_calendar_fills_gaps(spark):
     df = _stored(spark, [{"date_received": "2023-01-01T00:00:00"}, {"date_received": "2023-01-03T00:00:00"}])
     got = [(str(r["day"]), r["count"], r["change"], r["running"]) for r in profiles.daily_calendar_stats(df).orderBy("day").collect()]
     assert got == [("2023-01-01", 1, None, 1), ("2023-01-02", 0, -1, 1), ("2023-01-03", 1, 1, 2)]
+
+
+def test_heavy_companies_meet_their_bounds(spark):
+    from tests.conftest import duck
+
+    d = sf_dir("sf0.01")
+    con = duck(d)
+    n = con.execute("SELECT count(*) FROM complaints").fetchone()[0]
+    exact = dict(con.execute("SELECT company, count(*) FROM complaints WHERE company IS NOT NULL GROUP BY 1").fetchall())
+    got = {r["company"]: r["est_rows"] for r in plans.approx_heavy_companies(spark, d).collect()}
+    assert {c for c, k in exact.items() if k >= 0.01 * n} <= set(got)
+    assert all(exact[c] >= 0.005 * n and abs(est - exact[c]) <= 0.001 * n for c, est in got.items())
+
+
+def test_misra_gries_summary_with_few_counters(spark):
+    from complaintlens.operators.approximate import heavy_hitters
+
+    rows = [("a",)] * 500 + [("b",)] * 300 + [(f"x{i}",) for i in range(200)]
+    df = spark.createDataFrame(rows, "company string").repartition(4)
+    got = {r["company"]: r["est_rows"] for r in heavy_hitters(df, min_share=0.25, counters=9).collect()}
+    assert set(got) == {"a", "b"}
+    assert all(abs(got[c] - k) <= 1000 / 10 for c, k in (("a", 500), ("b", 300)))
+
+
+def test_distinct_and_quantiles_within_tolerance(spark):
+    from tests.conftest import duck
+
+    d = sf_dir("sf0.01")
+    con = duck(d)
+    exact = dict(
+        con.execute(
+            f"SELECT date_trunc('month', {plans.RECEIVED_DAY_SQL})::DATE AS m, count(DISTINCT complaint_id) "
+            "FROM complaints WHERE complaint_id IS NOT NULL AND m IS NOT NULL GROUP BY 1"
+        ).fetchall()
+    )
+    for r in plans.approx_distinct_complaints(spark, d).collect():
+        assert abs(r["distinct_ids"] - exact[r["month"]]) <= 0.1 * exact[r["month"]]
+    lags = {}
+    for company, lag in con.execute(
+        f"SELECT company, {plans.SENT_DAY_SQL} - {plans.RECEIVED_DAY_SQL} AS lag FROM complaints WHERE lag IS NOT NULL"
+    ).fetchall():
+        lags.setdefault(company, []).append(lag)
+    import math
+
+    for r in plans.approx_lag_quantiles(spark, d).collect():
+        xs = sorted(lags[r["company"]])
+        assert r["rows"] == len(xs)
+        for q, v in ((0.5, r["p50"]), (0.9, r["p90"])):
+            target = math.ceil(q * len(xs))
+            tol = max(1, 0.01 * len(xs))
+            ranks = [i + 1 for i, x in enumerate(xs) if x == v]
+            assert any(abs(k - target) <= tol for k in ranks)
