@@ -150,20 +150,19 @@ def exploratory_report(df: DataFrame, top: int = 20) -> DataFrame:
         F.row_number().over(w).cast("int").alias("rank"),
         F.count(F.lit(1)).over(Window.partitionBy("section")).alias("groups"),
     )
-    tables = ranked.where((F.col("section") != "summary") & (F.col("rank") <= top)).select("section", "key1", "key2", "count", "rank")
-    totals = ranked.where(F.col("section") == "summary").select(
-        F.explode(
-            F.array(
-                F.struct(F.lit("rows").alias("k"), F.col("count").alias("v")),
-                F.struct(F.lit("narratives").alias("k"), F.col("narratives").alias("v")),
-            )
-        ).alias("s")
+    sec, rank = F.col("section"), F.col("rank")
+    no_key = F.lit(None).cast("string")
+    no_rank = F.lit(None).cast("int")
+
+    def entry(name, k1, k2, n, r):
+        return F.struct(name.alias("section"), k1.alias("key1"), k2.alias("key2"), n.cast("long").alias("count"), r.alias("rank"))
+
+    # Every output row comes from one pass over the ranked groups: a group
+    # row yields itself, the grand-total row yields the summary counts.
+    entries = F.array(
+        F.when((sec != "summary") & (rank <= top), entry(sec, F.col("key1"), F.col("key2"), F.col("count"), rank)),
+        F.when(sec == "summary", entry(F.lit("summary"), F.lit("rows"), no_key, F.col("count"), no_rank)),
+        F.when(sec == "summary", entry(F.lit("summary"), F.lit("narratives"), no_key, F.col("narratives"), no_rank)),
+        F.when((sec == "company") & (rank == 1), entry(F.lit("summary"), F.lit("companies"), no_key, F.col("groups"), no_rank)),
     )
-    companies = ranked.where((F.col("section") == "company") & (F.col("rank") == 1)).select(
-        F.struct(F.lit("companies").alias("k"), F.col("groups").alias("v")).alias("s")
-    )
-    summary = totals.unionByName(companies).select(
-        F.lit("summary").alias("section"), F.col("s.k").alias("key1"), F.lit(None).cast("string").alias("key2"),
-        F.col("s.v").alias("count"), F.lit(None).cast("int").alias("rank"),
-    )
-    return tables.unionByName(summary)
+    return ranked.select(F.explode(entries).alias("e")).where(F.col("e").isNotNull()).select("e.*")
