@@ -100,7 +100,10 @@ def latest_versions(df: DataFrame) -> DataFrame:
         F.max(F.struct("batch_id", "rec")).alias("best"),
         F.count(F.lit(1)).alias("versions"),
     )
-    return best.select(*[F.col(f"best.rec.{c}").alias(c) for c in RECORD_FIELDS], F.col("best.batch_id").alias("batch_id"), "versions")
+    # complaint_id is taken from the grouping key, so the result keeps its
+    # hash partitioning on the id and a join on the id needs no new shuffle.
+    fields = [F.col("complaint_id") if c == "complaint_id" else F.col(f"best.rec.{c}").alias(c) for c in RECORD_FIELDS]
+    return best.select(*fields, F.col("best.batch_id").alias("batch_id"), "versions")
 
 
 def duplicate_complaints(df: DataFrame) -> DataFrame:
