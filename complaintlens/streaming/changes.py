@@ -116,7 +116,7 @@ def run_change_stream(
     root: str,
     late_after_s: float = 3600.0,
     replay_horizon: str = "1 day",
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int | None = 1000,
     file_glob: str | None = None,
 ) -> ChangeStreamTables:
     """Run the streaming pass over everything landed in folder ``source`` and return its output folders.

@@ -38,7 +38,7 @@ ERRORS_SCHEMA = T.StructType(
 
 
 def run_response_stream(
-    spark: SparkSession, source: str, root: str, max_files_per_trigger: int | None = None, file_glob: str | None = None
+    spark: SparkSession, source: str, root: str, max_files_per_trigger: int | None = 1000, file_glob: str | None = None
 ) -> str:
     """Ingest everything landed in folder ``source``; outputs go to ``root``/records and ``root``/errors."""
 

@@ -19,7 +19,11 @@ from pyspark.sql import types as T
 def read_stream(
     spark: SparkSession, path: str, schema: T.StructType, max_files_per_trigger: int | None = None, file_glob: str | None = None
 ) -> DataFrame:
-    """Files landed in folder ``path`` (only those matching ``file_glob`` when given) as a stream."""
+    """Files landed in folder ``path`` (only those matching ``file_glob`` when given) as a stream.
+
+    ``max_files_per_trigger`` bounds each micro-batch, so a first run over a
+    large backlog proceeds in bounded steps instead of one huge batch.
+    """
     reader = spark.readStream.format("parquet").schema(schema)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
