@@ -26,6 +26,7 @@ T0 = dt.datetime(2023, 1, 1, 0, 0, 0)
 
 
 def msg(partition, offset, key, op, ts_ms, after=None, arrival_s=0, raw=None):
+    """A change-feed message made up for the test; ``raw`` replaces the JSON value (e.g. cut-off text)."""
     value = raw if raw is not None else json.dumps({"op": op, "ts_ms": ts_ms, "source": {}, "before": None, "after": after})
     return (partition, offset, key, value, T0 + dt.timedelta(seconds=arrival_s))
 
