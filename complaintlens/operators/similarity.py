@@ -151,8 +151,21 @@ def connected_components(edges: DataFrame, src: str = "id_a", dst: str = "id_b",
 
 
 def duplicate_groups(df: DataFrame, threshold: float = 0.8, bands: int = 25, rows: int = 4) -> DataFrame:
-    """complaint_id, group_id (smallest id of its group) and group_size for every linked id."""
-    pairs = near_duplicate_pairs(df, bands, rows, threshold)
-    comp = connected_components(pairs)
-    sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("group_size"))
-    return comp.join(sizes, "component").select(F.col("node").alias("complaint_id"), F.col("component").alias("group_id"), "group_size")
+    """complaint_id, group_id (smallest id of its group) and group_size for every linked id.
+
+    Components are found on a graph of ids and distinct shingle sets: each
+    id is joined to its own sets, and sets to similar sets. Ids sharing one
+    text are then connected through that set with one edge each, so a text
+    copied by many complaints never expands into all pairs of them.
+    """
+    sets = shingle_sets(df)
+    own = sets.select(F.concat(F.lit("i:"), "id").alias("u"), F.concat(F.lit("s:"), "set_key").alias("v"))
+    similar = similar_sets(sets, bands, rows, threshold).select(
+        F.concat(F.lit("s:"), "set_a").alias("u"), F.concat(F.lit("s:"), "set_b").alias("v")
+    )
+    comp = connected_components(own.unionByName(similar), "u", "v")
+    ids = comp.where(F.col("node").startswith("i:")).select(
+        F.expr("substring(node, 3)").alias("complaint_id"), F.expr("substring(component, 3)").alias("group_id")
+    )
+    sizes = ids.groupBy("group_id").agg(F.count(F.lit(1)).alias("group_size"))
+    return ids.join(sizes.where(F.col("group_size") >= 2), "group_id").select("complaint_id", "group_id", "group_size")
