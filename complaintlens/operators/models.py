@@ -110,12 +110,19 @@ def cross_validate_classifier(
     Spark ML on the executors.
     """
     rows = labelled(df).where("train")
-    pipeline = classifier_pipeline()
-    lr = pipeline.getStages()[-1]
+    # Tokens and hashed counts do not depend on the fold, so they are
+    # computed once; each fold fits only the IDF weights and the model.
+    full = classifier_pipeline()
+    featurize = Pipeline(stages=full.getStages()[:3])
+    features = featurize.fit(rows).transform(rows).select("label", "raw_features")
+    idf, lr = full.getStages()[3:]
+    pipeline = Pipeline(stages=[idf, lr])
     grid = ParamGridBuilder().addGrid(lr.regParam, list(reg_params)).addGrid(lr.maxIter, list(max_iters)).build()
     evaluator = MulticlassClassificationEvaluator(labelCol="label", predictionCol="prediction", metricName="accuracy")
-    cv = CrossValidator(estimator=pipeline, estimatorParamMaps=grid, evaluator=evaluator, numFolds=folds, seed=seed, parallelism=2)
-    model = cv.fit(rows)
+    cv = CrossValidator(
+        estimator=pipeline, estimatorParamMaps=grid, evaluator=evaluator, numFolds=folds, seed=seed, parallelism=len(grid)
+    )
+    model = cv.fit(features)
     out = [
         (float(m[lr.regParam]), int(m[lr.maxIter]), float(a), folds)
         for m, a in zip(grid, model.avgMetrics)

@@ -27,11 +27,21 @@ def stream_ingest_responses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def change_feed_stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    return change_stream.current_view(spark, _changes(spark, data_dir, "change_feed_stream_upsert"))
+    """Current complaints after the stream's upserts, compacted into a snapshot table."""
+    tables = _changes(spark, data_dir, "change_feed_stream_upsert")
+    return _publish(change_stream.current_view(spark, tables), f"{tables.root}/current")
+
+
+def _publish(df: DataFrame, path: str) -> DataFrame:
+    """Write a view's rows as a table and read them back."""
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def stream_change_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    return change_stream.dedup_view(spark, _changes(spark, data_dir, "stream_change_dedup"))
+    """Each change once, with its earliest copy and the number of copies, written as the changes table."""
+    tables = _changes(spark, data_dir, "stream_change_dedup")
+    return _publish(change_stream.dedup_view(spark, tables), f"{tables.root}/changes")
 
 
 def stream_late_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,7 +49,9 @@ def stream_late_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_daily_change_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return change_stream.daily_change_counts(spark, _changes(spark, data_dir, "stream_daily_change_counts"))
+    """Per (day, op) counts, rewritten after each run so late changes update their day's row."""
+    tables = _changes(spark, data_dir, "stream_daily_change_counts")
+    return _publish(change_stream.daily_change_counts(spark, tables), f"{tables.root}/daily_counts")
 
 
 def stream_company_sliding_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,7 +63,11 @@ def stream_change_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_spike_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return change_stream.spike_alerts(spark, _changes(spark, data_dir, "stream_spike_alerts"))
+    """The daily series with alert flags; the alerting days are written to the alert sink."""
+    tables = _changes(spark, data_dir, "stream_spike_alerts")
+    series = _publish(change_stream.spike_alerts(spark, tables), f"{tables.root}/daily_arrivals")
+    series.where("alert").write.mode("append").parquet(f"{tables.root}/alerts")
+    return series
 
 
 _AFTER = "(CASE WHEN op0 <> 'd' THEN json_extract(v, '$.after') END)"

@@ -115,12 +115,15 @@ def run_change_stream(
     source: str,
     root: str,
     late_after_s: float = 3600.0,
-    replay_horizon: str = "1 day",
+    replay_horizon: str = "7 days",
     max_files_per_trigger: int | None = 1000,
     file_glob: str | None = None,
 ) -> ChangeStreamTables:
     """Run the streaming pass over everything landed in folder ``source`` and return its output folders.
 
+    ``replay_horizon`` is how far behind the newest arrival time a message
+    may still land and be kept; replay state older than that is dropped.
+
     Calling it again with the same ``root`` resumes from the checkpoint and
     processes only messages landed since.
     """

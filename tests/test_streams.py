@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from complaintlens.plans import streams as plans
 from complaintlens.streaming import changes as change_stream
 from complaintlens.streaming import ingest as response_stream
-from tests.conftest import assert_matches_sql, assert_same_rows, sf_dir, spark_rows
+from tests.conftest import assert_matches_sql, sf_dir
 
 CASES = [
     (plans.stream_ingest_responses, plans.STREAMED_RECORDS_SQL),
@@ -29,32 +30,48 @@ def test_job_matches_sql(spark, job, sql, sf):
     assert_matches_sql(job(spark, d), sql, d)
 
 
-def _land_in_parts(spark, df, folder, parts):
-    """Split a table into several landed files, as arrivals over time."""
-    df.withColumn("_part", F.pmod(F.xxhash64(*df.columns), F.lit(parts))).repartition(parts, "_part").drop("_part").write.parquet(folder)
+def _parts(df, parts, order_by=None):
+    """Split a table into ``parts`` slices, in arrival order when ``order_by`` is given."""
+    if order_by:
+        part = F.ntile(parts).over(Window.orderBy(order_by)) - 1
+    else:
+        part = F.pmod(F.xxhash64(*df.columns), F.lit(parts))
+    tagged = df.withColumn("_part", part).cache()
+    return [tagged.where(F.col("_part") == i).drop("_part") for i in range(parts)]
+
+
+def _land(df, folder):
+    """Land one slice as a new file, after the previous ones."""
+    import time
+
+    df.coalesce(1).write.mode("append").parquet(folder)
+    time.sleep(1.1)
 
 
 def test_response_stream_resumes_without_loss_or_repeats(spark, scratch_dir):
     d = sf_dir("sf0.01")
     landing = f"{scratch_dir}/landing"
-    _land_in_parts(spark, spark.read.parquet(f"{d}/responses.parquet"), landing, 4)
     root = f"{scratch_dir}/out"
+    slices = _parts(spark.read.parquet(f"{d}/responses.parquet"), 3)
+    _land(slices[0], landing)
+    _land(slices[1], landing)
+    response_stream.run_response_stream(spark, landing, root, max_files_per_trigger=1)
+    _land(slices[2], landing)
     response_stream.run_response_stream(spark, landing, root, max_files_per_trigger=1)
-    first = response_stream.records(spark, root).count()
     response_stream.run_response_stream(spark, landing, root, max_files_per_trigger=1)
-    assert response_stream.records(spark, root).count() == first
     assert_matches_sql(response_stream.records(spark, root), plans.STREAMED_RECORDS_SQL, d)
 
 
 def test_change_stream_restart_matches_single_run(spark, scratch_dir):
     d = sf_dir("sf0.01")
-    src = spark.read.parquet(f"{d}/complaint_changes.parquet")
-    late = f"{scratch_dir}/all"
-    _land_in_parts(spark, src, late, 3)
+    landing = f"{scratch_dir}/changes_landing"
     root = f"{scratch_dir}/changes"
-    change_stream.run_change_stream(spark, late, root, max_files_per_trigger=1)
-    once = spark_rows(change_stream.current_view(spark, change_stream.ChangeStreamTables(root)))
-    change_stream.run_change_stream(spark, late, root, max_files_per_trigger=1)
-    again = spark_rows(change_stream.current_view(spark, change_stream.ChangeStreamTables(root)))
-    assert_same_rows(again, once)
-    assert_matches_sql(change_stream.current_view(spark, change_stream.ChangeStreamTables(root)), plans.CURRENT_FROM_FEED_SQL, d)
+    slices = _parts(spark.read.parquet(f"{d}/complaint_changes.parquet"), 3, order_by="kafka_ts")
+    _land(slices[0], landing)
+    change_stream.run_change_stream(spark, landing, root, max_files_per_trigger=1)
+    _land(slices[1], landing)
+    _land(slices[2], landing)
+    change_stream.run_change_stream(spark, landing, root, max_files_per_trigger=1)
+    tables = change_stream.ChangeStreamTables(root)
+    assert_matches_sql(change_stream.current_view(spark, tables), plans.CURRENT_FROM_FEED_SQL, d)
+    assert_matches_sql(change_stream.dedup_view(spark, tables), plans.DISTINCT_CHANGES_SQL, d)
