@@ -53,20 +53,19 @@ def shingles_of_words(w: Column) -> Column:
 
 
 def shingle_sets(df: DataFrame, id_col: str = "complaint_id", text: str = TEXT) -> DataFrame:
-    """Distinct (id, shingle set, set_key) for rows with an id and a text of at least three words.
+    """(id, shingle set, set_key) for rows with an id and a text of at least three words.
 
-    Words are computed into their own column first, so building the
-    shingles is linear in the text length.
+    Repeated (id, text) rows are folded before any text work. Words are
+    computed into their own column first, so building the shingles is
+    linear in the text length. The result is checkpointed: the later steps
+    read it several times and it is much smaller than the complaints.
     """
-    with_words = df.where(F.col(id_col).isNotNull() & F.col(text).isNotNull()).select(
-        F.col(id_col).alias("id"), words(F.col(text)).alias("w")
-    )
-    sets = with_words.select("id", F.array_sort(shingles_of_words(F.col("w"))).alias("sh"))
-    return (
-        sets.where(F.size("sh") > 0)
-        .dropDuplicates(["id", "sh"])
-        .withColumn("set_key", F.sha2(F.array_join("sh", "\n"), 256))
-    )
+    texts = df.where(F.col(id_col).isNotNull() & F.col(text).isNotNull()).select(F.col(id_col).alias("id"), F.col(text).alias("t"))
+    with_words = texts.dropDuplicates(["id", "t"]).select("id", words(F.col("t")).alias("w"))
+    sets = with_words.select("id", F.array_sort(shingles_of_words(F.col("w"))).alias("sh")).where(F.size("sh") > 0)
+    keyed = sets.withColumn("set_key", F.sha2(F.array_join("sh", "\n"), 256))
+    ensure_context_checkpoint(df.sparkSession)
+    return keyed.checkpoint()
 
 
 def band_buckets(sets: DataFrame, bands: int = 25, rows: int = 4) -> DataFrame:
