@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from complaintlens.operators import changes
 from complaintlens.plans.ingest import STRICT_RECORD_SQL
-from complaintlens.plans.reports import _RECORD, LATEST_VERSION_SQL
+from complaintlens.plans.reports import RECORD_COLUMNS_SQL, LATEST_VERSION_SQL
 from complaintlens.schema import RECORD_FIELDS, STORED_COLUMNS
 from complaintlens.session import run_folder
 from complaintlens.sources.tables import complaint_changes, complaints, spread
@@ -75,7 +75,7 @@ w AS (SELECT key, arg_max(struct_pack(op := op0, ts := ts0, rec := (CASE WHEN op
       FROM c WHERE valid GROUP BY key),
 wf AS (SELECT key, p.op AS op, p.ts AS ts, {STRICT_RECORD_SQL.replace("src", "p.rec")} FROM w),
 base AS (SELECT {_BASE_COLUMNS} FROM ({LATEST_VERSION_SQL}))
-SELECT {", ".join(f"CASE WHEN wf.key IS NOT NULL THEN wf.{c} ELSE base.{c} END AS {c}" if c != "complaint_id" else "coalesce(wf.key, base.complaint_id) AS complaint_id" for c in _RECORD.split(", "))},
+SELECT {", ".join(f"CASE WHEN wf.key IS NOT NULL THEN wf.{c} ELSE base.{c} END AS {c}" if c != "complaint_id" else "coalesce(wf.key, base.complaint_id) AS complaint_id" for c in RECORD_COLUMNS_SQL.split(", "))},
        base.batch_id AS batch_id,
        CASE WHEN wf.key IS NOT NULL THEN wf.ts END AS last_ts_ms
 FROM base FULL JOIN wf ON base.complaint_id = wf.key

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from complaintlens.operators import ingest, load
+from complaintlens.schema import RECORD_FIELDS
 from complaintlens.session import run_folder
 from complaintlens.sources.tables import responses as _responses
 from complaintlens.sources.tables import spread
@@ -52,7 +53,7 @@ def bulk_load(spark: SparkSession, data_dir: str, store: str | None = None, rais
 
 
 # Strict 2xx bodies: one JSON document whose hits.hits is an array of hits with object _source.
-_PARSED_SQL = r"""
+CHECKED_RESPONSES_SQL = r"""
 WITH r AS (
   SELECT *, CASE WHEN json_valid(body) AND regexp_matches(body, '[}\]]\s*$') THEN CAST(body AS JSON) END AS doc
   FROM responses),
@@ -66,23 +67,20 @@ p AS (
   FROM h)
 """
 
-_FIELDS = (
-    "company company_public_response company_response complaint_id complaint_what_happened consumer_consent_provided "
-    "consumer_disputed date_received date_sent_to_company has_narrative issue product state sub_issue sub_product "
-    "submitted_via tags timely zip_code"
-).split()
+RECORD_FIELD_NAMES = list(RECORD_FIELDS)
 
 
-def _strict(name: str, src: str = "src") -> str:
+def strict_field_sql(name: str, src: str = "src") -> str:
+    """A record field of the JSON object ``src`` in DuckDB, only when it has the field's JSON type."""
     if name == "has_narrative":
         return f"CASE WHEN json_type({src}, '$.{name}') = 'BOOLEAN' THEN CAST(json_extract({src}, '$.{name}') AS BOOLEAN) END AS {name}"
     return f"CASE WHEN json_type({src}, '$.{name}') = 'VARCHAR' THEN json_extract_string({src}, '$.{name}') END AS {name}"
 
 
-STRICT_RECORD_SQL = ",\n       ".join(_strict(n) for n in _FIELDS)
+STRICT_RECORD_SQL = ",\n       ".join(strict_field_sql(n) for n in RECORD_FIELD_NAMES)
 
 INGESTED_RECORDS_SQL = (
-    _PARSED_SQL
+    CHECKED_RESPONSES_SQL
     + f""",
 e AS (SELECT request_id, batch_id, frm, unnest(hits) AS hit, unnest(range(len(hits))) AS pos FROM p WHERE ok AND len(hits) > 0)
 SELECT {STRICT_RECORD_SQL.replace("src", "json_extract(hit, '$._source')")}, request_id, batch_id, frm, CAST(pos AS INTEGER) AS pos
@@ -91,7 +89,7 @@ FROM e
 )
 
 INGEST_ERRORS_SQL = (
-    _PARSED_SQL
+    CHECKED_RESPONSES_SQL
     + """
 SELECT request_id, batch_id, window_start, frm,
        CASE WHEN status IS NULL THEN 'network' WHEN status NOT BETWEEN 200 AND 299 THEN 'api' ELSE 'parse' END AS error_kind,
@@ -105,7 +103,7 @@ FROM p WHERE NOT ok
 )
 
 JSON_TYPES_SQL = (
-    _PARSED_SQL
+    CHECKED_RESPONSES_SQL
     + """,
 s AS (SELECT json_extract(unnest(hits), '$._source') AS src FROM p WHERE status BETWEEN 200 AND 299 AND len(hits) > 0),
 k AS (SELECT unnest(json_keys(src)) AS key, src FROM s WHERE json_type(src) = 'OBJECT')
@@ -120,7 +118,7 @@ FROM k GROUP BY ALL
 )
 
 STATUS_SUMMARY_SQL = (
-    _PARSED_SQL
+    CHECKED_RESPONSES_SQL
     + """,
 pg AS (
   SELECT batch_id, frm, count(*) AS requests, count(*) FILTER (WHERE ok) AS succeeded,
@@ -140,7 +138,7 @@ FROM pg GROUP BY batch_id
 
 # Pages of the default range, each taking its latest successful request.
 BULK_LOAD_SQL = (
-    _PARSED_SQL
+    CHECKED_RESPONSES_SQL
     + f""",
 w AS (SELECT CAST(CAST(s AS DATE) - DATE '1970-01-01' AS INTEGER) AS batch_id
       FROM (SELECT unnest(generate_series(DATE '2022-09-01', DATE '2024-03-01', INTERVAL 30 DAY)) AS s)),

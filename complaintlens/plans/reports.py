@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from complaintlens.operators import approximate, profiles, quality, reports
 from complaintlens.session import run_folder
 from complaintlens.sources import store
-from complaintlens.schema import STORED_COLUMNS
+from complaintlens.schema import RECORD_FIELDS, STORED_COLUMNS
 from complaintlens.sources.tables import complaints
 
 # Calendar day written in the first 19 characters of a date text, in DuckDB.
@@ -421,24 +421,20 @@ def latest_complaint_version(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.latest_versions(complaints(spark, data_dir))
 
 
-_RECORD = (
-    "company, company_public_response, company_response, complaint_id, complaint_what_happened, "
-    "consumer_consent_provided, consumer_disputed, date_received, date_sent_to_company, has_narrative, issue, "
-    "product, state, sub_issue, sub_product, submitted_via, tags, timely, zip_code"
-)
-_RECORD_DESC = ", ".join(f"{c} DESC NULLS LAST" for c in _RECORD.split(", "))
+RECORD_COLUMNS_SQL = ", ".join(RECORD_FIELDS)
+RECORD_DESC_SQL = ", ".join(f"{c} DESC NULLS LAST" for c in RECORD_COLUMNS_SQL.split(", "))
 
 LATEST_VERSION_SQL = f"""
 WITH v AS (SELECT DISTINCT ON (complaint_id) * FROM (SELECT * FROM complaints WHERE complaint_id IS NOT NULL)
-           ORDER BY complaint_id, batch_id DESC NULLS LAST, {_RECORD_DESC}),
-n AS (SELECT complaint_id, count(DISTINCT ({_RECORD})) AS versions
-      FROM (SELECT DISTINCT {_RECORD} FROM complaints WHERE complaint_id IS NOT NULL) GROUP BY complaint_id)
+           ORDER BY complaint_id, batch_id DESC NULLS LAST, {RECORD_DESC_SQL}),
+n AS (SELECT complaint_id, count(DISTINCT ({RECORD_COLUMNS_SQL})) AS versions
+      FROM (SELECT DISTINCT {RECORD_COLUMNS_SQL} FROM complaints WHERE complaint_id IS NOT NULL) GROUP BY complaint_id)
 SELECT v.*, n.versions FROM v JOIN n USING (complaint_id)
 """
 
 DUPLICATES_SQL = f"""
 WITH r AS (SELECT * FROM complaints WHERE complaint_id IS NOT NULL),
-n AS (SELECT complaint_id, count(*) AS versions FROM (SELECT DISTINCT {_RECORD} FROM r) GROUP BY complaint_id),
+n AS (SELECT complaint_id, count(*) AS versions FROM (SELECT DISTINCT {RECORD_COLUMNS_SQL} FROM r) GROUP BY complaint_id),
 b AS (SELECT complaint_id, count(*) AS rows, list_sort(list(DISTINCT batch_id)) AS batches FROM r GROUP BY complaint_id)
 SELECT complaint_id, rows, versions, versions > 1 AS conflicting, batches
 FROM b JOIN n USING (complaint_id) WHERE rows > 1

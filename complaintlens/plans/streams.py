@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from complaintlens.plans.changes import CHECKED_MESSAGES_SQL
-from complaintlens.plans.ingest import _FIELDS, INGESTED_RECORDS_SQL, _strict
+from complaintlens.plans.ingest import RECORD_FIELD_NAMES, INGESTED_RECORDS_SQL, strict_field_sql
 from complaintlens.session import run_folder
 from complaintlens.streaming import changes as change_stream
 from complaintlens.streaming import ingest as response_stream
@@ -72,7 +72,7 @@ def stream_spike_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 _AFTER = "(CASE WHEN op0 <> 'd' THEN json_extract(v, '$.after') END)"
 
-_CURRENT_FIELDS = ",\n       ".join("key AS complaint_id" if n == "complaint_id" else _strict(n, "p.rec") for n in _FIELDS)
+_CURRENT_FIELDS = ",\n       ".join("key AS complaint_id" if n == "complaint_id" else strict_field_sql(n, "p.rec") for n in RECORD_FIELD_NAMES)
 
 CURRENT_FROM_FEED_SQL = (
     CHECKED_MESSAGES_SQL
