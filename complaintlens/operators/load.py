@@ -17,10 +17,10 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from complaintlens.functions.dates import DEFAULT_END, DEFAULT_START, WINDOW_DAYS, window_plan
+from complaintlens.functions.dates import DEFAULT_END, DEFAULT_START, WINDOW_DAYS, date_windows, window_plan
 from complaintlens.operators.ingest import WINDOW_FAILURE, explode_records, page_winners, parse_responses
 from complaintlens.schema import STORED_COLUMNS, STORED_SCHEMA
 from complaintlens.session import ensure_context_checkpoint
@@ -93,6 +93,42 @@ def plan_load(
     return plan
 
 
+def window_status(
+    spark: SparkSession, responses: DataFrame, start: str = DEFAULT_START, end: str = DEFAULT_END, days: int = WINDOW_DAYS
+) -> DataFrame:
+    """What a load of the range would do, per window, as a table.
+
+    One row per window: pages landed, pages without a successful request,
+    records in the pages' latest successful requests, the first error of a
+    failed window, and status: 'stored', 'failed', or 'not_reached' for
+    windows after the earliest failed one. Computed entirely on the
+    executors, so it can run before a load to decide whether to refetch.
+    """
+    windows = date_windows(spark, start, end, days)
+    ids = [w[0] for w in window_plan(start, end, days)]
+    parsed = parse_responses(responses.where(F.col("batch_id").isin(ids)))
+    per_window = page_winners(parsed).groupBy("batch_id").agg(
+        F.count(F.lit(1)).alias("pages"),
+        F.count_if(~F.col("has_ok")).alias("failed_pages"),
+        F.coalesce(F.sum(F.when(F.col("has_ok"), F.size("hits"))), F.lit(0)).cast("long").alias("records"),
+        F.min_by("first_error", F.when(~F.col("has_ok"), F.col("first_error_at"))).alias("error"),
+    )
+    joined = windows.join(per_window, "batch_id", "left")
+    failed = F.coalesce(F.col("failed_pages"), F.lit(0)) > 0
+    first_failed = F.min(F.when(failed, F.col("batch_id"))).over(Window.orderBy("batch_id").rowsBetween(Window.unboundedPreceding, 0))
+    status = F.when(failed & (F.col("batch_id") == first_failed), "failed").when(first_failed.isNotNull(), "not_reached").otherwise("stored")
+    return joined.select(
+        "batch_id",
+        "window_start",
+        "window_end",
+        F.coalesce("pages", F.lit(0)).cast("long").alias("pages"),
+        F.coalesce("failed_pages", F.lit(0)).cast("long").alias("failed_pages"),
+        F.coalesce("records", F.lit(0)).cast("long").alias("records"),
+        status.alias("status"),
+        F.when(failed, F.col("error")).alias("error"),
+    )
+
+
 def _finish(plan: LoadPlan, errors_path: str | None, raise_on_failure: bool) -> None:
     if errors_path and plan.errors is not None:
         sinks.append_table(plan.errors, errors_path)

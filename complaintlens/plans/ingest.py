@@ -52,6 +52,11 @@ def bulk_load(spark: SparkSession, data_dir: str, store: str | None = None, rais
     )
 
 
+def load_window_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per window of the default range: pages, failed pages, records, status and first error."""
+    return load.window_status(spark, responses(spark, data_dir))
+
+
 # Strict 2xx bodies: one JSON document whose hits.hits is an array of hits with object _source.
 CHECKED_RESPONSES_SQL = r"""
 WITH r AS (
@@ -151,3 +156,32 @@ rec AS (SELECT {STRICT_RECORD_SQL.replace("src", "json_extract(hit, '$._source')
 SELECT * FROM rec WHERE complaint_id IS NOT NULL
 """
 )
+
+WINDOW_STATUS_SQL = (
+    CHECKED_RESPONSES_SQL
+    + """,
+w AS (SELECT CAST(s - DATE '1970-01-01' AS INTEGER) AS batch_id, s AS window_start, least(s + 29, DATE '2024-03-01') AS window_end
+      FROM (SELECT CAST(unnest(generate_series(DATE '2022-09-01', DATE '2024-03-01', INTERVAL 30 DAY)) AS DATE) AS s)),
+e AS (SELECT *, CASE WHEN status IS NULL THEN 'Network request failed: ' || coalesce(network_error, '')
+                     WHEN status NOT BETWEEN 200 AND 299 THEN 'API request failed: ' || coalesce(body, '')
+                     WHEN doc IS NULL THEN 'Failed to parse JSON: body is not one JSON document'
+                     WHEN hits IS NULL THEN 'Failed to parse JSON: hits.hits is not an array'
+                     ELSE 'Failed to parse JSON: a hit has no object _source' END AS message FROM p),
+pg AS (SELECT batch_id, frm, bool_or(ok) AS has_ok, arg_max(len(hits), (requested_at, request_id)) FILTER (WHERE ok) AS n,
+              arg_min(message, (requested_at, request_id)) FILTER (WHERE NOT ok) AS first_error,
+              min((requested_at, request_id)) FILTER (WHERE NOT ok) AS first_at
+       FROM e WHERE batch_id IN (SELECT batch_id FROM w) GROUP BY batch_id, frm),
+pw AS (SELECT batch_id, count(*) AS pages, count(*) FILTER (WHERE NOT has_ok) AS failed_pages,
+              coalesce(sum(n) FILTER (WHERE has_ok), 0) AS records,
+              arg_min(first_error, first_at) FILTER (WHERE NOT has_ok) AS error
+       FROM pg GROUP BY batch_id),
+j AS (SELECT w.*, coalesce(pages, 0) AS pages, coalesce(failed_pages, 0) AS failed_pages,
+             coalesce(records, 0)::BIGINT AS records, error FROM w LEFT JOIN pw USING (batch_id)),
+f AS (SELECT *, min(CASE WHEN failed_pages > 0 THEN batch_id END) OVER (ORDER BY batch_id) AS first_failed FROM j)
+SELECT batch_id, window_start, window_end, pages, failed_pages, records,
+       CASE WHEN failed_pages > 0 AND batch_id = first_failed THEN 'failed'
+            WHEN first_failed IS NOT NULL THEN 'not_reached' ELSE 'stored' END AS status,
+       CASE WHEN failed_pages > 0 THEN error END AS error
+FROM f
+"""
+)

@@ -18,6 +18,7 @@ CASES = [
     (plans.json_type_check, plans.JSON_TYPES_SQL),
     (plans.response_status_summary, plans.STATUS_SUMMARY_SQL),
     (plans.bulk_load, plans.BULK_LOAD_SQL),
+    (plans.load_window_status, plans.WINDOW_STATUS_SQL),
 ]
 
 

@@ -40,7 +40,7 @@ def test_labels_and_tokens_edge_cases(spark):
 
 
 def murmur3_32(data: bytes, seed: int = 42) -> int:
-    """Reference MurmurHash3 x86 32-bit, as a signed integer."""
+    """MurmurHash3 x86 32-bit written out in plain Python, as a signed integer."""
     c1, c2 = 0xCC9E2D51, 0x1B873593
     h = seed & 0xFFFFFFFF
     n = len(data) // 4
