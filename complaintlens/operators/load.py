@@ -28,6 +28,9 @@ from complaintlens.sources import store as sinks
 
 log = logging.getLogger(__name__)
 
+# Columns that order records inside a batch; they spread a large batch over many write tasks.
+PAGE_ORDER = ("frm", "pos")
+
 
 class BulkLoadError(RuntimeError):
     """A window of the load could not be fetched; earlier windows were stored."""
@@ -43,9 +46,9 @@ class LoadPlan:
     errors: DataFrame | None = None
 
     def records(self) -> DataFrame:
-        """Raw records of the stored windows (id-less ones included), with batch_id."""
+        """Raw records of the stored windows (id-less ones included), with batch_id, frm and pos."""
         kept = self.pages.where(F.col("batch_id").isin(self.stored) & F.col("has_ok"))
-        return explode_records(kept, ("batch_id",)).select(*STORED_COLUMNS)
+        return explode_records(kept, ("batch_id", "frm")).select(*STORED_COLUMNS, "frm", "pos")
 
 
 def plan_load(
@@ -156,7 +159,7 @@ def bulk_load(
     """
     plan = plan_load(spark, responses, start, end)
     if plan.stored:
-        sinks.replace_batches(plan.records(), store, plan.empty)
+        sinks.replace_batches(plan.records(), store, plan.empty, order=PAGE_ORDER)
     _finish(plan, errors_path, raise_on_failure)
     if not plan.stored:
         return spark.createDataFrame([], STORED_SCHEMA)
@@ -194,7 +197,7 @@ def resume_bulk_load(
     plan = plan_load(spark, responses, start, end, candidates=missing)
     added = [b for b in plan.stored if b not in plan.empty]
     if added:
-        sinks.add_batches(plan.records().where(F.col("batch_id").isin(added)), store)
+        sinks.add_batches(plan.records().where(F.col("batch_id").isin(added)), store, order=PAGE_ORDER)
     _finish(plan, errors_path, raise_on_failure)
     return spark.read.parquet(store).select(*STORED_COLUMNS)
 
@@ -216,6 +219,6 @@ def reload_range(
     """
     plan = plan_load(spark, responses, start, end)
     if plan.stored:
-        sinks.replace_batches(plan.records(), store, plan.empty)
+        sinks.replace_batches(plan.records(), store, plan.empty, order=PAGE_ORDER)
     _finish(plan, errors_path, raise_on_failure)
     return spark.read.parquet(store).select(*STORED_COLUMNS)

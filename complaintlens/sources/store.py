@@ -12,23 +12,35 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 
-from complaintlens.schema import RECORD_SCHEMA
+from complaintlens.schema import RECORD_SCHEMA, STORED_COLUMNS
 
 
 def partition_path(store: str, batch_id: int) -> str:
     return f"{store.rstrip('/')}/batch_id={batch_id}"
 
 
-def replace_batches(records: DataFrame, store: str, empty_batches: Iterable[int] = (), max_records_per_file: int = 1_000_000) -> None:
-    """Replace the partitions that ``records`` holds, and empty the ``empty_batches`` ones.
+def _by_batch(records: DataFrame, order: tuple[str, ...]) -> DataFrame:
+    """Range-partition on (batch_id, *order), then keep the stored columns.
 
-    Records are range-partitioned on ``batch_id`` before the write so each
-    task writes files for one or two batches, instead of every task writing
-    a small file into every batch.
+    Each task then writes files for one or two batches instead of every task
+    writing a small file into every batch, and the ``order`` columns (such as
+    page offset and position) let one large batch spread over many tasks.
     """
+    ranged = records.repartitionByRange("batch_id", *order)
+    return ranged.select(*STORED_COLUMNS) if order else ranged
+
+
+def replace_batches(
+    records: DataFrame,
+    store: str,
+    empty_batches: Iterable[int] = (),
+    max_records_per_file: int = 1_000_000,
+    order: tuple[str, ...] = (),
+) -> None:
+    """Replace the partitions that ``records`` holds, and empty the ``empty_batches`` ones."""
     spark = records.sparkSession
     (
-        records.repartitionByRange("batch_id")
+        _by_batch(records, order)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .option("maxRecordsPerFile", max_records_per_file)
@@ -39,10 +51,10 @@ def replace_batches(records: DataFrame, store: str, empty_batches: Iterable[int]
         spark.createDataFrame([], RECORD_SCHEMA).write.mode("overwrite").parquet(partition_path(store, b))
 
 
-def add_batches(records: DataFrame, store: str, max_records_per_file: int = 1_000_000) -> None:
+def add_batches(records: DataFrame, store: str, max_records_per_file: int = 1_000_000, order: tuple[str, ...] = ()) -> None:
     """Append partitions that the store does not hold yet; existing partitions are not touched."""
     (
-        records.repartitionByRange("batch_id")
+        _by_batch(records, order)
         .write.mode("append")
         .option("maxRecordsPerFile", max_records_per_file)
         .partitionBy("batch_id")
