@@ -33,7 +33,9 @@ def parse_changes(messages: DataFrame) -> DataFrame:
     Replays are not removed here; see ``distinct_messages``.
     """
     value = F.col("value")
-    v = parse_document(value)
+    # Parsed once into its own column; the checks below refer to it many times.
+    messages = messages.withColumn("_v", parse_document(value))
+    v = F.col("_v")
     op = strict_string(v, "op")
     ts = strict_integer(v, "ts_ms")
     after = get(v, "$.after")
@@ -84,10 +86,13 @@ def last_change_per_key(changes: DataFrame) -> DataFrame:
     changes does not pile up on one reducer.
     """
     payload = F.struct("op", "ts_ms", *RECORD_FIELDS).alias("p")
+    # Invalid messages get a NULL order, which max_by and max skip; a Filter
+    # here would be pushed below the JSON parse and repeat it.
+    order = F.when(F.col("reason").isNull(), change_order())
     return (
-        changes.where(F.col("reason").isNull())
-        .groupBy("key")
-        .agg(F.max_by(payload, change_order()).alias("p"), F.max(change_order()).alias("order"))
+        changes.groupBy("key")
+        .agg(F.max_by(payload, order).alias("p"), F.max(order).alias("order"))
+        .where(F.col("order").isNotNull())
         .select("key", "p.*", "order")
     )
 

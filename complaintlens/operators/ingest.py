@@ -11,7 +11,7 @@ Bodies are parsed once per row on the executors; records are produced by
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from complaintlens.functions.json_records import get, is_array, is_object, json_type_name, parse_document, record_columns
@@ -27,12 +27,16 @@ def parse_responses(responses: DataFrame) -> DataFrame:
     """Adds ``hits`` (array of hit VARIANTs), ``ok``, ``error_kind`` and ``message``.
 
     ``hits`` is NULL unless the body parsed and ``hits.hits`` is an array.
+    The body is parsed into its own column first; because later columns
+    refer to it several times, the optimizer keeps it as one evaluation per
+    row instead of inlining the JSON parse into each use.
     """
     status = F.col("status")
-    doc = parse_document(F.col("body"))
-    hits_v = get(doc, "$.hits.hits")
-    hits = F.when(is_array(hits_v), F.try_variant_get(hits_v, "$", "array<variant>"))
-    with_hits = responses.withColumn("hits", hits).withColumn("_parsed", doc.isNotNull())
+    parsed = responses.withColumn("_doc", parse_document(F.col("body")))
+    located = parsed.withColumn("_hv", get(F.col("_doc"), "$.hits.hits")).withColumn("_parsed", F.col("_doc").isNotNull())
+    with_hits = located.withColumn("hits", F.when(is_array(F.col("_hv")), F.try_variant_get("_hv", "$", "array<variant>"))).drop(
+        "_doc", "_hv"
+    )
     all_sources = F.forall("hits", lambda h: is_object(get(h, "$._source")))
     http_ok = status.between(200, 299)
     ok = F.coalesce(http_ok & F.col("hits").isNotNull() & all_sources, F.lit(False))
@@ -50,26 +54,36 @@ def parse_responses(responses: DataFrame) -> DataFrame:
     return with_hits.withColumn("ok", ok).withColumn("error_kind", kind).withColumn("message", message).drop("_parsed")
 
 
+def only_where(df: DataFrame, condition: Column, columns: list[str]) -> DataFrame:
+    """Rows of ``df`` meeting ``condition``, selected without a Filter operator.
+
+    A Filter on parsed columns would be pushed below the parse (and below a
+    repartition that spreads it over the cores) and repeat the parse inside
+    the predicate; an explode of a conditional one-element array keeps the
+    parse where it is and evaluates it once.
+    """
+    return df.select(F.inline(F.when(condition, F.array(F.struct(*[F.col(c) for c in columns]))))).select(*columns)
+
+
 def explode_records(rows: DataFrame, keep: tuple[str, ...]) -> DataFrame:
     """One row per element of ``hits`` with the 19 strictly typed fields, ``pos`` and ``keep`` columns."""
-    exploded = rows.select(*keep, F.posexplode("hits").alias("pos", "hit"))
+    # The outer form with a later NULL test stops the optimizer from inferring
+    # a size(hits) > 0 filter and pushing it (and the parse) below a repartition.
+    exploded = rows.select(*keep, F.posexplode_outer("hits").alias("pos", "hit")).where(F.col("pos").isNotNull())
     source = get(F.col("hit"), "$._source")
     return exploded.select(*record_columns(source), *keep, F.col("pos").cast("int").alias("pos"))
 
 
 def ingest_records(responses: DataFrame) -> DataFrame:
     """Records of every successful response row, with request_id, batch_id, frm and pos."""
-    parsed = parse_responses(responses).where("ok")
+    parsed = parse_responses(responses).withColumn("hits", F.when(F.col("ok"), F.col("hits")))
     return explode_records(parsed, ("request_id", "batch_id", "frm"))
 
 
 def ingest_errors(responses: DataFrame) -> DataFrame:
     """Every failed response row, classified as network, api or parse, with its message."""
-    return (
-        parse_responses(responses)
-        .where(~F.col("ok"))
-        .select("request_id", "batch_id", "window_start", "frm", "error_kind", "message")
-    )
+    columns = ["request_id", "batch_id", "window_start", "frm", "error_kind", "message"]
+    return only_where(parse_responses(responses), ~F.col("ok"), columns)
 
 
 def json_type_profile(responses: DataFrame) -> DataFrame:
@@ -79,8 +93,10 @@ def json_type_profile(responses: DataFrame) -> DataFrame:
     ``hits.hits`` is an array; other elements are skipped. Each object is
     cast to ``map<string, variant>`` and exploded, keeping keys exactly.
     """
-    parsed = parse_responses(responses).where(F.col("status").between(200, 299) & F.col("hits").isNotNull())
-    sources = parsed.select(F.explode("hits").alias("hit")).select(get(F.col("hit"), "$._source").alias("src")).where(is_object(F.col("src")))
+    parsed = parse_responses(responses)
+    fetched = F.when(F.col("status").between(200, 299), F.col("hits"))
+    hits = parsed.select(F.posexplode_outer(fetched).alias("pos", "hit")).where(F.col("pos").isNotNull())
+    sources = hits.select(get(F.col("hit"), "$._source").alias("src")).where(is_object(F.col("src")))
     fields = sources.select(F.explode(F.try_variant_get("src", "$", "map<string,variant>")).alias("key", "value"))
     return fields.groupBy("key", json_type_name(F.col("value")).alias("json_type")).agg(F.count(F.lit(1)).alias("records"))
 

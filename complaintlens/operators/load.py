@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from complaintlens.functions.dates import DEFAULT_END, DEFAULT_START, WINDOW_DAYS, date_windows, window_plan
-from complaintlens.operators.ingest import WINDOW_FAILURE, explode_records, page_winners, parse_responses
+from complaintlens.operators.ingest import WINDOW_FAILURE, explode_records, only_where, page_winners, parse_responses
 from complaintlens.schema import STORED_COLUMNS, STORED_SCHEMA
 from complaintlens.session import ensure_context_checkpoint
 from complaintlens.sources import store as sinks
@@ -73,7 +73,7 @@ def plan_load(
     parsed = parse_responses(scoped).select(
         "request_id", "batch_id", "window_start", "frm", "requested_at", "ok", "hits", "error_kind", "message"
     )
-    plan.errors = parsed.where(~F.col("ok")).select("request_id", "batch_id", "window_start", "frm", "error_kind", "message")
+    plan.errors = only_where(parsed, ~F.col("ok"), ["request_id", "batch_id", "window_start", "frm", "error_kind", "message"])
     plan.pages = page_winners(parsed).checkpoint(eager=True)
     status = {
         r["batch_id"]: r
