@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from complaintlens.functions.dates import DEFAULT_END, DEFAULT_START, WINDOW_DAYS, date_windows, window_plan
 from complaintlens.operators.ingest import WINDOW_FAILURE, explode_records, only_where, page_winners, parse_responses
 from complaintlens.schema import STORED_COLUMNS, STORED_SCHEMA
-from complaintlens.session import ensure_context_checkpoint
+from complaintlens.session import checkpointed
 from complaintlens.sources import store as sinks
 
 log = logging.getLogger(__name__)
@@ -68,13 +68,12 @@ def plan_load(
     ids = [w[0] for w in windows]
     if not ids:
         return plan
-    ensure_context_checkpoint(spark)
     scoped = responses.where(F.col("batch_id").isin(ids))
     parsed = parse_responses(scoped).select(
         "request_id", "batch_id", "window_start", "frm", "requested_at", "ok", "hits", "error_kind", "message"
     )
     plan.errors = only_where(parsed, ~F.col("ok"), ["request_id", "batch_id", "window_start", "frm", "error_kind", "message"])
-    plan.pages = page_winners(parsed).checkpoint(eager=True)
+    plan.pages = checkpointed(page_winners(parsed))
     status = {
         r["batch_id"]: r
         for r in plan.pages.groupBy("batch_id")

@@ -90,7 +90,7 @@ def topic_clusters(df: DataFrame, k: int = 8, top_n: int = 10, seed: int = 42, m
         terms.withColumn("r", F.row_number().over(w))
         .where(F.col("r") <= top_n)
         .groupBy("cluster")
-        .agg(F.array_sort(F.collect_list(F.struct("r", "token"))).alias("t"))
+        .agg(F.sort_array(F.collect_list(F.struct("r", "token"))).alias("t"))
         .select("cluster", F.transform("t", lambda x: x["token"]).alias("top_terms"))
     )
     return sizes.join(top, "cluster", "left").select(F.col("cluster").cast("int"), "size", "top_terms")

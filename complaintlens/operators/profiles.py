@@ -188,7 +188,7 @@ def state_codes(df: DataFrame) -> DataFrame:
     pairs = df.groupBy(state_code(F.col("state")).alias("code"), F.col("state")).count()
     return pairs.groupBy("code").agg(
         F.sum("count").cast("long").alias("count"),
-        F.array_sort(F.collect_list("state")).alias("raw_values"),
+        F.sort_array(F.collect_list("state")).alias("raw_values"),
     )
 
 
@@ -204,7 +204,7 @@ def company_name_variants(df: DataFrame) -> DataFrame:
     return (
         pairs.groupBy("norm")
         .agg(
-            F.array_sort(F.collect_list("company")).alias("variants"),
+            F.sort_array(F.collect_list("company")).alias("variants"),
             F.sum("count").cast("long").alias("rows"),
             F.min_by("company", F.struct((-F.col("count")).alias("c"), F.col("company").alias("n"))).alias("top_variant"),
         )

@@ -119,7 +119,7 @@ def duplicate_complaints(df: DataFrame) -> DataFrame:
         .agg(
             F.sum("rows").cast("long").alias("rows"),
             F.count(F.lit(1)).alias("versions"),
-            F.array_sort(F.array_distinct(F.flatten(F.collect_list("batches")))).alias("batches"),
+            F.sort_array(F.array_distinct(F.flatten(F.collect_list("batches")))).alias("batches"),
         )
         .where(F.col("rows") > 1)
         .select("complaint_id", "rows", "versions", (F.col("versions") > 1).alias("conflicting"), "batches")

@@ -29,7 +29,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from complaintlens.session import ensure_context_checkpoint
+from complaintlens.session import checkpointed
 
 TEXT = "complaint_what_happened"
 
@@ -55,17 +55,19 @@ def shingles_of_words(w: Column) -> Column:
 def shingle_sets(df: DataFrame, id_col: str = "complaint_id", text: str = TEXT) -> DataFrame:
     """(id, shingle set, set_key) for rows with an id and a text of at least three words.
 
-    Repeated (id, text) rows are folded before any text work. Words are
-    computed into their own column first, so building the shingles is
-    linear in the text length. The result is checkpointed: the later steps
-    read it several times and it is much smaller than the complaints.
+    Shingles are built where the rows are read, before any shuffle, so the
+    text work runs on every input task; repeated (id, set) rows are folded
+    afterwards. Words are computed into their own column first, so building
+    the shingles is linear in the text length. The result is checkpointed:
+    the later steps read it several times.
     """
     texts = df.where(F.col(id_col).isNotNull() & F.col(text).isNotNull()).select(F.col(id_col).alias("id"), F.col(text).alias("t"))
-    with_words = texts.dropDuplicates(["id", "t"]).select("id", words(F.col("t")).alias("w"))
-    sets = with_words.select("id", F.array_sort(shingles_of_words(F.col("w"))).alias("sh")).where(F.size("sh") > 0)
+    with_words = texts.select("id", words(F.col("t")).alias("w"))
+    sets = with_words.select("id", F.sort_array(shingles_of_words(F.col("w"))).alias("sh"))
     keyed = sets.withColumn("set_key", F.sha2(F.array_join("sh", "\n"), 256))
-    ensure_context_checkpoint(df.sparkSession)
-    return keyed.checkpoint()
+    # Texts under three words are dropped only after the checkpoint: a filter
+    # on the shingles would be pushed below the spread and run on few tasks.
+    return checkpointed(keyed.dropDuplicates(["id", "set_key"])).where(F.size("sh") > 0)
 
 
 def band_buckets(sets: DataFrame, bands: int = 25, rows: int = 4) -> DataFrame:
@@ -82,7 +84,7 @@ def band_buckets(sets: DataFrame, bands: int = 25, rows: int = 4) -> DataFrame:
     hashed = distinct_sets.select("set_key", F.explode("sh").alias("s")).select("set_key", F.xxhash64("s").alias("h"))
     mins = hashed.groupBy("set_key", F.pmod("h", F.lit(k)).alias("bin")).agg(F.min(F.xxhash64("h")).alias("m"))
     return mins.groupBy("set_key", F.floor(F.col("bin") / rows).alias("band")).agg(
-        F.xxhash64(F.array_sort(F.collect_list(F.struct("bin", "m")))).alias("bucket")
+        F.xxhash64(F.sort_array(F.collect_list(F.struct("bin", "m")))).alias("bucket")
     )
 
 
@@ -135,13 +137,13 @@ def connected_components(edges: DataFrame, src: str = "id_a", dst: str = "id_b",
     the components, which is small for groups of near copies. Each round's
     labels are checkpointed to the shared checkpoint folder.
     """
-    ensure_context_checkpoint(edges.sparkSession)
     e = edges.select(F.col(src).alias("u"), F.col(dst).alias("v")).where(F.col("u") != F.col("v"))
-    both = e.unionByName(e.select(F.col("v").alias("u"), F.col("u").alias("v"))).dropDuplicates().checkpoint()
-    labels = both.groupBy("u").agg(F.least(F.col("u"), F.min("v")).alias("label")).withColumnRenamed("u", "node").checkpoint()
+    both = e.unionByName(e.select(F.col("v").alias("u"), F.col("u").alias("v"))).dropDuplicates()
+    both = checkpointed(both)
+    labels = checkpointed(both.groupBy("u").agg(F.least(F.col("u"), F.min("v")).alias("label")).withColumnRenamed("u", "node"))
     for _ in range(max_rounds):
         sent = both.join(labels.withColumnRenamed("node", "u"), "u").select(F.col("v").alias("node"), "label")
-        updated = labels.unionByName(sent).groupBy("node").agg(F.min("label").alias("label")).checkpoint()
+        updated = checkpointed(labels.unionByName(sent).groupBy("node").agg(F.min("label").alias("label")))
         changed = updated.alias("n").join(labels.alias("o"), "node").where(F.col("n.label") < F.col("o.label")).limit(1).count()
         labels = updated
         if changed == 0:

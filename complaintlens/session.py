@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -47,3 +48,18 @@ def build_session(app: str = "complaintlens", master: str | None = None) -> Spar
     if master:
         b = b.master(master)
     return b.getOrCreate()
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` written to the shared checkpoint folder, with its lineage cut.
+
+    The rows are persisted while the checkpoint is written, since writing a
+    reliable checkpoint otherwise computes the plan a second time; the
+    persisted copy is released once the files are in place.
+    """
+    ensure_context_checkpoint(df.sparkSession)
+    df = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return df.checkpoint(eager=True)
+    finally:
+        df.unpersist()

@@ -199,7 +199,7 @@ def change_sessions(spark: SparkSession, tables: ChangeStreamTables, gap: str =
     valid = distinct_changes(messages(spark, tables)).where(F.col("reason").isNull())
     s = F.session_window("event_time", gap)
     return valid.groupBy("key", s.alias("s")).agg(
-        F.count(F.lit(1)).alias("changes"), F.array_sort(F.collect_set("op")).alias("ops")
+        F.count(F.lit(1)).alias("changes"), F.sort_array(F.collect_set("op")).alias("ops")
     ).select("key", F.col("s.start").alias("session_start"), F.col("s.end").alias("session_end"), "changes", "ops")
 
 
