@@ -81,7 +81,8 @@ def topic_clusters(df: DataFrame, k: int = 8, top_n: int = 10, seed: int = 42, m
     assigned = KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol="features", predictionCol="cluster").fit(vectors).transform(vectors)
     sizes = assigned.groupBy("cluster").agg(F.count(F.lit(1)).alias("size"))
     terms = (
-        assigned.select("cluster", F.explode(F.filter("filtered", lambda t: t != "")).alias("token"))
+        assigned.select("cluster", F.explode_outer(F.filter("filtered", lambda t: t != "")).alias("token"))
+        .where(F.col("token").isNotNull())
         .groupBy("cluster", "token")
         .count()
     )

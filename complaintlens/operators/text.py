@@ -137,8 +137,11 @@ def top_terms(df: DataFrame, n: int = 100, text: str = TEXT, flag: str = "has_na
         F.transform("t", lambda x: F.struct(x.alias("token"), F.lit(0).alias("doc"))),
         F.transform(F.array_distinct("t"), lambda x: F.struct(x.alias("token"), F.lit(1).alias("doc"))),
     )
+    # explode_outer plus a NULL test: a plain explode would let the optimizer
+    # infer a non-empty filter and push the tokenizing below the spread.
     counted = (
-        toks.select(F.explode(tagged).alias("e"))
+        toks.select(F.explode_outer(tagged).alias("e"))
+        .where(F.col("e").isNotNull())
         .groupBy(F.col("e.token").alias("token"))
         .agg(F.count_if(F.col("e.doc") == 0).alias("occurrences"), F.count_if(F.col("e.doc") == 1).alias("documents"))
     )
