@@ -27,22 +27,26 @@ def approx_distinct_ids(df: DataFrame, rsd: float = 0.02) -> DataFrame:
     )
 
 
-def _misra_gries(counts: pd.Series, k: int) -> pd.Series:
-    """Keep the k largest counters after subtracting the (k+1)-th largest count."""
-    if len(counts) <= k:
-        return counts
-    ordered = counts.sort_values(ascending=False)
-    cut = ordered.iloc[k]
-    kept = ordered.iloc[:k] - cut
-    return kept[kept > 0]
+def _summaries(column: str, k: int):
+    """A ``mapInPandas`` function folding a task's values into a Misra-Gries summary of ``k`` counters.
+
+    Everything it needs is defined inside it, so it ships to the Python
+    workers by value.
+    """
 
+    def misra_gries(counts: pd.Series) -> pd.Series:
+        # Keep the k largest counters after subtracting the (k+1)-th largest count.
+        if len(counts) <= k:
+            return counts
+        ordered = counts.sort_values(ascending=False)
+        kept = ordered.iloc[:k] - ordered.iloc[k]
+        return kept[kept > 0]
 
-def _summaries(column: str, k: int):
     def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         summary = pd.Series(dtype="int64")
         for pdf in batches:
             local = pdf[column].dropna().value_counts()
-            summary = _misra_gries(summary.add(local, fill_value=0).astype("int64"), k)
+            summary = misra_gries(summary.add(local, fill_value=0).astype("int64"))
         yield pd.DataFrame({"value": summary.index.astype(object), "n": summary.values.astype("int64")})
 
     return summarise
