@@ -20,8 +20,8 @@ Plan, all on executors:
 5. Set pairs expand back to id pairs; ids sharing one set are pairs with J = 1.
 
 Groups are connected components of the pairs at or above a threshold,
-found by iterative minimum-label propagation on the edge list, with the
-label table checkpointed each round to keep the plan short.
+found by minimum-label propagation with pointer jumping on the edge list,
+with the label table checkpointed each round to keep the plan short.
 """
 
 from __future__ import annotations
@@ -133,9 +133,10 @@ def connected_components(edges: DataFrame, src: str = "id_a", dst: str = "id_b",
     """(node, component) with component the smallest node id of its connected component.
 
     Each round sends every node's label across its edges and keeps the
-    minimum; it stops when no label changes. Rounds grow with the diameter of
-    the components, which is small for groups of near copies. Each round's
-    labels are checkpointed to the shared checkpoint folder.
+    minimum, then lets every node take its label's own label (pointer
+    jumping), which shortens the remaining paths so the rounds grow with the
+    logarithm of the components' diameter. It stops when no label changes.
+    Each round's labels are checkpointed to the shared checkpoint folder.
     """
     e = edges.select(F.col(src).alias("u"), F.col(dst).alias("v")).where(F.col("u") != F.col("v"))
     both = e.unionByName(e.select(F.col("v").alias("u"), F.col("u").alias("v"))).dropDuplicates()
@@ -143,7 +144,12 @@ def connected_components(edges: DataFrame, src: str = "id_a", dst: str = "id_b",
     labels = checkpointed(both.groupBy("u").agg(F.least(F.col("u"), F.min("v")).alias("label")).withColumnRenamed("u", "node"))
     for _ in range(max_rounds):
         sent = both.join(labels.withColumnRenamed("node", "u"), "u").select(F.col("v").alias("node"), "label")
-        updated = checkpointed(labels.unionByName(sent).groupBy("node").agg(F.min("label").alias("label")))
+        spread_labels = labels.unionByName(sent).groupBy("node").agg(F.min("label").alias("label"))
+        a, b = spread_labels.alias("a"), spread_labels.alias("b")
+        jumped = a.join(b, F.col("a.label") == F.col("b.node"), "left").select(
+            F.col("a.node").alias("node"), F.least(F.col("a.label"), F.coalesce(F.col("b.label"), F.col("a.label"))).alias("label")
+        )
+        updated = checkpointed(jumped)
         changed = updated.alias("n").join(labels.alias("o"), "node").where(F.col("n.label") < F.col("o.label")).limit(1).count()
         labels = updated
         if changed == 0:

@@ -127,3 +127,11 @@ def test_trend_export_writes_ordered_headerless_csv(spark, scratch_dir):
         raise AssertionError("second export should fail")
     except Exception as e:
         assert "already exists" in str(e) or "PATH_ALREADY_EXISTS" in str(e)
+
+
+def test_components_of_a_long_path_and_a_star(spark):
+    path = [(f"p{i:03d}", f"p{i + 1:03d}") for i in range(40)]
+    star = [("s000", f"s{i:03d}") for i in range(1, 30)]
+    edges = spark.createDataFrame(path + star, "id_a string, id_b string")
+    got = {r["node"]: r["component"] for r in similarity.connected_components(edges).collect()}
+    assert got == {**{f"p{i:03d}": "p000" for i in range(41)}, **{f"s{i:03d}": "s000" for i in range(30)}}
