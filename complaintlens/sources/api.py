@@ -2,7 +2,10 @@
 
 ``spark.read.format("complaint_search")`` plans one input partition per
 30-day window of the requested range, so windows are fetched in parallel
-by the executors. Each partition requests pages of ``size`` records at
+by the executors; the ``parallelism`` option caps the number of concurrent
+fetching tasks to spare the API, each task then taking several windows in
+turn, and ``retries`` with ``retry_wait`` retry failed attempts with
+exponential backoff. Each partition requests pages of ``size`` records at
 offsets 0, size, 2*size, ... until a page comes back short (or fails), and
 yields one row per HTTP request in the landed ``responses`` layout: the
 raw status and body, or the network error. Parsing is left to the ingest
@@ -22,6 +25,7 @@ from __future__ import annotations
 import datetime as dt
 import importlib
 import json
+import time
 import urllib.error
 import urllib.parse
 import urllib.request
@@ -75,9 +79,11 @@ def hit_count(body: str | None) -> int | None:
 
 
 class WindowPartition(InputPartition):
-    def __init__(self, batch_id: int, start: dt.date, end: dt.date):
-        super().__init__(batch_id)
-        self.batch_id, self.start, self.end = batch_id, start, end
+    """The windows one task fetches, one after another: (batch_id, start, end) each."""
+
+    def __init__(self, windows: list[tuple[int, dt.date, dt.date]]):
+        super().__init__([w[0] for w in windows])
+        self.windows = windows
 
 
 class ComplaintSearchReader(DataSourceReader):
@@ -87,15 +93,26 @@ class ComplaintSearchReader(DataSourceReader):
         self.max_pages = int(self.options.get("max_pages", "0"))
         self.retries = int(self.options.get("retries", "0"))
         self.product = self.options.get("product", "Credit card")
+        self.retry_wait = float(self.options.get("retry_wait", "0"))
 
     def partitions(self) -> list[InputPartition]:
+        """One partition per window, or ``parallelism`` partitions sharing the windows to spare the API."""
         start = self.options.get("start", DEFAULT_START)
         end = self.options.get("end", DEFAULT_END)
         days = int(self.options.get("window_days", str(WINDOW_DAYS)))
-        return [WindowPartition(b, s, e) for b, s, e in window_plan(start, end, days)]
+        windows = window_plan(start, end, days)
+        if not windows:
+            return [WindowPartition([])]
+        n = min(len(windows), int(self.options.get("parallelism", "0")) or len(windows))
+        return [WindowPartition(windows[i::n]) for i in range(n)]
 
     def read(self, partition: WindowPartition) -> Iterator[tuple]:
         get = load_transport(self.options)
+        for window in partition.windows:
+            yield from self._read_window(get, *window)
+
+    def _read_window(self, get: Transport, batch_id: int, start: dt.date, end: dt.date) -> Iterator[tuple]:
+        """Pages of one window until a short page; failed attempts are retried with exponential backoff."""
         request = 0
         frm = 0
         pages = 0
@@ -103,12 +120,14 @@ class ComplaintSearchReader(DataSourceReader):
             params = {
                 "frm": frm,
                 "size": self.size,
-                "date_received_min": partition.start.isoformat(),
-                "date_received_max": partition.end.isoformat(),
+                "date_received_min": start.isoformat(),
+                "date_received_max": end.isoformat(),
                 "product": self.product,
             }
             count = None
-            for _attempt in range(self.retries + 1):
+            for attempt in range(self.retries + 1):
+                if attempt and self.retry_wait:
+                    time.sleep(self.retry_wait * 2 ** (attempt - 1))
                 request += 1
                 at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
                 status, body, error = None, None, None
@@ -116,8 +135,8 @@ class ComplaintSearchReader(DataSourceReader):
                     status, body = get(params)
                 except Exception as e:
                     error = f"{type(e).__name__}: {e}" if str(e) == "" else str(e)
-                rid = partition.batch_id * 1_000_000 + request
-                yield (rid, partition.batch_id, partition.start, partition.end, frm, self.size, at, status, body, error)
+                rid = batch_id * 1_000_000 + request
+                yield (rid, batch_id, start, end, frm, self.size, at, status, body, error)
                 if status is not None and 200 <= status < 300:
                     count = hit_count(body)
                     if count is not None:
@@ -129,7 +148,7 @@ class ComplaintSearchReader(DataSourceReader):
 
 
 class ComplaintSearchSource(DataSource):
-    """Options: url or transport, start, end, product, size, max_pages, retries, window_days."""
+    """Options: url or transport, start, end, product, size, max_pages, retries, retry_wait, parallelism, window_days."""
 
     @classmethod
     def name(cls) -> str:

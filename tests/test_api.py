@@ -56,3 +56,17 @@ def test_failures_are_landed_rows(spark):
     assert net.first()["network_error"] == "Network error"
     assert ingest.ingest_errors(net).select("message").first()[0] == "Network request failed: Network error"
     assert _fetch(spark, mode="network", retries=2).where(F.col("status").isNull()).count() == 3
+
+
+def test_parallelism_caps_the_tasks_not_the_windows(spark):
+    df = api.fetch_pages(
+        spark, transport="tests.test_api:paged_api", start="2022-09-01", end="2024-03-01", size=1000, parallelism=4
+    )
+    assert df.rdd.getNumPartitions() == 4
+    assert df.select("batch_id").distinct().count() == 19
+    assert df.count() == 19 * 3
+
+
+def test_reversed_range_fetches_nothing(spark):
+    df = api.fetch_pages(spark, transport="tests.test_api:paged_api", start="2024-01-01", end="2023-01-01", size=1000)
+    assert df.count() == 0
