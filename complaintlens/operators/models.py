@@ -60,19 +60,23 @@ def issue_classifier(df: DataFrame, smoothing: float = 1.0) -> DataFrame:
     return labels.transform(scored).select("complaint_id", "issue", "predicted_issue")
 
 
-def topic_clusters(df: DataFrame, k: int = 8, top_n: int = 10, seed: int = 42, max_iter: int = 20) -> DataFrame:
+def topic_clusters(
+    df: DataFrame, k: int = 8, top_n: int = 10, seed: int = 42, max_iter: int = 20, num_features: int = 1 << 16
+) -> DataFrame:
     """Cluster narratives by their L2-normalised TF-IDF vectors with k-means.
 
     Returns one row per cluster: its size and its ``top_n`` most frequent
     non-stop-word tokens. Top terms come from an aggregation over (cluster,
-    token) pairs of the assigned rows, so no vocabulary is collected.
+    token) pairs of the assigned rows, so no vocabulary is collected. The
+    hashed space is smaller than the classifier's: k-means keeps k dense
+    centers of that size and ships them to every task each iteration.
     """
     rows = df.where(text_has_content(F.col(TEXT))).select(text_or_empty().alias("text"))
     features = Pipeline(
         stages=[
             tokenizer("text", "tokens"),
             stop_words_remover("tokens", "filtered"),
-            hashing_tf("filtered", "tf"),
+            hashing_tf("filtered", "tf", num_features),
             IDF(inputCol="tf", outputCol="tfidf", minDocFreq=0),
             Normalizer(inputCol="tfidf", outputCol="features"),
         ]
