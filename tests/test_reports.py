@@ -185,3 +185,18 @@ def test_distinct_and_quantiles_within_tolerance(spark):
             tol = max(1, 0.01 * len(xs))
             ranks = [i + 1 for i, x in enumerate(xs) if x == v]
             assert any(abs(k - target) <= tol for k in ranks)
+
+
+def test_spread_leaves_wide_inputs_alone(spark):
+    from complaintlens.sources.tables import spread
+
+    narrow = spark.range(100).coalesce(1)
+    assert spread(narrow, 4).rdd.getNumPartitions() == 4
+    wide = spark.range(100).repartition(6)
+    assert spread(wide, 4) is wide
+
+
+def test_count_reports_read_only_their_columns(spark):
+    plan = plans.count_by_company(spark, sf_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    assert "ReadSchema: struct<company:string>" in plan or "struct<company:string>" in plan
+    assert "complaint_what_happened" not in plan
