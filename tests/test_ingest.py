@@ -141,3 +141,11 @@ def test_resume_adds_only_missing_windows(spark, scratch_dir):
     again = load.resume_bulk_load(spark, both, store, "2022-09-01", "2022-10-30")
     assert again.count() == 2
     assert out.where(F.col("batch_id") == 19266).count() == 1
+
+
+def test_bodies_are_parsed_after_the_spread_and_not_in_filters(spark):
+    for job in (plans.ingest_responses, plans.ingest_errors, plans.json_type_check):
+        plan = job(spark, sf_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+        filters = [line for line in plan.splitlines() if "Filter" in line]
+        assert not any("parseJson" in line for line in filters), job.__name__
+        assert plan.count("parseJson") == 1, job.__name__
