@@ -118,6 +118,12 @@ def without_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     return same.unionByName(cut_short)
 
 
+def cut_texts(docs: DataFrame) -> DataFrame:
+    """The rows and columns of ``docs`` with repeated passages cut out of ``text``; ``n_chars``, if there, follows."""
+    new = {"text": F.col("text"), "n_chars": F.char_length("text").cast("long")}
+    return without_repeats(docs).select(*[new.get(c, F.col(f"document.`{c}`")).alias(c) for c in docs.columns])
+
+
 def cut_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with its text after removing passages that earlier documents contain."""
     out = without_repeats(read_table(spark, data_dir, "documents"))
