@@ -63,6 +63,7 @@ def resolve(records: DataFrame) -> DataFrame:
     over a body. A record without URL or time has no earlier response. Records
     with the same id are copies of one record if full; no row is dropped.
     """
+    records = records.select("record_id", "url", "captured_at", "status", "headers", "body")
     full = F.coalesce(F.col("status") == 200, F.lit(False))
     validators = F.struct(
         "record_id",
