@@ -99,8 +99,11 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, offsets - offsets[0]
 
 
-def words_of(texts: pa.Array, byte_class: np.ndarray = NOT_SPACE, lower: bool = True) -> Words:
-    """Words of every text, with A-Z lower-cased first if ``lower``; a text's end always ends a word."""
+def words_of(texts: pa.Array, byte_class: np.ndarray = NOT_SPACE, kinds: np.ndarray | None = None) -> Words:
+    """Words of every text, with A-Z lower-cased for their hashes; a text's end always ends a word.
+
+    With ``kinds``, a word also ends between a byte of kind 1 and one of kind 2.
+    """
     data, offsets = text_bytes(texts)
     if not len(data):
         none = np.zeros(0, np.int64)
@@ -108,13 +111,18 @@ def words_of(texts: pa.Array, byte_class: np.ndarray = NOT_SPACE, lower: bool =
     inside = byte_class[data]
     begins = inside.copy()
     begins[1:] &= ~inside[:-1]
-    edges = offsets[(offsets > 0) & (offsets < len(data))]
-    begins[edges] = inside[edges]
     stops = inside.copy()
     stops[:-1] &= ~inside[1:]
+    if kinds is not None:
+        kind = kinds[data]
+        change = kind[1:] * kind[:-1] == 2
+        begins[1:] |= change
+        stops[:-1] |= change
+    edges = offsets[(offsets > 0) & (offsets < len(data))]
+    begins[edges] = inside[edges]
     stops[edges - 1] = inside[edges - 1]
     starts, ends = np.flatnonzero(begins), np.flatnonzero(stops) + 1
-    values = _BYTE_VALUES[LOWER[data] if lower else data]
+    values = _BYTE_VALUES[LOWER[data]]
     return Words(mix(power_sums(values, starts, ends)), starts, ends, np.searchsorted(starts, offsets))
 
 

@@ -11,7 +11,7 @@ from tokenizers import Tokenizer
 
 from complaintlens.llm.packing import WordTokenizer, default_tokenizer, first_fit, pack, pieces_of, sequences
 
-TEXTS = [None, "", " \n", "Hello, World! it's 42", "don't  stop here now ́x", "<|endoftext|> a<|startoftext|>b", "É é ΣΑΣ ß 日本語 \U0001f600‍", "x" * 3000]
+TEXTS = [None, "", " \n", "Hello, World! it's 42", "don't  stop here now ́x", "<|endoftext|> a<|startoftext|>b", "É é ΣΑΣ ß 日本語 \U0001f600‍", "x" * 3000, "a,b('s c'(d X'S, o're-'ll x.y't!'d É,'s «é», a\u0301,b\u0338=c =\u0338a 3.5kg"]
 
 
 def test_ids_equal_those_of_whole_texts():
