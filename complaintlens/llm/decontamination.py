@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from complaintlens.llm.words import ALPHANUMERIC, slices, words_of
-from complaintlens.llm.work import stored
+from complaintlens.llm.work import stored, stored_alone
 from complaintlens.sources.tables import read_table
 
 INDEX = "segment long, doc_ids array<long>, text_hashes array<long>, n_words array<long>, terms binary, ends binary, places binary"
@@ -194,7 +194,7 @@ def contamination(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id",
 
 def without_benchmark(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The rows of ``docs`` that contain no benchmark window, unchanged."""
-    bad = contamination(docs, benchmark).where("n_hit > 0").select(F.col("doc_id").alias("bad_id"), "text_hash").distinct()
+    bad = stored_alone(lambda: contamination(docs, benchmark).where("n_hit > 0").select(F.col("doc_id").alias("bad_id"), "text_hash").distinct(), "contaminated")
     rows = docs.select(F.struct("*").alias("document"))
     same = F.col("document.doc_id").eqNullSafe(F.col("bad_id")) & (F.xxhash64("document.text") == F.col("text_hash"))
     return rows.join(bad, same, "left_anti").select("document.*")

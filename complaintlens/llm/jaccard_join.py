@@ -32,7 +32,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from complaintlens.llm.words import mix, shingle_hashes, slices, words_of
-from complaintlens.llm.work import stored
+from complaintlens.llm.work import stored, stored_alone
 from complaintlens.operators.similarity import connected_components
 from complaintlens.sources.tables import read_table
 
@@ -246,7 +246,7 @@ def one_of_each_group(docs: DataFrame) -> DataFrame:
 
     Rows equal in id and text are one document.
     """
-    groups = stored(similar_groups(docs), "groups")
+    groups = stored_alone(lambda: similar_groups(docs), "groups")
     chosen = groups.where("group IS NOT NULL").groupBy("group").agg(F.min(F.struct("doc_id", "text_hash")).alias("one"))
     chosen = chosen.select("one.*").unionByName(groups.where("group IS NULL").select("doc_id", "text_hash")).distinct().withColumnsRenamed({"doc_id": "id", "text_hash": "h"})
     rows = docs.select(F.struct("*").alias("document"))
@@ -255,6 +255,6 @@ def one_of_each_group(docs: DataFrame) -> DataFrame:
 
 def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, its number of shingles and the lowest id of the documents linked with it, itself included."""
-    groups = stored(similar_groups(read_table(spark, data_dir, "documents")), "groups")
+    groups = stored_alone(lambda: similar_groups(read_table(spark, data_dir, "documents")), "groups")
     lowest = stored(groups.where("group IS NOT NULL").groupBy("group").agg(F.min("doc_id").alias("lowest")), "lowest-ids")
     return groups.join(lowest, "group", "left").select("doc_id", "n_shingles", F.coalesce("lowest", "doc_id").alias("component_id"))

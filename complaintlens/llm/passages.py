@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from complaintlens.llm.words import Words, mix, power_sums, slices, text_bytes, words_of
-from complaintlens.llm.work import stored
+from complaintlens.llm.work import stored, stored_alone
 from complaintlens.sources.tables import read_table
 
 ENDS = np.zeros(256, bool)
@@ -103,7 +103,7 @@ def without_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     null. Rows equal in id and text are one document and don't count as
     repeats of each other.
     """
-    removed = repeated_sentences(docs, doc_id, text).withColumnsRenamed({"doc_id": "id", "text_hash": "h"})
+    removed = stored_alone(lambda: repeated_sentences(docs, doc_id, text), "removed-sentences").withColumnsRenamed({"doc_id": "id", "text_hash": "h"})
     rows = docs.select(F.struct("*").alias("document"), *_key(F.col(doc_id), F.col(text)))
     joined = rows.join(removed, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_hash") == F.col("h")), "left")
 

@@ -2,21 +2,52 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from complaintlens.session import run_folder
 
 
+#: Folders of the tables stored inside each running ``stored_alone``, the innermost last.
+_passing: list[list[str]] = []
+
+
+def _path(spark: SparkSession, folder: str):
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
+
+
 def new_folder(spark: SparkSession, job: str) -> str:
     """A new folder for this run, which Spark deletes when the application ends."""
     folder = run_folder(spark, job)
-    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
-    path.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(path)
+    files, path = _path(spark, folder)
+    files.deleteOnExit(path)
     return folder
 
 
 def stored(df: DataFrame, job: str) -> DataFrame:
     """``df`` written as a table and read again, so that later steps and lost executors never compute it anew."""
     folder = new_folder(df.sparkSession, job)
+    if _passing:
+        _passing[-1].append(folder)
     df.write.option("compression", "zstd").parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
+def stored_alone(make: Callable[[], DataFrame], job: str) -> DataFrame:
+    """The rows of ``make()`` as a stored table, without the tables that were stored on the way to it.
+
+    Long jobs would otherwise fill the shared folder with tables that nothing reads again.
+    """
+    passing: list[str] = []
+    _passing.append(passing)
+    try:
+        df = make()
+    finally:
+        _passing.pop()
+    out = stored(df, job)
+    for folder in passing:
+        files, path = _path(df.sparkSession, folder)
+        files.delete(path, True)
+    return out
