@@ -21,14 +21,15 @@ from complaintlens.sources.tables import read_table
 RESULT = "doc_id long, licenses array<string>, sentences array<string>, unmatched array<string>"
 
 
-def _sentence_hashes(w: Words, new: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """First word and hash of the sentences that begin at the words marked ``new``."""
+def _sentence_hashes(w: Words, new: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First word, end and hash of the sentences that begin at the words marked ``new``."""
     begins = np.flatnonzero(new)
-    return begins, mix(power_sums(w.hashes, begins, np.append(begins[1:], len(new))))
+    ends = np.append(begins[1:], len(new))
+    return begins, ends, mix(power_sums(w.hashes, begins, ends))
 
 
-def sentences_of(texts: pa.Array) -> tuple[Words, np.ndarray, np.ndarray]:
-    """Words, and the first word and hash of every sentence.
+def sentences_of(texts: pa.Array) -> tuple[Words, np.ndarray, np.ndarray, np.ndarray]:
+    """Words, and the first word, end and hash of every sentence; of those with the same first word, the longest comes first.
 
     A sentence ends with ``.``, ``!`` or ``?`` before white space. Licences are
     wrapped into lines as well as put on lines of their own, so each text is
@@ -37,7 +38,7 @@ def sentences_of(texts: pa.Array) -> tuple[Words, np.ndarray, np.ndarray]:
     w = words_of(texts, ALPHANUMERIC)
     n = len(w.hashes)
     if not n:
-        return w, np.zeros(0, np.int64), np.zeros(0, np.uint64)
+        return w, np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64)
     data, _ = text_bytes(texts)
     stop = (data == 0x2E) | (data == 0x21) | (data == 0x3F)
     stop[:-1] &= SPACES[data[1:]]
@@ -50,11 +51,9 @@ def sentences_of(texts: pa.Array) -> tuple[Words, np.ndarray, np.ndarray]:
 
     by_stop = new | after(stop)
     found = [_sentence_hashes(w, by_stop), _sentence_hashes(w, by_stop | after(data == 10))]
-    begins, hashes = (np.concatenate(x) for x in zip(*found))
-    order = np.lexsort((hashes, begins))
-    begins, hashes = begins[order], hashes[order]
-    new = np.append(True, (begins[1:] != begins[:-1]) | (hashes[1:] != hashes[:-1]))
-    return w, begins[new], hashes[new]
+    begins, ends, hashes = (np.concatenate(x) for x in zip(*found))
+    order = np.lexsort((-ends, begins))
+    return w, begins[order], ends[order], hashes[order]
 
 
 def match_rules(found: list[str], rules: list[tuple[str, list[str]]]) -> tuple[list[str], list[str]]:
@@ -87,8 +86,10 @@ def scan(docs: DataFrame, sentences=SENTENCES, rules=RULES, doc_id: str = "doc_i
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):
-                w, begins, found = sentences_of(part.column("text"))
+                w, begins, ends, found = sentences_of(part.column("text"))
                 hit = np.flatnonzero(np.isin(found, hashes))
+                # A known sentence inside a longer one is part of it, such as a line of a wrapped sentence.
+                hit = hit[np.diff(np.maximum.accumulate(ends[hit]), prepend=0) > 0]
                 ids: list[list[str]] = [[] for _ in range(part.num_rows)]
                 for text, h in zip((np.searchsorted(w.first, begins[hit], "right") - 1).tolist(), found[hit].tolist()):
                     ids[text].append(names[h])
