@@ -18,10 +18,17 @@ from complaintlens.schema import BOOLEAN_FIELDS, RECORD_FIELDS
 def parse_document(text: Column) -> Column:
     """VARIANT of a text that holds one JSON document, else NULL.
 
-    ``try_parse_json`` accepts trailing text after the first value; the
-    text must also end, after trailing blanks, where an object or array ends.
+    ``try_parse_json`` ignores what follows the first value. The text is
+    therefore parsed as the first element of an array that ends with a 0:
+    only if the text is one document are there two elements, it and the 0.
     """
-    return F.when(text.rlike(r"[}\]]\s*$"), F.try_parse_json(text))
+    parsed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(",0]")))
+
+    def document(v: Column) -> Column:
+        ends = F.coalesce(F.try_variant_get(v, "$[1]", "string") == "0", F.lit(False)) & F.try_variant_get(v, "$[2]", "variant").isNull()
+        return F.when(ends, F.try_variant_get(v, "$[0]", "variant"))
+
+    return F.get(F.transform(F.array(parsed), document), F.lit(0))
 
 
 def get(v: Column, path: str) -> Column:

@@ -21,6 +21,9 @@ from complaintlens.schema import RECORD_FIELDS
 
 MESSAGE_KEY = ("kafka_partition", "kafka_offset")
 
+#: The end of the year 9999. A commit time beyond it, such as one in nanoseconds, is malformed.
+LATEST_MS = 253_402_300_799_999
+
 
 def change_order() -> Column:
     """Order of a key's messages: commit time, then arrival, then position."""
@@ -38,6 +41,7 @@ def parse_changes(messages: DataFrame) -> DataFrame:
     v = F.col("_v")
     op = strict_string(v, "op")
     ts = strict_integer(v, "ts_ms")
+    ts = F.when(ts.between(0, LATEST_MS), ts)
     after = get(v, "$.after")
     valid = is_object(v) & op.isin("c", "u", "d") & ts.isNotNull() & ((op == "d") | is_object(after))
     valid = F.coalesce(valid, F.lit(False))

@@ -153,11 +153,11 @@ def tag_counts(df: DataFrame) -> DataFrame:
 
 # ZIP code shapes, tested in this order on the exact value.
 ZIP_KINDS: tuple[tuple[str, str], ...] = (
-    ("five_digit", r"^[0-9]{5}$"),
-    ("masked", r"^[0-9]{3}XX$"),
-    ("fully_masked", r"^XXXXX$"),
-    ("zip_plus_four", r"^[0-9]{5}-[0-9]{4}$"),
-    ("short", r"^[0-9]{1,4}$"),
+    ("five_digit", r"^[0-9]{5}\z"),
+    ("masked", r"^[0-9]{3}XX\z"),
+    ("fully_masked", r"^XXXXX\z"),
+    ("zip_plus_four", r"^[0-9]{5}-[0-9]{4}\z"),
+    ("short", r"^[0-9]{1,4}\z"),
 )
 
 
@@ -176,7 +176,7 @@ def zip_quality(df: DataFrame) -> DataFrame:
 def state_code(c: Column) -> Column:
     """Two-letter code of a state value after trimming and upper-casing, else NULL."""
     code = F.upper(F.trim(c))
-    return F.when(code.rlike(r"^[A-Z]{2}$"), code)
+    return F.when(code.rlike(r"^[A-Z]{2}\z"), code)
 
 
 def state_codes(df: DataFrame) -> DataFrame:

@@ -54,7 +54,7 @@ def describe_text_id(df: DataFrame, column: str = "complaint_id") -> DataFrame:
 def distinct_count_with_null(df: DataFrame, column: str = "company", alias: str = "companies") -> DataFrame:
     """Number of distinct values of ``column``, NULL counting as one value."""
     c = F.col(column)
-    return df.agg((F.count_distinct(c) + F.max(c.isNull().cast("int"))).cast("long").alias(alias))
+    return df.agg((F.count_distinct(c) + F.coalesce(F.max(c.isNull().cast("int")), F.lit(0))).cast("long").alias(alias))
 
 
 def daily_trend(df: DataFrame, date_column: str = "date_received") -> DataFrame:
@@ -91,7 +91,8 @@ def filter_range_product(df: DataFrame, product: str = "Credit card", lo: str =
     exact = (F.col("product") == F.lit(product)) & prefix.between(F.lit(lo), F.lit(hi))
     # The same range on the whole text, which Parquet can test against row-group statistics.
     d = F.col("date_received")
-    pushable = (d >= F.lit(lo)) & (d < F.lit(hi[:-1] + chr(ord(hi[-1]) + 1))) if hi else F.lit(True)
+    day = hi[:10]
+    pushable = (d >= F.lit(lo)) & (d < F.lit(day[:-1] + chr(ord(day[-1]) + 1))) if hi else F.lit(True)
     return df.where(pushable & exact)
 
 
@@ -107,7 +108,7 @@ def narratives(df: DataFrame, text: str = "complaint_what_happened", flag: str =
 
 def text_has_content(c: Column) -> Column:
     """True when the text, trimmed of white space, is not NULL or empty."""
-    return F.coalesce(F.length(F.regexp_replace(c, r"(?U)^\s+|\s+$", "")) > 0, F.lit(False))
+    return F.coalesce(c.rlike(r"(?U)\S"), F.lit(False))
 
 
 # Dimensions of the exploratory report, as (section, key columns).
@@ -120,13 +121,13 @@ REPORT_SECTIONS: tuple[tuple[str, tuple[str, ...]], ...] = (
 )
 
 
-def exploratory_report(df: DataFrame, top: int = 20) -> DataFrame:
+def exploratory_report(df: DataFrame) -> DataFrame:
     """Frequency tables of every report dimension plus summary counts, from one scan.
 
     All dimensions are counted in a single GROUPING SETS aggregation, so the
     table is read and shuffled once however many sections the report has.
-    Output rows: (section, key1, key2, count, rank); each section keeps its
-    ``top`` largest groups, and section 'summary' holds rows, narratives and
+    Output rows: (section, key1, key2, count, rank); each section has all
+    its groups, largest first, and section 'summary' holds rows, narratives and
     companies (distinct values, NULL counted once).
     """
     day = received_day("date_received").cast("string").alias("day")
@@ -160,7 +161,7 @@ def exploratory_report(df: DataFrame, top: int = 20) -> DataFrame:
     # Every output row comes from one pass over the ranked groups: a group
     # row yields itself, the grand-total row yields the summary counts.
     entries = F.array(
-        F.when((sec != "summary") & (rank <= top), entry(sec, F.col("key1"), F.col("key2"), F.col("count"), rank)),
+        F.when(sec != "summary", entry(sec, F.col("key1"), F.col("key2"), F.col("count"), rank)),
         F.when(sec == "summary", entry(F.lit("summary"), F.lit("rows"), no_key, F.col("count"), no_rank)),
         F.when(sec == "summary", entry(F.lit("summary"), F.lit("narratives"), no_key, F.col("narratives"), no_rank)),
         F.when((sec == "company") & (rank == 1), entry(F.lit("summary"), F.lit("companies"), no_key, F.col("groups"), no_rank)),

@@ -129,7 +129,7 @@ def near_duplicate_pairs(
     return ordered.groupBy("id_a", "id_b").agg(F.max("similarity").alias("similarity"))
 
 
-def connected_components(edges: DataFrame, src: str = "id_a", dst: str = "id_b", max_rounds: int = 64) -> DataFrame:
+def connected_components(edges: DataFrame, src: str = "id_a", dst: str = "id_b") -> DataFrame:
     """(node, component) with component the smallest node id of its connected component.
 
     Each round sends every node's label across its edges and keeps the
@@ -142,7 +142,7 @@ def connected_components(edges: DataFrame, src: str = "id_a", dst: str = "id_b",
     both = e.unionByName(e.select(F.col("v").alias("u"), F.col("u").alias("v"))).dropDuplicates()
     both = checkpointed(both)
     labels = checkpointed(both.groupBy("u").agg(F.least(F.col("u"), F.min("v")).alias("label")).withColumnRenamed("u", "node"))
-    for _ in range(max_rounds):
+    while True:
         sent = both.join(labels.withColumnRenamed("node", "u"), "u").select(F.col("v").alias("node"), "label")
         spread_labels = labels.unionByName(sent).groupBy("node").agg(F.min("label").alias("label"))
         a, b = spread_labels.alias("a"), spread_labels.alias("b")
@@ -153,8 +153,7 @@ def connected_components(edges: DataFrame, src: str = "id_a", dst: str = "id_b",
         changed = updated.alias("n").join(labels.alias("o"), "node").where(F.col("n.label") < F.col("o.label")).limit(1).count()
         labels = updated
         if changed == 0:
-            break
-    return labels.select("node", F.col("label").alias("component"))
+            return labels.select("node", F.col("label").alias("component"))
 
 
 def duplicate_groups(df: DataFrame, threshold: float = 0.8, bands: int = 25, rows: int = 4) -> DataFrame:

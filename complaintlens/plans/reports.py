@@ -107,7 +107,7 @@ g AS (SELECT CASE WHEN grouping(company) = 0 THEN 'company' WHEN grouping(state)
       FROM b GROUP BY GROUPING SETS ((company), (state), (issue), (submitted_via, company_response), (day), ())),
 r AS (SELECT *, CAST(row_number() OVER (PARTITION BY section ORDER BY count DESC, key1 NULLS FIRST, key2 NULLS FIRST) AS INTEGER) AS rank,
              count(*) OVER (PARTITION BY section) AS groups FROM g)
-SELECT section, key1, key2, count, rank FROM r WHERE section <> 'summary' AND rank <= 20
+SELECT section, key1, key2, count, rank FROM r WHERE section <> 'summary'
 UNION ALL SELECT 'summary', 'rows', NULL, count, NULL FROM r WHERE section = 'summary'
 UNION ALL SELECT 'summary', 'narratives', NULL, narratives, NULL FROM r WHERE section = 'summary'
 UNION ALL SELECT 'summary', 'companies', NULL, groups, NULL FROM r WHERE section = 'company' AND rank = 1
@@ -146,8 +146,8 @@ FROM (SELECT {RECEIVED_DAY_SQL} AS d FROM complaints) WHERE d IS NOT NULL GROUP
 """
 
 
-def filter_range_product(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.filter_range_product(complaints(spark, data_dir))
+def filter_range_product(spark: SparkSession, data_dir: str, product: str = "Credit card", lo: str = "2022-09-01", hi: str = "2024-03-01") -> DataFrame:
+    return reports.filter_range_product(complaints(spark, data_dir), product, lo, hi)
 
 
 CREDIT_CARD_IN_RANGE_SQL = """

@@ -13,16 +13,15 @@ from complaintlens.plans.ingest import RECORD_FIELD_NAMES, INGESTED_RECORDS_SQL,
 from complaintlens.session import run_folder
 from complaintlens.streaming import changes as change_stream
 from complaintlens.streaming import ingest as response_stream
+from complaintlens.streaming.runner import landed_table
 
 
 def _changes(spark: SparkSession, data_dir: str, job: str) -> change_stream.ChangeStreamTables:
-    return change_stream.run_change_stream(spark, data_dir, run_folder(spark, job), file_glob="complaint_changes.parquet")
+    return change_stream.run_change_stream(spark, landed_table(data_dir, "complaint_changes"), run_folder(spark, job))
 
 
 def stream_ingest_responses(spark: SparkSession, data_dir: str) -> DataFrame:
-    root = response_stream.run_response_stream(
-        spark, data_dir, run_folder(spark, "stream_ingest_responses"), file_glob="responses.parquet"
-    )
+    root = response_stream.run_response_stream(spark, landed_table(data_dir, "responses"), run_folder(spark, "stream_ingest_responses"))
     return response_stream.records(spark, root)
 
 

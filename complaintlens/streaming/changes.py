@@ -1,9 +1,8 @@
 """The change feed as a stream: one streaming pass, several incremental outputs.
 
-The streaming pass reads landed messages, drops replays with a
-watermark-bounded ``dropDuplicates`` on (kafka_partition, kafka_offset,
-kafka_ts) — a replay repeats the arrival time, so state older than the
-watermark can be forgotten — and writes per micro-batch:
+The streaming pass reads landed messages, drops those that an earlier
+micro-batch has stored (a replay repeats the arrival time, so only that range
+of the stored messages is compared) and writes per micro-batch:
 
 * ``messages``: every distinct message, typed (the log the views read);
 * ``late``: valid messages that reached the topic more than ``late_after``
@@ -24,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from complaintlens.operators.changes import current_state, last_change_per_key, parse_changes
+from complaintlens.operators.changes import MESSAGE_KEY, current_state, distinct_messages, last_change_per_key, parse_changes
 from complaintlens.schema import CHANGE_SCHEMA, RECORD_SCHEMA
 from complaintlens.streaming.runner import read_epochs, read_stream, run_available, write_epoch
 
@@ -110,32 +109,41 @@ def late_messages(typed: DataFrame, late_after_s: float = 3600.0) -> DataFrame:
     ).where(F.col("delay_seconds") > late_after_s)
 
 
+def new_messages(batch: DataFrame, tables: ChangeStreamTables, epoch_id: int) -> DataFrame:
+    """The messages of a micro-batch that no earlier one has stored, each once.
+
+    Replays are exact copies, so only stored messages of the batch's own range
+    of arrival times are read. The batch's own output is left out: after a
+    failure the same micro-batch comes again.
+    """
+    once = distinct_messages(batch)
+    first, last = batch.agg(F.min("kafka_ts"), F.max("kafka_ts")).first()
+    if first is None:
+        return once
+    stored = read_epochs(batch.sparkSession, tables.messages, T.StructType([*MESSAGE_SCHEMA, T.StructField("epoch", T.LongType())]))
+    earlier = stored.where((F.col("epoch") != epoch_id) & F.col("kafka_ts").between(first, last))
+    return once.join(earlier.select(*MESSAGE_KEY), list(MESSAGE_KEY), "left_anti")
+
+
 def run_change_stream(
     spark: SparkSession,
     source: str,
     root: str,
     late_after_s: float = 3600.0,
-    replay_horizon: str = "7 days",
     max_files_per_trigger: int | None = 1000,
-    file_glob: str | None = None,
 ) -> ChangeStreamTables:
     """Run the streaming pass over everything landed in folder ``source`` and return its output folders.
 
-    ``replay_horizon`` is how far behind the newest arrival time a message
-    may still land and be kept; replay state older than that is dropped.
+    Replayed messages are dropped however late they come; see ``new_messages``.
 
     Calling it again with the same ``root`` resumes from the checkpoint and
     processes only messages landed since.
     """
     tables = ChangeStreamTables(root)
-    stream = (
-        read_stream(spark, source, CHANGE_SCHEMA, max_files_per_trigger, file_glob)
-        .withWatermark("kafka_ts", replay_horizon)
-        .dropDuplicates(["kafka_partition", "kafka_offset", "kafka_ts"])
-    )
+    stream = read_stream(spark, source, CHANGE_SCHEMA, max_files_per_trigger)
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
-        typed = parse_changes(batch).select(*MESSAGE_SCHEMA.fieldNames()).persist()
+        typed = parse_changes(new_messages(batch, tables, epoch_id)).select(*MESSAGE_SCHEMA.fieldNames()).persist()
         try:
             write_epoch(typed, tables.messages, epoch_id)
             write_epoch(late_messages(typed, late_after_s), tables.late, epoch_id)
@@ -194,13 +202,16 @@ def company_sliding_counts(spark: SparkSession, tables: ChangeStreamTables, leng
     )
 
 
-def change_sessions(spark: SparkSession, tables: ChangeStreamTables, gap: str = "24 hours") -> DataFrame:
-    """Per key, runs of changes less than ``gap`` apart, as session windows over commit time."""
+def change_sessions(spark: SparkSession, tables: ChangeStreamTables, gap_ms: int = 86_400_000) -> DataFrame:
+    """Per key, runs of changes less than ``gap_ms`` apart; a session ends that long after its last change.
+
+    Spark joins changes exactly one gap apart, so its gap is a millisecond shorter.
+    """
     valid = distinct_changes(messages(spark, tables)).where(F.col("reason").isNull())
-    s = F.session_window("event_time", gap)
+    s = F.session_window("event_time", f"{gap_ms - 1} milliseconds")
     return valid.groupBy("key", s.alias("s")).agg(
         F.count(F.lit(1)).alias("changes"), F.sort_array(F.collect_set("op")).alias("ops")
-    ).select("key", F.col("s.start").alias("session_start"), F.col("s.end").alias("session_end"), "changes", "ops")
+    ).select("key", F.col("s.start").alias("session_start"), (F.col("s.end") + F.expr("INTERVAL 1 MILLISECOND")).alias("session_end"), "changes", "ops")
 
 
 def spike_alerts(spark: SparkSession, tables: ChangeStreamTables, factor: float = 2.0, days: int = 7) -> DataFrame:

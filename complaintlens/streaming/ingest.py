@@ -37,9 +37,7 @@ ERRORS_SCHEMA = T.StructType(
 )
 
 
-def run_response_stream(
-    spark: SparkSession, source: str, root: str, max_files_per_trigger: int | None = 1000, file_glob: str | None = None
-) -> str:
+def run_response_stream(spark: SparkSession, source: str, root: str, max_files_per_trigger: int | None = 1000) -> str:
     """Ingest everything landed in folder ``source``; outputs go to ``root``/records and ``root``/errors."""
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
@@ -51,7 +49,7 @@ def run_response_stream(
         finally:
             parsed.unpersist()
 
-    run_available(read_stream(spark, source, RESPONSE_SCHEMA, max_files_per_trigger, file_glob), handle, f"{root}/_checkpoint")
+    run_available(read_stream(spark, source, RESPONSE_SCHEMA, max_files_per_trigger), handle, f"{root}/_checkpoint")
     return root
 
 

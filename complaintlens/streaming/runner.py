@@ -17,21 +17,27 @@ from pyspark.sql import types as T
 
 
 def read_stream(
-    spark: SparkSession, path: str, schema: T.StructType, max_files_per_trigger: int | None = None, file_glob: str | None = None
+    spark: SparkSession, path: str, schema: T.StructType, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Files landed in folder ``path`` (only those matching ``file_glob`` when given) as a stream.
+    """Files landed in folder ``path`` as a stream.
 
     ``max_files_per_trigger`` bounds each micro-batch, so a first run over a
     large backlog proceeds in bounded steps instead of one huge batch.
     """
     reader = spark.readStream.format("parquet").schema(schema)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.load(path)
 
 
+def landed_table(data_dir: str, name: str) -> str:
+    """Stream source for a landed table, whether it is stored as a folder of part files or as one file.
+
+    Spark streams refuse the path of a file, but not a pattern that matches it.
+    """
+    return f"{data_dir.rstrip('/')}/{name}.parque[t]"
+
+
 def write_epoch(df: DataFrame, table: str, epoch_id: int) -> None:
     """Replace this micro-batch's part of ``table``; replays of the same epoch overwrite it."""
     df.write.mode("overwrite").parquet(f"{table.rstrip('/')}/epoch={epoch_id}")

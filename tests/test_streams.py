@@ -66,7 +66,7 @@ def test_change_stream_restart_matches_single_run(spark, scratch_dir):
     d = sf_dir("sf0.01")
     landing = f"{scratch_dir}/changes_landing"
     root = f"{scratch_dir}/changes"
-    slices = _parts(spark.read.parquet(f"{d}/complaint_changes.parquet"), 3, order_by="kafka_ts")
+    slices = _parts(spark.read.parquet(f"{d}/complaint_changes.parquet"), 3, order_by="kafka_ts")[::-1]  # newest first
     _land(slices[0], landing)
     change_stream.run_change_stream(spark, landing, root, max_files_per_trigger=1)
     _land(slices[1], landing)
@@ -75,3 +75,11 @@ def test_change_stream_restart_matches_single_run(spark, scratch_dir):
     tables = change_stream.ChangeStreamTables(root)
     assert_matches_sql(change_stream.current_view(spark, tables), plans.CURRENT_FROM_FEED_SQL, d)
     assert_matches_sql(change_stream.dedup_view(spark, tables), plans.DISTINCT_CHANGES_SQL, d)
+
+
+def test_streams_read_tables_stored_as_folders(spark, scratch_dir):
+    d = sf_dir()
+    for name in ("complaint_changes", "responses"):
+        spark.read.parquet(f"{d}/{name}.parquet").repartition(3).write.parquet(f"{scratch_dir}/{name}.parquet")
+    assert_matches_sql(plans.stream_change_dedup(spark, scratch_dir), plans.DISTINCT_CHANGES_SQL, d)
+    assert_matches_sql(plans.stream_ingest_responses(spark, scratch_dir), plans.STREAMED_RECORDS_SQL, d)
