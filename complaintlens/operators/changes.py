@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from complaintlens.functions.json_records import get, is_object, parse_document, record_columns, strict_integer, strict_string
-from complaintlens.operators.quality import latest_versions
+from complaintlens.operators.quality import latest_records
 from complaintlens.schema import RECORD_FIELDS
 
 MESSAGE_KEY = ("kafka_partition", "kafka_offset")
@@ -110,7 +110,7 @@ def merge_changes(stored: DataFrame, messages: DataFrame) -> DataFrame:
     ``last_ts_ms``. Both sides arrive hash-partitioned on the id from their
     own aggregations, so the full outer join adds no shuffle.
     """
-    base = latest_versions(stored).drop("versions")
+    base = latest_records(stored)
     last = last_change_per_key(parse_changes(distinct_messages(messages)))
     b = base.alias("b")
     c = last.alias("c")

@@ -133,7 +133,7 @@ def window_status(
 
 def _finish(plan: LoadPlan, errors_path: str | None, raise_on_failure: bool) -> None:
     if errors_path and plan.errors is not None:
-        sinks.append_table(plan.errors, errors_path)
+        sinks.replace_errors(plan.errors, errors_path)
     if plan.failure:
         if raise_on_failure:
             raise BulkLoadError(plan.failure)
@@ -163,7 +163,7 @@ def bulk_load(
     if not plan.stored:
         return spark.createDataFrame([], STORED_SCHEMA)
     loaded = spark.read.parquet(store).where(F.col("batch_id").isin(plan.stored) & F.col("complaint_id").isNotNull())
-    log.info("bulk load stored %d windows", len(plan.stored))
+    log.info("bulk load stored %d windows and returns %d records", len(plan.stored), loaded.count())
     return loaded.select(*STORED_COLUMNS)
 
 

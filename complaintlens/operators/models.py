@@ -111,21 +111,24 @@ def cross_validate_classifier(
 ) -> DataFrame:
     """Mean k-fold accuracy of the fraud-keyword classifier per (regParam, maxIter) on the training split.
 
-    Only the grid's few metrics reach the driver; the folds are fitted with
-    Spark ML on the executors.
+    A row's fold follows from its complaint id, so copies of one complaint
+    never lie on both sides; rows without an id share a fold. Only the grid's
+    few metrics reach the driver; the folds are fitted with Spark ML on the
+    executors.
     """
     rows = labelled(df).where("train")
     # Tokens and hashed counts do not depend on the fold, so they are
     # computed once; each fold fits only the IDF weights and the model.
     full = classifier_pipeline()
     featurize = Pipeline(stages=full.getStages()[:3])
-    features = featurize.fit(rows).transform(rows).select("label", "raw_features")
+    fold = F.pmod(F.xxhash64(F.lit(seed), "complaint_id"), F.lit(folds)).cast("int")
+    features = featurize.fit(rows).transform(rows).select("label", "raw_features", fold.alias("fold"))
     idf, lr = full.getStages()[3:]
     pipeline = Pipeline(stages=[idf, lr])
     grid = ParamGridBuilder().addGrid(lr.regParam, list(reg_params)).addGrid(lr.maxIter, list(max_iters)).build()
     evaluator = MulticlassClassificationEvaluator(labelCol="label", predictionCol="prediction", metricName="accuracy")
     cv = CrossValidator(
-        estimator=pipeline, estimatorParamMaps=grid, evaluator=evaluator, numFolds=folds, seed=seed, parallelism=len(grid)
+        estimator=pipeline, estimatorParamMaps=grid, evaluator=evaluator, numFolds=folds, foldCol="fold", parallelism=len(grid)
     )
     model = cv.fit(features)
     out = [

@@ -86,36 +86,42 @@ def validation_reasons(df: DataFrame, days: int = WINDOW_DAYS) -> DataFrame:
     )
 
 
-def latest_versions(df: DataFrame) -> DataFrame:
-    """One row per complaint id: the version in the latest batch, plus how many versions exist.
+def record_digest() -> Column:
+    """SHA-256 of the 19 fields, equal for equal records; NULL fields are left out of the JSON, so NULL and '' differ."""
+    return F.sha2(F.to_json(record_struct()), 256)
+
+
+def latest_records(df: DataFrame) -> DataFrame:
+    """One row per complaint id: the record in the latest batch, with its batch_id.
 
-    Two aggregations: the first groups by (id, record) and so spreads a hot
-    id over many tasks while folding exact copies; the second sees only the
-    distinct versions, partially aggregated per task. Ties on batch_id go to
-    the greatest record.
+    Every task first keeps its own greatest record per id, so one id holding
+    many rows costs one record per task in the only shuffle. Ties on batch_id
+    go to the greatest record.
     """
-    rec = record_struct().alias("rec")
-    versions = df.where(F.col("complaint_id").isNotNull()).groupBy("complaint_id", rec).agg(F.max("batch_id").alias("batch_id"))
-    best = versions.groupBy("complaint_id").agg(
-        F.max(F.struct("batch_id", "rec")).alias("best"),
-        F.count(F.lit(1)).alias("versions"),
-    )
+    best = df.where(F.col("complaint_id").isNotNull()).groupBy("complaint_id").agg(F.max(F.struct("batch_id", record_struct().alias("rec"))).alias("best"))
     # complaint_id is taken from the grouping key, so the result keeps its
     # hash partitioning on the id and a join on the id needs no new shuffle.
     fields = [F.col("complaint_id") if c == "complaint_id" else F.col(f"best.rec.{c}").alias(c) for c in RECORD_FIELDS]
-    return best.select(*fields, F.col("best.batch_id").alias("batch_id"), "versions")
+    return best.select(*fields, F.col("best.batch_id").alias("batch_id"))
+
+
+def _stored_versions(df: DataFrame) -> DataFrame:
+    """complaint_id, digest, rows and batches per distinct record; texts stay out of the shuffle."""
+    narrow = df.where(F.col("complaint_id").isNotNull()).select("complaint_id", record_digest().alias("digest"), "batch_id")
+    return narrow.groupBy("complaint_id", "digest").agg(F.count(F.lit(1)).alias("rows"), F.collect_set("batch_id").alias("batches"))
+
+
+def latest_versions(df: DataFrame) -> DataFrame:
+    """``latest_records`` plus ``versions``, the number of distinct records stored for the id."""
+    versions = _stored_versions(df).groupBy("complaint_id").agg(F.count(F.lit(1)).alias("versions"))
+    return latest_records(df).join(versions, "complaint_id").select(*STORED_COLUMNS, "versions")
 
 
 def duplicate_complaints(df: DataFrame) -> DataFrame:
     """Ids stored more than once: rows, distinct versions, conflict flag and batches."""
-    rec = record_struct().alias("rec")
-    versions = (
-        df.where(F.col("complaint_id").isNotNull())
-        .groupBy("complaint_id", rec)
-        .agg(F.count(F.lit(1)).alias("rows"), F.collect_set("batch_id").alias("batches"))
-    )
     return (
-        versions.groupBy("complaint_id")
+        _stored_versions(df)
+        .groupBy("complaint_id")
         .agg(
             F.sum("rows").cast("long").alias("rows"),
             F.count(F.lit(1)).alias("versions"),

@@ -66,8 +66,8 @@ def tokens(df: DataFrame, text: str = TEXT) -> DataFrame:
 
 def sparse_to_map(vector_col: str) -> Column:
     """A sparse ML vector as ``map<int, double>`` of its stored entries (explicit zeros kept)."""
-    parsed = F.from_json(F.to_json(F.struct(F.col(vector_col).alias("v"))), "struct<v: struct<indices: array<int>, values: array<double>>>")
-    return F.map_from_arrays(parsed["v"]["indices"], parsed["v"]["values"])
+    entries = F.unwrap_udt(vector_col)
+    return F.map_from_arrays(entries["indices"], entries["values"])
 
 
 def term_frequencies(df: DataFrame, text: str = TEXT, num_features: int = NUM_FEATURES) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from complaintlens.schema import RECORD_SCHEMA, STORED_COLUMNS
 
@@ -62,15 +62,15 @@ def add_batches(records: DataFrame, store: str, max_records_per_file: int = 1_00
     )
 
 
-def append_table(df: DataFrame, path: str) -> None:
-    df.write.mode("append").parquet(path)
+def replace_errors(errors: DataFrame, path: str) -> None:
+    """Store failed requests by batch_id; a batch loaded again replaces its earlier entries."""
+    errors.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path)
 
 
-def export_headerless_csv(df: DataFrame, path: str) -> None:
-    """Write a small, already ordered result as one headerless CSV file.
+def export_headerless_csv(df: DataFrame, path: str, order: Column) -> None:
+    """Write a small result as one headerless CSV file in the given order.
 
-    Fails if ``path`` exists. ``coalesce(1)`` concatenates the sorted
-    partitions in order, so the file keeps the order of ``df``; use it only
+    Fails if ``path`` exists. One task sorts and writes all rows; use it only
     for results bounded in size, such as one row per day.
     """
-    df.coalesce(1).write.mode("errorifexists").option("header", False).csv(path)
+    df.repartition(1).sortWithinPartitions(order).write.mode("errorifexists").option("header", False).csv(path)
