@@ -121,7 +121,7 @@ REPORT_SECTIONS: tuple[tuple[str, tuple[str, ...]], ...] = (
 )
 
 
-def exploratory_report(df: DataFrame) -> DataFrame:
+def report_counts(df: DataFrame) -> DataFrame:
     """Frequency tables of every report dimension plus summary counts, from one scan.
 
     All dimensions are counted in a single GROUPING SETS aggregation, so the
@@ -167,3 +167,37 @@ def exploratory_report(df: DataFrame) -> DataFrame:
         F.when((sec == "company") & (rank == 1), entry(F.lit("summary"), F.lit("companies"), no_key, F.col("groups"), no_rank)),
     )
     return ranked.select(F.explode(entries).alias("e")).where(F.col("e").isNotNull()).select("e.*")
+
+
+def exploratory_report(df: DataFrame, preview_rows: int = 20) -> DataFrame:
+    """A first look at stored complaints as rows of (section, key1, key2, count, rank).
+
+    Besides the sections of ``report_counts``: ``preview`` (some rows as JSON
+    in key1), ``schema`` (column in key1, type in key2, position in rank),
+    ``complaint_id`` (statistic in key1, its value in key2) and ``narrative``
+    (every flagged narrative in key1).
+    """
+    nothing = F.lit(None)
+
+    def rows(source: DataFrame, section: str, key1: Column, key2: Column = nothing, rank: Column = nothing) -> DataFrame:
+        return source.select(
+            F.lit(section).alias("section"),
+            key1.alias("key1"),
+            key2.cast("string").alias("key2"),
+            nothing.cast("long").alias("count"),
+            rank.cast("int").alias("rank"),
+        )
+
+    fields = [(i, f.name, f.dataType.simpleString()) for i, f in enumerate(df.schema, 1)]
+    schema = df.sparkSession.createDataFrame(fields, "rank int, name string, type string")
+    statistics = ("count", "mean", "stddev", "min", "max")
+    values = F.array(*[F.struct(F.lit(s).alias("name"), F.col(s).cast("string").alias("value")) for s in statistics])
+    described = describe_text_id(df).select(F.explode(values).alias("s"))
+    texts = narratives(df)
+    return (
+        report_counts(df)
+        .unionByName(rows(df.limit(preview_rows), "preview", F.to_json(F.struct(*df.columns))))
+        .unionByName(rows(schema, "schema", F.col("name"), F.col("type"), F.col("rank")))
+        .unionByName(rows(described, "complaint_id", F.col("s.name"), F.col("s.value")))
+        .unionByName(rows(texts, "narrative", F.col(texts.columns[0])))
+    )

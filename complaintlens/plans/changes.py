@@ -27,8 +27,9 @@ def write_typed_changes(typed: DataFrame, path: str) -> None:
 def change_feed_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed changes, one per distinct message; valid and quarantined parts written side by side."""
     path = f"{run_folder(spark, 'change_feed_parse')}/changes"
-    write_typed_changes(changes.typed_changes(spread(complaint_changes(spark, data_dir))), path)
-    return spark.read.parquet(path).select(*TYPED_COLUMNS)
+    typed = changes.typed_changes(spread(complaint_changes(spark, data_dir)))
+    write_typed_changes(typed, path)
+    return spark.read.schema(typed.schema).parquet(path).select(*TYPED_COLUMNS)
 
 
 def change_feed_merge(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

@@ -85,7 +85,7 @@ FROM complaints GROUP BY 1 ORDER BY 1 NULLS FIRST
 def daily_trend_export(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Write the daily trend as one headerless CSV (fails if ``path`` exists) and read it back."""
     path = path or f"{run_folder(spark, 'daily_trend_export')}/complaints_trend_by_day.csv"
-    store.export_headerless_csv(reports.daily_trend(complaints(spark, data_dir)), path)
+    store.export_headerless_csv(reports.daily_trend(complaints(spark, data_dir)), path, F.col("date_received").asc_nulls_first())
     return spark.read.schema("date_received date, count bigint").csv(path, header=False)
 
 
@@ -93,7 +93,8 @@ def exploratory_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.exploratory_report(complaints(spark, data_dir))
 
 
-EXPLORATORY_REPORT_SQL = f"""
+# The report's sections of counts.
+REPORT_COUNTS_SQL = f"""
 WITH b AS (SELECT company, state, issue, submitted_via, company_response,
                   CAST({RECEIVED_DAY_SQL} AS VARCHAR) AS day, has_narrative FROM complaints),
 g AS (SELECT CASE WHEN grouping(company) = 0 THEN 'company' WHEN grouping(state) = 0 THEN 'state'
@@ -121,8 +122,9 @@ def record_validation_quarantine(spark: SparkSession, data_dir: str, path: str |
     ``valid=true`` part is the clean table, ``valid=false`` the quarantine.
     """
     path = path or f"{run_folder(spark, 'record_validation_quarantine')}/validated"
-    quality.validation_reasons(complaints(spark, data_dir)).write.partitionBy("valid").parquet(path)
-    return spark.read.parquet(path).select(*STORED_COLUMNS, "reasons", F.col("valid").cast("boolean").alias("valid"))
+    annotated = quality.validation_reasons(complaints(spark, data_dir))
+    annotated.write.partitionBy("valid").parquet(path)
+    return spark.read.schema(annotated.schema).parquet(path).select(*annotated.columns)
 
 
 VALIDATION_SQL = f"""
@@ -417,8 +419,11 @@ WHERE received_day IS NOT NULL
 """
 
 
-def latest_complaint_version(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.latest_versions(complaints(spark, data_dir))
+def latest_complaint_version(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """One current row per complaint id, written as the deduplicated complaints table."""
+    path = path or f"{run_folder(spark, 'latest_complaint_version')}/complaints"
+    quality.latest_versions(complaints(spark, data_dir)).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 RECORD_COLUMNS_SQL = ", ".join(RECORD_FIELDS)

@@ -200,3 +200,26 @@ def test_count_reports_read_only_their_columns(spark):
     plan = plans.count_by_company(spark, sf_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<company:string>" in plan or "struct<company:string>" in plan
     assert "complaint_what_happened" not in plan
+
+
+def test_versions_differ_by_null_and_empty_text(spark):
+    from complaintlens.schema import RECORD_FIELDS, STORED_SCHEMA
+
+    def row(batch_id, **values):
+        return tuple(values.get(f) for f in RECORD_FIELDS) + (batch_id,)
+
+    rows = [row(19236, complaint_id="1", tags=""), row(19236, complaint_id="1"), row(19266, complaint_id="1"), row(19236, complaint_id="2")]
+    df = spark.createDataFrame(rows, STORED_SCHEMA)
+    got = {r["complaint_id"]: (r["batch_id"], r["tags"], r["versions"]) for r in quality.latest_versions(df).collect()}
+    assert got == {"1": (19266, None, 2), "2": (19236, None, 1)}
+    repeated = quality.duplicate_complaints(df).collect()
+    assert [tuple(r) for r in repeated] == [("1", 3, 2, True, [19236, 19266])]
+
+
+def test_errors_of_a_batch_loaded_again_are_stored_once(spark, scratch_dir):
+    from complaintlens.sources.store import replace_errors
+
+    errors = spark.createDataFrame([(1, 19236, "api"), (2, 19266, "network")], "request_id long, batch_id int, error_kind string")
+    replace_errors(errors, f"{scratch_dir}/errors")
+    replace_errors(errors.where("batch_id = 19236"), f"{scratch_dir}/errors")
+    assert spark.read.parquet(f"{scratch_dir}/errors").count() == 2

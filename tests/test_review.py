@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 from complaintlens.operators import sampling, similarity
 from complaintlens.plans import reports as report_plans
 from complaintlens.plans import review as plans
+from complaintlens.operators.reports import exploratory_report
+from complaintlens.plans import changes as change_plans
+from complaintlens.schema import CHANGE_SCHEMA, STORED_SCHEMA
 from tests.conftest import assert_matches_sql, sf_dir
 
 WS = re.compile(r"\s+")
@@ -110,7 +113,27 @@ def test_validation_and_report_match_sql(spark):
     for sf in ("sf0.001", "sf0.01"):
         d = sf_dir(sf)
         assert_matches_sql(report_plans.record_validation_quarantine(spark, d), report_plans.VALIDATION_SQL, d)
-        assert_matches_sql(report_plans.exploratory_report(spark, d), report_plans.EXPLORATORY_REPORT_SQL, d)
+        counts = report_plans.exploratory_report(spark, d).where("section NOT IN ('preview', 'schema', 'complaint_id', 'narrative')")
+        assert_matches_sql(counts, report_plans.REPORT_COUNTS_SQL, d)
+
+
+def test_report_shows_rows_schema_id_statistics_and_narratives(spark):
+    rows = [("10", "Card was charged twice", True), ("9", "", False), (None, "No answer", True)]
+    columns = "complaint_id string, complaint_what_happened string, has_narrative boolean"
+    rest = [f"CAST(NULL AS string) AS {c}" for c in ("company", "state", "issue", "submitted_via", "company_response", "date_received")]
+    report = exploratory_report(spark.createDataFrame(rows, columns).selectExpr("*", *rest), preview_rows=2).collect()
+    section = lambda name: [(r["key1"], r["key2"]) for r in report if r["section"] == name]
+    assert len(section("preview")) == 2 and all(k.startswith("{") for k, _ in section("preview"))
+    assert section("schema")[:3] == [("complaint_id", "string"), ("complaint_what_happened", "string"), ("has_narrative", "boolean")]
+    assert {k: v for k, v in section("complaint_id") if k != "stddev"} == {"count": "2", "mean": "9.5", "min": "10", "max": "9"}
+    assert sorted(k for k, _ in section("narrative")) == ["Card was charged twice", "No answer"]
+
+
+def test_empty_tables_are_validated_and_parsed(spark, scratch_dir):
+    for name, schema in (("complaints", STORED_SCHEMA), ("complaint_changes", CHANGE_SCHEMA)):
+        spark.createDataFrame([], schema).write.parquet(f"{scratch_dir}/{name}.parquet")
+    assert report_plans.record_validation_quarantine(spark, scratch_dir).count() == 0
+    assert change_plans.change_feed_parse(spark, scratch_dir).count() == 0
 
 
 def test_trend_export_writes_ordered_headerless_csv(spark, scratch_dir):
