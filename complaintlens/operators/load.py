@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from complaintlens.functions.dates import DEFAULT_END, DEFAULT_START, WINDOW_DAYS, date_windows, window_plan
 from complaintlens.operators.ingest import WINDOW_FAILURE, explode_records, only_where, page_winners, parse_responses
+from complaintlens.operators.quality import record_digest
 from complaintlens.schema import STORED_COLUMNS, STORED_SCHEMA
 from complaintlens.session import checkpointed
 from complaintlens.sources import store as sinks
@@ -221,3 +222,25 @@ def reload_range(
         sinks.replace_batches(plan.records(), store, plan.empty, order=PAGE_ORDER)
     _finish(plan, errors_path, raise_on_failure)
     return spark.read.parquet(store).select(*STORED_COLUMNS)
+
+
+def reload_diff(spark: SparkSession, stored: DataFrame, responses: DataFrame, start: str = DEFAULT_START, end: str = DEFAULT_END) -> DataFrame:
+    """What reloading the range would do to each complaint of each window: add, remove, change or keep it.
+
+    Only windows that a reload would replace are compared. Records are
+    compared by digest and counted per digest first, so an id with very many
+    rows, such as NULL, never gathers in one task.
+    """
+    plan = plan_load(spark, responses, start, end)
+
+    def side(rows: DataFrame, is_stored: int) -> DataFrame:
+        own = F.lit(is_stored).cast("long")
+        return rows.select("batch_id", "complaint_id", record_digest().alias("digest"), own.alias("stored"), (1 - own).alias("landed"))
+
+    both = side(stored.where(F.col("batch_id").isin(plan.stored)), 1).unionByName(side(plan.records(), 0))
+    versions = both.groupBy("batch_id", "complaint_id", "digest").agg(F.sum("stored").alias("stored"), F.sum("landed").alias("landed"))
+    compared = versions.groupBy("batch_id", "complaint_id").agg(
+        F.sum("stored").alias("stored_rows"), F.sum("landed").alias("landed_rows"), F.min((F.col("stored") > 0) & (F.col("landed") > 0)).alias("same")
+    )
+    change = F.when(F.col("stored_rows") == 0, "added").when(F.col("landed_rows") == 0, "removed").when(F.col("same"), "same").otherwise("changed")
+    return compared.select("batch_id", "complaint_id", "stored_rows", "landed_rows", change.alias("change"))

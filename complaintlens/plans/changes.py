@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from complaintlens.operators import changes
-from complaintlens.plans.ingest import STRICT_RECORD_SQL
+from complaintlens.plans.ingest import STRICT_RECORD_SQL, strict_field_sql
 from complaintlens.plans.reports import RECORD_COLUMNS_SQL, LATEST_VERSION_SQL
 from complaintlens.schema import RECORD_FIELDS, STORED_COLUMNS
 from complaintlens.session import run_folder
@@ -40,6 +40,31 @@ def change_feed_merge(spark: SparkSession, data_dir: str, target: str | None = N
     return spark.read.parquet(target)
 
 
+def _published(df: DataFrame, job: str) -> DataFrame:
+    """``df`` written as a new table of this run and read back."""
+    path = f"{run_folder(df.sparkSession, job)}/{job}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def change_feed_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feed's unusable messages with their reasons, written to the quarantine table."""
+    return _published(changes.quarantined(spread(complaint_changes(spark, data_dir))), "change_feed_quarantine")
+
+
+def feed_offset_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return changes.offset_audit(complaint_changes(spark, data_dir))
+
+
+def complaint_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every complaint's versions with their validity, written as the history table."""
+    return _published(changes.complaint_history(spread(complaint_changes(spark, data_dir))), "complaint_history")
+
+
+def open_complaints_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    return changes.open_complaints_daily(spread(complaint_changes(spark, data_dir)))
+
+
 # Distinct messages with their JSON checked: v is the parsed value, valid the shape test.
 CHECKED_MESSAGES_SQL = r"""
 WITH m AS (SELECT DISTINCT ON (kafka_partition, kafka_offset) * FROM complaint_changes),
@@ -83,3 +108,43 @@ FROM base FULL JOIN wf ON base.complaint_id = wf.key
 WHERE wf.key IS NULL OR wf.op <> 'd'
 """
 )
+
+QUARANTINE_SQL = (
+    CHECKED_MESSAGES_SQL
+    + "SELECT kafka_partition, kafka_offset, key, value, kafka_ts, coalesce(r0, 'bad_shape') AS reason FROM c WHERE NOT valid"
+)
+
+OFFSET_AUDIT_SQL = """
+WITH o AS (SELECT kafka_partition, kafka_offset, count(*) AS n FROM complaint_changes GROUP BY ALL),
+l AS (SELECT *, lag(kafka_offset) OVER (PARTITION BY kafka_partition ORDER BY kafka_offset) AS before FROM o)
+SELECT kafka_partition, min(kafka_offset) AS first_offset, max(kafka_offset) AS last_offset, count(*) AS messages,
+       (sum(n) - count(*))::BIGINT AS replayed_rows, max(kafka_offset) - min(kafka_offset) + 1 - count(*) AS missing,
+       count(*) FILTER (WHERE kafka_offset > before + 1) AS gaps
+FROM l GROUP BY kafka_partition
+"""
+
+# The record fields of the JSON object p.rec, with the message key as complaint_id.
+KEYED_RECORD_SQL = ",\n       ".join("key AS complaint_id" if n == "complaint_id" else strict_field_sql(n, "p.rec") for n in RECORD_FIELDS)
+
+HISTORY_SQL = (
+    CHECKED_MESSAGES_SQL
+    + f""",
+k AS (SELECT key, ts0, arg_max(struct_pack(op := op0, rec := (CASE WHEN op0 <> 'd' THEN json_extract(v, '$.after') END)),
+                               (kafka_ts, kafka_partition, kafka_offset)) AS p
+      FROM c WHERE valid GROUP BY key, ts0),
+n AS (SELECT *, lead(ts0) OVER (PARTITION BY key ORDER BY ts0) AS to_ms FROM k)
+SELECT {KEYED_RECORD_SQL}, p.op AS op, ts0 AS from_ms, to_ms FROM n WHERE p.op <> 'd'
+"""
+)
+
+OPEN_COMPLAINTS_SQL = (
+    CHECKED_MESSAGES_SQL
+    + """,
+x AS (SELECT key, make_timestamp(ts0 * 1000) AS t, (ts0, kafka_ts, kafka_partition, kafka_offset) AS o, op0 <> 'd' AS open,
+             op0 <> 'd' AND json_extract(v, '$.after.company_response')::VARCHAR = '"In progress"' AS waits
+      FROM c WHERE valid),
+d AS (SELECT DISTINCT CAST(t AS DATE) AS day FROM x),
+s AS (SELECT day, key, arg_max(struct_pack(open := open, waits := waits), o) AS p FROM d JOIN x ON t < day + INTERVAL 1 DAY GROUP BY day, key)
+SELECT day, count(*) FILTER (WHERE p.open) AS complaints, count(*) FILTER (WHERE p.waits) AS in_progress FROM s GROUP BY day
+"""
+)

@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from complaintlens.operators import ingest, load
 from complaintlens.schema import RECORD_FIELDS
 from complaintlens.session import run_folder
+from complaintlens.sources.tables import complaints, spread
 from complaintlens.sources.tables import responses as _responses
-from complaintlens.sources.tables import spread
 
 
 def responses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,6 +52,11 @@ def bulk_load(spark: SparkSession, data_dir: str, store: str | None = None, rais
     )
 
 
+def reload_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which complaints a reload of the default range would add, remove or change in the store."""
+    return load.reload_diff(spark, complaints(spark, data_dir), responses(spark, data_dir))
+
+
 def load_window_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per window of the default range: pages, failed pages, records, status and first error."""
     return load.window_status(spark, responses(spark, data_dir))
@@ -141,8 +146,8 @@ FROM pg GROUP BY batch_id
 """
 )
 
-# Pages of the default range, each taking its latest successful request.
-BULK_LOAD_SQL = (
+# Records of the default range: each page takes its latest successful request, up to the first failed window.
+LOADED_RECORDS_SQL = (
     CHECKED_RESPONSES_SQL
     + f""",
 w AS (SELECT CAST(CAST(s AS DATE) - DATE '1970-01-01' AS INTEGER) AS batch_id
@@ -153,7 +158,23 @@ bad AS (SELECT min(batch_id) AS b FROM pg WHERE NOT has_ok),
 e AS (SELECT batch_id, unnest(hits) AS hit FROM pg
       WHERE has_ok AND len(hits) > 0 AND batch_id < coalesce((SELECT b FROM bad), 2147483647)),
 rec AS (SELECT {STRICT_RECORD_SQL.replace("src", "json_extract(hit, '$._source')")}, batch_id FROM e)
-SELECT * FROM rec WHERE complaint_id IS NOT NULL
+"""
+)
+
+BULK_LOAD_SQL = LOADED_RECORDS_SQL + "SELECT * FROM rec WHERE complaint_id IS NOT NULL"
+
+_RECORD = ", ".join(RECORD_FIELDS)
+
+RELOAD_DIFF_SQL = (
+    LOADED_RECORDS_SQL
+    + f""",
+a AS (SELECT batch_id, complaint_id, ({_RECORD}) AS r, 1 AS stored, 0 AS landed FROM complaints
+      WHERE batch_id IN (SELECT batch_id FROM w) AND batch_id < coalesce((SELECT b FROM bad), 2147483647)
+      UNION ALL SELECT batch_id, complaint_id, ({_RECORD}), 0, 1 FROM rec),
+g AS (SELECT batch_id, complaint_id, r, sum(stored) AS s, sum(landed) AS l FROM a GROUP BY ALL)
+SELECT batch_id, complaint_id, sum(s)::BIGINT AS stored_rows, sum(l)::BIGINT AS landed_rows,
+       CASE WHEN sum(s) = 0 THEN 'added' WHEN sum(l) = 0 THEN 'removed' WHEN bool_and(s > 0 AND l > 0) THEN 'same' ELSE 'changed' END AS change
+FROM g GROUP BY batch_id, complaint_id
 """
 )
 

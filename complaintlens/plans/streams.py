@@ -8,9 +8,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from complaintlens.plans.changes import CHECKED_MESSAGES_SQL
-from complaintlens.plans.ingest import RECORD_FIELD_NAMES, INGESTED_RECORDS_SQL, strict_field_sql
+from complaintlens.plans.changes import CHECKED_MESSAGES_SQL, KEYED_RECORD_SQL
+from complaintlens.plans.ingest import INGEST_ERRORS_SQL, INGESTED_RECORDS_SQL
 from complaintlens.session import run_folder
+from complaintlens.streaming import alerts
 from complaintlens.streaming import changes as change_stream
 from complaintlens.streaming import ingest as response_stream
 from complaintlens.streaming.runner import landed_table
@@ -25,6 +26,17 @@ def stream_ingest_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     return response_stream.records(spark, root)
 
 
+def stream_ingest_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The failed requests that the streaming ingest set aside."""
+    root = response_stream.run_response_stream(spark, landed_table(data_dir, "responses"), run_folder(spark, "stream_ingest_errors"))
+    return response_stream.errors(spark, root)
+
+
+def stream_fraud_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = alerts.run_alert_stream(spark, landed_table(data_dir, "complaint_changes"), run_folder(spark, "stream_fraud_alerts"))
+    return alerts.fraud_alerts(spark, root)
+
+
 def change_feed_stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current complaints after the stream's upserts, compacted into a snapshot table."""
     tables = _changes(spark, data_dir, "change_feed_stream_upsert")
@@ -71,14 +83,12 @@ def stream_spike_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 _AFTER = "(CASE WHEN op0 <> 'd' THEN json_extract(v, '$.after') END)"
 
-_CURRENT_FIELDS = ",\n       ".join("key AS complaint_id" if n == "complaint_id" else strict_field_sql(n, "p.rec") for n in RECORD_FIELD_NAMES)
-
 CURRENT_FROM_FEED_SQL = (
     CHECKED_MESSAGES_SQL
     + f""",
 w AS (SELECT key, arg_max(struct_pack(op := op0, ts := ts0, rec := {_AFTER}), (ts0, kafka_ts, kafka_partition, kafka_offset)) AS p
       FROM c WHERE valid GROUP BY key)
-SELECT {_CURRENT_FIELDS}, p.ts AS last_ts_ms
+SELECT {KEYED_RECORD_SQL}, p.ts AS last_ts_ms
 FROM w WHERE p.op <> 'd'
 """
 )
@@ -148,3 +158,16 @@ SELECT day, changes, baseline, pos > 7 AND changes > 2 * baseline AS alert FROM
 
 # Streaming ingest ends with the same records as the batch ingest.
 STREAMED_RECORDS_SQL = INGESTED_RECORDS_SQL
+STREAMED_ERRORS_SQL = INGEST_ERRORS_SQL
+
+FRAUD_ALERTS_SQL = (
+    CHECKED_MESSAGES_SQL
+    + """,
+a AS (SELECT *, CASE WHEN json_type(v, '$.after.complaint_what_happened') = 'VARCHAR' THEN lower(json_extract_string(v, '$.after.complaint_what_happened')) END AS text,
+             CASE WHEN json_type(v, '$.after.company') = 'VARCHAR' THEN json_extract_string(v, '$.after.company') END AS company,
+             CASE WHEN json_type(v, '$.after.issue') = 'VARCHAR' THEN json_extract_string(v, '$.after.issue') END AS issue
+      FROM c WHERE valid AND op0 <> 'd')
+SELECT DISTINCT ON (key) key AS complaint_id, kafka_ts AS alerted_at, ts0 AS ts_ms, company, issue
+FROM a WHERE text LIKE '%fraud%' OR text LIKE '%unauthorized%' ORDER BY key, kafka_ts, kafka_partition, kafka_offset
+"""
+)

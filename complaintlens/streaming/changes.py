@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from complaintlens.operators.changes import MESSAGE_KEY, current_state, distinct_messages, last_change_per_key, parse_changes
+from complaintlens.operators.changes import MESSAGE_KEY, current_state, distinct_messages, last_change_per_key, parse_changes, utc_day_of_millis
 from complaintlens.schema import CHANGE_SCHEMA, RECORD_SCHEMA
 from complaintlens.streaming.runner import read_epochs, read_stream, run_available, write_epoch
 
@@ -96,11 +96,6 @@ class ChangeStreamTables:
         return f"{self.root}/_checkpoint"
 
 
-def utc_day_of_millis(ms: Column) -> Column:
-    """UTC calendar day of epoch milliseconds, whatever the session time zone."""
-    return F.date_from_unix_date(F.floor(ms / F.lit(86_400_000)).cast("int"))
-
-
 def late_messages(typed: DataFrame, late_after_s: float = 3600.0) -> DataFrame:
     """Valid messages whose arrival trails their commit time by more than ``late_after_s`` seconds."""
     delay = F.unix_micros("kafka_ts").cast("double") / 1e6 - F.col("ts_ms").cast("double") / 1e3

@@ -12,7 +12,14 @@ from complaintlens.plans import changes as plans
 from complaintlens.schema import CHANGE_SCHEMA, STORED_SCHEMA
 from tests.conftest import assert_matches_sql, sf_dir
 
-CASES = [(plans.change_feed_parse, plans.TYPED_CHANGES_SQL), (plans.change_feed_merge, plans.MERGED_CHANGES_SQL)]
+CASES = [
+    (plans.change_feed_parse, plans.TYPED_CHANGES_SQL),
+    (plans.change_feed_merge, plans.MERGED_CHANGES_SQL),
+    (plans.change_feed_quarantine, plans.QUARANTINE_SQL),
+    (plans.feed_offset_audit, plans.OFFSET_AUDIT_SQL),
+    (plans.complaint_history, plans.HISTORY_SQL),
+    (plans.open_complaints_daily, plans.OPEN_COMPLAINTS_SQL),
+]
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
@@ -86,3 +93,24 @@ def test_merge_orders_by_commit_time_and_is_idempotent(spark):
     assert got == {"1": ("newest", 19236, 2000), "2": ("keep", 19236, None), "9": ("new", None, 500)}
     again = changes.merge_changes(merged.drop("last_ts_ms"), feed)
     assert {r["complaint_id"]: (r["company"], r["batch_id"]) for r in again.collect()} == {k: v[:2] for k, v in got.items()}
+
+
+def test_history_and_backlog_of_built_changes(spark):
+    day = 86_400_000
+    feed = spark.createDataFrame(
+        [
+            msg(0, 1, "1", "c", 1000, {"company_response": "In progress"}),
+            msg(0, 2, "1", "u", 2000, {"company_response": "Closed"}),
+            msg(0, 5, "1", "u", 2000, {"company_response": "In progress"}, arrival_s=9),
+            msg(0, 6, "1", "d", day + 5),
+            msg(0, 6, "1", "d", day + 5),
+            msg(1, 7, "2", "c", -5, {"company_response": "Closed"}),
+        ],
+        CHANGE_SCHEMA,
+    )
+    history = {(r.complaint_id, r.from_ms): (r.company_response, r.to_ms) for r in changes.complaint_history(feed).collect()}
+    assert history == {("1", 1000): ("In progress", 2000), ("1", 2000): ("In progress", day + 5), ("2", -5): ("Closed", None)}
+    backlog = [tuple(r)[1:] for r in changes.open_complaints_daily(feed).orderBy("day").collect()]
+    assert backlog == [(1, 0), (2, 1), (1, 0)]
+    audit = sorted(tuple(r) for r in changes.offset_audit(feed).collect())
+    assert audit == [(0, 1, 6, 4, 1, 2, 1), (1, 7, 7, 1, 0, 0, 0)]

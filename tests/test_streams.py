@@ -13,6 +13,8 @@ from tests.conftest import assert_matches_sql, sf_dir
 
 CASES = [
     (plans.stream_ingest_responses, plans.STREAMED_RECORDS_SQL),
+    (plans.stream_ingest_errors, plans.STREAMED_ERRORS_SQL),
+    (plans.stream_fraud_alerts, plans.FRAUD_ALERTS_SQL),
     (plans.change_feed_stream_upsert, plans.CURRENT_FROM_FEED_SQL),
     (plans.stream_change_dedup, plans.DISTINCT_CHANGES_SQL),
     (plans.stream_late_changes, plans.LATE_CHANGES_SQL),
