@@ -1,15 +1,14 @@
 """Approximate aggregates for very large stores.
 
 Each one keeps a bounded summary per task and merges summaries in the
-shuffle: HyperLogLog++ for distinct ids, a Misra-Gries summary for heavy
+shuffle: HyperLogLog++ for distinct ids, a frequent-items sketch for heavy
 companies, and Greenwald-Khanna quantile sketches for response lags.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from math import ceil
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,49 +26,21 @@ def approx_distinct_ids(df: DataFrame, rsd: float = 0.02) -> DataFrame:
     )
 
 
-def _summaries(column: str, k: int):
-    """A ``mapInPandas`` function folding a task's values into a Misra-Gries summary of ``k`` counters.
-
-    Everything it needs is defined inside it, so it ships to the Python
-    workers by value.
-    """
-
-    def misra_gries(counts: pd.Series) -> pd.Series:
-        # Keep the k largest counters after subtracting the (k+1)-th largest count.
-        if len(counts) <= k:
-            return counts
-        ordered = counts.sort_values(ascending=False)
-        kept = ordered.iloc[:k] - ordered.iloc[k]
-        return kept[kept > 0]
-
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        summary = pd.Series(dtype="int64")
-        for pdf in batches:
-            local = pdf[column].dropna().value_counts()
-            summary = misra_gries(summary.add(local, fill_value=0).astype("int64"))
-        yield pd.DataFrame({"value": summary.index.astype(object), "n": summary.values.astype("int64")})
-
-    return summarise
-
-
-def heavy_hitters(df: DataFrame, column: str = "company", min_share: float = 0.01, counters: int = 2000) -> DataFrame:
+def heavy_hitters(df: DataFrame, column: str = "company", min_share: float = 0.01, counters: int = 10_000) -> DataFrame:
     """Values holding at least ``min_share`` of all rows, found in one pass.
 
-    Each task folds its rows into a Misra-Gries summary of at most
-    ``counters`` entries; summing the task summaries in the shuffle gives an
-    estimate that undercounts by at most N / (counters + 1). Reporting
-    values whose estimate reaches ``min_share`` minus that bound keeps every
-    value at ``min_share`` and, with the default of 2000 counters, none
-    below half of it. NULL values are not reported but count in N.
+    Every task keeps a frequent-items sketch of about ``counters`` values, and
+    the sketches are merged. Estimates exceed the true count by a few parts in
+    ``counters`` of all rows at most. NULL values are not reported but count
+    as rows.
     """
-    slack = 1.0 / (counters + 1)
-    values = df.select(F.col(column).cast("string").alias(column))
-    summaries = values.where(F.col(column).isNotNull()).mapInPandas(_summaries(column, counters), "value string, n long")
-    merged = summaries.groupBy("value").agg(F.sum("n").alias("n"))
-    n_rows = df.agg(F.count(F.lit(1))).scalar()
-    return merged.select(
-        F.col("value").alias(column), F.col("n").cast("double").alias("est_rows"), (F.col("n") / n_rows).alias("share")
-    ).where(F.col("share") >= F.lit(min_share - slack))
+    most = min(counters, ceil(1 / min_share) + 2)
+    sketch = F.expr(f"approx_top_k(CAST(`{column}` AS STRING), {most}, {counters})")
+    top = df.agg(F.count(F.lit(1)).alias("rows"), sketch.alias("top")).select("rows", F.inline("top"))
+    share = F.col("count") / F.col("rows")
+    return top.where(F.col("item").isNotNull() & (share >= min_share)).select(
+        F.col("item").alias(column), F.col("count").cast("double").alias("est_rows"), share.alias("share")
+    )
 
 
 def lag_quantiles(df: DataFrame, accuracy: int = 10000) -> DataFrame:

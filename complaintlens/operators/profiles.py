@@ -116,18 +116,26 @@ def channel_response_pivot(df: DataFrame, columns: tuple[tuple[str, str], ...] =
     return df.groupBy("submitted_via").agg(*aggs)
 
 
+def fill_days(daily: DataFrame) -> DataFrame:
+    """Daily counts (day, n) with a row of 0 for every day between two given ones.
+
+    Each day brings the days up to the next one, so the counts are read once.
+    """
+    until = F.coalesce(F.date_sub(F.lead("day").over(Window.orderBy("day")), 1), "day")
+    days = daily.withColumn("until", until).select(F.col("day").alias("counted"), "n", F.explode(F.sequence("day", "until")).alias("day"))
+    return days.select("day", F.when(F.col("day") == F.col("counted"), F.col("n")).otherwise(0).cast("long").alias("n"))
+
+
 def daily_calendar_stats(df: DataFrame) -> DataFrame:
     """Daily counts on a gap-free calendar with change, running total and 7-day mean.
 
-    Rows are first reduced to one per day; the calendar spans the smallest
-    to the largest day and is generated with ``sequence``. The windows then
-    run over one row per calendar day, which is bounded by the span of the
-    data in days, not by its volume.
+    Rows are first reduced to one per day. The windows then run over one row
+    per calendar day, which is bounded by the span of the data in days, not by
+    its volume.
     """
     day = received_day("date_received")
     daily = df.select(day.alias("day")).where(F.col("day").isNotNull()).groupBy("day").agg(F.count(F.lit(1)).alias("n"))
-    calendar = daily.agg(F.min("day").alias("lo"), F.max("day").alias("hi")).select(F.explode(F.sequence("lo", "hi")).alias("day"))
-    filled = calendar.join(daily, "day", "left").select("day", F.coalesce("n", F.lit(0)).cast("long").alias("count"))
+    filled = fill_days(daily).withColumnRenamed("n", "count")
     w = Window.orderBy("day")
     return filled.select(
         "day",

@@ -75,17 +75,24 @@ def band_buckets(sets: DataFrame, bands: int = 25, rows: int = 4) -> DataFrame:
 
     Each shingle is hashed once; its hash picks one of ``bands * rows`` bins
     and a second hash of it is the value, and each bin keeps its minimum. A
-    band is ``rows`` consecutive bins, and its bucket is the hash of those
-    bins' minima (an empty bin counts as empty). Everything is a plain
-    explode and aggregation, compiled by whole-stage code generation.
+    short text leaves bins empty. Such a bin takes the minimum of the other
+    bins' values hashed with its own number, so it compares texts as a full one
+    does, and no band rests on fewer than ``rows`` comparisons. A band is
+    ``rows`` consecutive bins, and its bucket is the hash of their values.
     """
     k = bands * rows
     distinct_sets = sets.select("set_key", "sh").dropDuplicates(["set_key"])
     hashed = distinct_sets.select("set_key", F.explode("sh").alias("s")).select("set_key", F.xxhash64("s").alias("h"))
-    mins = hashed.groupBy("set_key", F.pmod("h", F.lit(k)).alias("bin")).agg(F.min(F.xxhash64("h")).alias("m"))
-    return mins.groupBy("set_key", F.floor(F.col("bin") / rows).alias("band")).agg(
-        F.xxhash64(F.sort_array(F.collect_list(F.struct("bin", "m")))).alias("bucket")
-    )
+    mins = hashed.groupBy("set_key", F.pmod("h", F.lit(k)).cast("int").alias("bin")).agg(F.min(F.xxhash64("h")).alias("m"))
+    full = mins.groupBy("set_key").agg(F.collect_list(F.struct("bin", "m")).alias("full"))
+    empty = F.array_except(F.sequence(F.lit(0), F.lit(k - 1)), F.col("full.bin"))
+
+    def filled(i: Column) -> Column:
+        return F.struct(i.alias("bin"), F.array_min(F.transform("full.m", lambda m: F.xxhash64(i, m))).alias("m"))
+
+    signatures = full.select("set_key", F.sort_array(F.concat("full", F.transform(empty, filled))).alias("bins"))
+    buckets = F.transform(F.sequence(F.lit(0), F.lit(bands - 1)), lambda band: F.xxhash64(F.slice("bins", band * rows + 1, F.lit(rows))))
+    return signatures.select("set_key", F.posexplode(buckets).alias("band", "bucket"))
 
 
 def similar_sets(sets: DataFrame, bands: int = 25, rows: int = 4, min_similarity: float = 0.6) -> DataFrame:

@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from complaintlens.schema import RECORD_SCHEMA, STORED_COLUMNS
 
@@ -19,15 +20,13 @@ def partition_path(store: str, batch_id: int) -> str:
     return f"{store.rstrip('/')}/batch_id={batch_id}"
 
 
-def _by_batch(records: DataFrame, order: tuple[str, ...]) -> DataFrame:
-    """Range-partition on (batch_id, *order), then keep the stored columns.
+def _by_batch(records: DataFrame) -> DataFrame:
+    """Bring each batch's rows together, in as many write tasks as their size asks for.
 
-    Each task then writes files for one or two batches instead of every task
-    writing a small file into every batch, and the ``order`` columns (such as
-    page offset and position) let one large batch spread over many tasks.
+    So no task writes a small file into every batch, and a large batch is
+    written by several tasks.
     """
-    ranged = records.repartitionByRange("batch_id", *order)
-    return ranged.select(*STORED_COLUMNS) if order else ranged
+    return records.select(*STORED_COLUMNS).hint("rebalance", F.col("batch_id"))
 
 
 def replace_batches(
@@ -35,12 +34,11 @@ def replace_batches(
     store: str,
     empty_batches: Iterable[int] = (),
     max_records_per_file: int = 1_000_000,
-    order: tuple[str, ...] = (),
 ) -> None:
     """Replace the partitions that ``records`` holds, and empty the ``empty_batches`` ones."""
     spark = records.sparkSession
     (
-        _by_batch(records, order)
+        _by_batch(records)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .option("maxRecordsPerFile", max_records_per_file)
@@ -51,10 +49,10 @@ def replace_batches(
         spark.createDataFrame([], RECORD_SCHEMA).write.mode("overwrite").parquet(partition_path(store, b))
 
 
-def add_batches(records: DataFrame, store: str, max_records_per_file: int = 1_000_000, order: tuple[str, ...] = ()) -> None:
+def add_batches(records: DataFrame, store: str, max_records_per_file: int = 1_000_000) -> None:
     """Append partitions that the store does not hold yet; existing partitions are not touched."""
     (
-        _by_batch(records, order)
+        _by_batch(records)
         .write.mode("append")
         .option("maxRecordsPerFile", max_records_per_file)
         .partitionBy("batch_id")

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from complaintlens.operators.changes import MESSAGE_KEY, current_state, distinct_messages, last_change_per_key, parse_changes, utc_day_of_millis
+from complaintlens.operators.profiles import fill_days
 from complaintlens.schema import CHANGE_SCHEMA, RECORD_SCHEMA
 from complaintlens.streaming.runner import read_epochs, read_stream, run_available, write_epoch
 
@@ -216,8 +217,7 @@ def spike_alerts(spark: SparkSession, tables: ChangeStreamTables, factor: float
     """
     changes = distinct_changes(messages(spark, tables)).select(utc_day_of_millis(F.unix_millis("kafka_ts")).alias("day"))
     daily = changes.groupBy("day").agg(F.count(F.lit(1)).alias("n"))
-    calendar = daily.agg(F.min("day").alias("lo"), F.max("day").alias("hi")).select(F.explode(F.sequence("lo", "hi")).alias("day"))
-    filled = calendar.join(daily, "day", "left").select("day", F.coalesce("n", F.lit(0)).cast("long").alias("changes"))
+    filled = fill_days(daily).withColumnRenamed("n", "changes")
     w = Window.orderBy("day")
     prior = F.coalesce(F.sum("changes").over(w.rowsBetween(-days, -1)), F.lit(0)) / F.lit(float(days))
     position = F.row_number().over(w)

@@ -147,7 +147,7 @@ def test_heavy_companies_meet_their_bounds(spark):
     assert all(exact[c] >= 0.005 * n and abs(est - exact[c]) <= 0.001 * n for c, est in got.items())
 
 
-def test_misra_gries_summary_with_few_counters(spark):
+def test_heavy_values_with_few_counters(spark):
     from complaintlens.operators.approximate import heavy_hitters
 
     rows = [("a",)] * 500 + [("b",)] * 300 + [(f"x{i}",) for i in range(200)]
