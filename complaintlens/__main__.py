@@ -16,7 +16,7 @@ import inspect
 
 from complaintlens.session import build_session
 
-PLAN_MODULES = ("reports", "ingest", "changes", "streams", "text", "review")
+PLAN_MODULES = ("reports", "ingest", "changes", "streams", "text", "review", "curation")
 
 
 def jobs() -> dict[str, object]:
