@@ -4,10 +4,27 @@ Sentences are compared by their words alone, so case, punctuation, comment
 marks and line breaks don't matter.
 """
 
+#: How the GNU licences' notices go on after the name of the program.
+FREE_SOFTWARE = "is free software: you can redistribute it and/or modify it under the terms of the"
+#: Name in identifiers, title and version of the GNU licences.
+GNU_LICENSES = [
+    ("gpl2", "GNU General Public License", "2"),
+    ("gpl3", "GNU General Public License", "3"),
+    ("lgpl2", "GNU Library General Public License", "2"),
+    ("lgpl21", "GNU Lesser General Public License", "2.1"),
+    ("lgpl3", "GNU Lesser General Public License", "3"),
+    ("agpl3", "GNU Affero General Public License", "3"),
+]
+
 #: Identifier and wording of known licence sentences.
 SENTENCES = [
     ("apache2-name", "Licensed under the Apache License, Version 2.0"),
     ("apache2-grant", 'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License'),
+    (
+        "apache2-grant",
+        'licenses this file to you under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License',
+    ),
+    ("apache2-copy", "You may obtain a copy of the License at https://www.apache.org/licenses/LICENSE-2.0"),
     ("apache2-copy", "You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0"),
     (
         "apache2-warranty",
@@ -29,6 +46,11 @@ SENTENCES = [
         'THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, '
         "FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT",
     ),
+    (
+        "isc-grant",
+        "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted, "
+        "provided that the above copyright notice and this permission notice appear in all copies",
+    ),
     (
         "isc-grant",
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, "
@@ -36,20 +58,51 @@ SENTENCES = [
     ),
     ("gpl2-name", "This work is licensed under the GNU General Public License, version 2"),
     ("gpl3-name", "This work is licensed under the GNU General Public License, version 3"),
+    *[
+        (f"gpl{v}-later", f"This work is licensed under the GNU General Public License, version {v}{later}")
+        for v in (2, 3)
+        for later in (" or later", " or any later version", ", or (at your option) any later version")
+    ],
+    ("lgpl3-name", "This work is licensed under the GNU Lesser General Public License, version 3"),
+    ("agpl3-name", "This work is licensed under the GNU Affero General Public License, version 3"),
+    *[
+        (f"{name}-later", f"{FREE_SOFTWARE} {title} as published by the Free Software Foundation, either version {version}, or (at your option) any later version")
+        for name, title, number in GNU_LICENSES
+        for version in (number, f"{number} of the License")
+    ],
+    *[
+        (f"{name}-only", f"{FREE_SOFTWARE} {wording}")
+        for name, title, number in GNU_LICENSES
+        for wording in (
+            f"{title} version {number} as published by the Free Software Foundation",
+            f"{title}, version {number}, as published by the Free Software Foundation",
+            f"{title} as published by the Free Software Foundation, version {number} of the License",
+        )
+    ],
     (
-        "gpl2-later",
-        "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as published by "
-        "the Free Software Foundation; either version 2 of the License, or (at your option) any later version",
+        "gpl-warranty",
+        "is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied warranty of MERCHANTABILITY "
+        "or FITNESS FOR A PARTICULAR PURPOSE",
     ),
+    ("bsd2-name", "Licensed under the BSD 2-Clause License"),
+    ("bsd3-name", "Licensed under the BSD 3-Clause License"),
     (
-        "gpl3-later",
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by "
-        "the Free Software Foundation, either version 3 of the License, or (at your option) any later version",
+        "bsd-grant",
+        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",
     ),
+    ("bsd-source", "Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer"),
     (
-        "gpl-warranty",
-        "This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied warranty of MERCHANTABILITY "
-        "or FITNESS FOR A PARTICULAR PURPOSE",
+        "bsd-binary",
+        "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer "
+        "in the documentation and/or other materials provided with the distribution",
+    ),
+    ("bsd-advertising", "All advertising materials mentioning features or use of this software must display the following acknowledgement"),
+    # The holder's name comes before these two.
+    ("bsd-endorsement", "may be used to endorse or promote products derived from this software without specific prior written permission"),
+    (
+        "bsd-warranty",
+        "ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE "
+        "ARE DISCLAIMED",
     ),
     ("mpl2-grant", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
     ("cc-by-name", "Licensed under CC BY 4.0"),
@@ -60,6 +113,9 @@ SENTENCES = [
     ("cc-by-nc-name", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License"),
 ]
 
+#: SPDX identifiers of the GNU licences, without "only" or "or later".
+GNU_IDENTIFIERS = {"gpl2": "GPL-2.0", "gpl3": "GPL-3.0", "lgpl2": "LGPL-2.0", "lgpl21": "LGPL-2.1", "lgpl3": "LGPL-3.0", "agpl3": "AGPL-3.0"}
+
 #: Licence (SPDX identifier) and the sentences that state it, in order.
 RULES = [
     ("Apache-2.0", ["apache2-grant", "apache2-copy", "apache2-warranty", "apache2-terms"]),
@@ -68,12 +124,21 @@ RULES = [
     ("MIT", ["mit-grant", "mit-warranty"]),
     ("MIT", ["mit-name"]),
     ("ISC", ["isc-grant"]),
-    ("GPL-2.0-or-later", ["gpl2-later", "gpl-warranty"]),
-    ("GPL-2.0-or-later", ["gpl2-later"]),
-    ("GPL-3.0-or-later", ["gpl3-later", "gpl-warranty"]),
-    ("GPL-3.0-or-later", ["gpl3-later"]),
+    *[
+        (f"{spdx}-{kind}", [f"{name}-{'later' if kind == 'or-later' else 'only'}", *warranty])
+        for name, spdx in GNU_IDENTIFIERS.items()
+        for kind in ("or-later", "only")
+        for warranty in (["gpl-warranty"], [])
+    ],
     ("GPL-2.0-only", ["gpl2-name"]),
     ("GPL-3.0-only", ["gpl3-name"]),
+    ("LGPL-3.0-only", ["lgpl3-name"]),
+    ("AGPL-3.0-only", ["agpl3-name"]),
+    ("BSD-4-Clause", ["bsd-grant", "bsd-source", "bsd-binary", "bsd-advertising", "bsd-endorsement", "bsd-warranty"]),
+    ("BSD-3-Clause", ["bsd-grant", "bsd-source", "bsd-binary", "bsd-endorsement", "bsd-warranty"]),
+    ("BSD-2-Clause", ["bsd-grant", "bsd-source", "bsd-binary", "bsd-warranty"]),
+    ("BSD-3-Clause", ["bsd3-name"]),
+    ("BSD-2-Clause", ["bsd2-name"]),
     ("MPL-2.0", ["mpl2-grant"]),
     ("CC-BY-4.0", ["cc-by-name"]),
     ("CC-BY-SA-4.0", ["cc-by-sa-name"]),

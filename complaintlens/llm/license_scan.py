@@ -1,8 +1,9 @@
 """Find the licences that documents state, by their sentences.
 
-Every sentence is compared with the known licence sentences and replaced by its
-identifier; all others are ignored. The identifiers of a document, in order,
-are then matched against rules that say which sentences make up which licence.
+Known licence sentences are looked for by their words, so it doesn't matter how
+a notice is wrapped or what stands above it. The identifiers of those found in
+a document, in order, are then matched against rules that say which sentences
+make up which licence.
 """
 
 from __future__ import annotations
@@ -20,40 +21,48 @@ from complaintlens.sources.tables import read_table
 
 RESULT = "doc_id long, licenses array<string>, sentences array<string>, unmatched array<string>"
 
+#: Known sentences of so many words count wherever they stand. Shorter ones have to begin a sentence or line,
+#: since "not licensed under the MIT License" says something else.
+ANYWHERE = 12
 
-def _sentence_hashes(w: Words, new: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """First word, end and hash of the sentences that begin at the words marked ``new``."""
-    begins = np.flatnonzero(new)
-    ends = np.append(begins[1:], len(new))
-    return begins, ends, mix(power_sums(w.hashes, begins, ends))
 
-
-def sentences_of(texts: pa.Array) -> tuple[Words, np.ndarray, np.ndarray, np.ndarray]:
-    """Words, and the first word, end and hash of every sentence; of those with the same first word, the longest comes first.
-
-    A sentence ends with ``.``, ``!`` or ``?`` before white space. Licences are
-    wrapped into lines as well as put on lines of their own, so each text is
-    cut both with and without regard to line ends.
-    """
-    w = words_of(texts, ALPHANUMERIC)
-    n = len(w.hashes)
-    if not n:
-        return w, np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64)
+def beginnings(texts: pa.Array, w: Words) -> np.ndarray:
+    """Whether each word begins a text, a line or a sentence, which ends with ``.``, ``!`` or ``?`` before white space."""
     data, _ = text_bytes(texts)
-    stop = (data == 0x2E) | (data == 0x21) | (data == 0x3F)
-    stop[:-1] &= SPACES[data[1:]]
-    new = np.zeros(n, bool)
+    ends = (data == 0x2E) | (data == 0x21) | (data == 0x3F)
+    ends[:-1] &= SPACES[data[1:]]
+    seen = np.searchsorted(np.flatnonzero(ends | (data == 10)), w.starts)
+    new = np.append(True, seen[1:] != seen[:-1])
     new[w.first[:-1][w.counts > 0]] = True
-
-    def after(marks: np.ndarray) -> np.ndarray:
-        seen = np.searchsorted(np.flatnonzero(marks), w.starts)
-        return np.append(True, seen[1:] != seen[:-1])
-
-    by_stop = new | after(stop)
-    found = [_sentence_hashes(w, by_stop), _sentence_hashes(w, by_stop | after(data == 10))]
-    begins, ends, hashes = (np.concatenate(x) for x in zip(*found))
-    order = np.lexsort((-ends, begins))
-    return w, begins[order], ends[order], hashes[order]
+    return new
+
+
+class Wordings:
+    """Known sentences, found by comparing as many words of a text as each of them has."""
+
+    def __init__(self, sentences: list[tuple[str, str]]):
+        known = words_of(pa.array([s for _, s in sentences]), ALPHANUMERIC)
+        self.hashes = mix(power_sums(known.hashes, known.first[:-1], known.first[1:]))
+        self.names = dict(zip(self.hashes.tolist(), [name for name, _ in sentences]))
+        self.first_words = np.unique(known.hashes[known.first[:-1]])
+        self.lengths = np.unique(known.counts)
+
+    def find(self, texts: pa.Array) -> tuple[np.ndarray, list[str]]:
+        """Text and identifier of every known sentence in ``texts``, in order; one inside a longer one is part of it."""
+        w = words_of(texts, ALPHANUMERIC)
+        if not len(w.hashes):
+            return np.zeros(0, np.int64), []
+        at = np.flatnonzero(np.isin(w.hashes, self.first_words))
+        text_ends = w.first[np.searchsorted(w.first, at, "right")]
+        begins, lengths = np.repeat(at, len(self.lengths)), np.tile(self.lengths, len(at))
+        fits = begins + lengths <= np.repeat(text_ends, len(self.lengths))
+        fits &= (lengths >= ANYWHERE) | beginnings(texts, w)[begins]
+        begins, ends = begins[fits], (begins + lengths)[fits]
+        found = mix(power_sums(w.hashes, begins, ends))
+        hit = np.flatnonzero(np.isin(found, self.hashes))
+        hit = hit[np.lexsort((-ends[hit], begins[hit]))]
+        hit = hit[np.diff(np.maximum.accumulate(ends[hit]), prepend=0) > 0]
+        return np.searchsorted(w.first, begins[hit], "right") - 1, [self.names[h] for h in found[hit].tolist()]
 
 
 def match_rules(found: list[str], rules: list[tuple[str, list[str]]]) -> tuple[list[str], list[str]]:
@@ -79,20 +88,15 @@ def scan(docs: DataFrame, sentences=SENTENCES, rules=RULES, doc_id: str = "doc_i
 
     A text without licence sentences, or null, has empty lists.
     """
-    known = words_of(pa.array([s for _, s in sentences]), ALPHANUMERIC)
-    hashes = mix(power_sums(known.hashes, known.first[:-1], known.first[1:]))
-    names = dict(zip(hashes.tolist(), [name for name, _ in sentences]))
+    wordings = Wordings(sentences)
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):
-                w, begins, ends, found = sentences_of(part.column("text"))
-                hit = np.flatnonzero(np.isin(found, hashes))
-                # A known sentence inside a longer one is part of it, such as a line of a wrapped sentence.
-                hit = hit[np.diff(np.maximum.accumulate(ends[hit]), prepend=0) > 0]
                 ids: list[list[str]] = [[] for _ in range(part.num_rows)]
-                for text, h in zip((np.searchsorted(w.first, begins[hit], "right") - 1).tolist(), found[hit].tolist()):
-                    ids[text].append(names[h])
+                at, names = wordings.find(part.column("text"))
+                for text, name in zip(at.tolist(), names):
+                    ids[text].append(name)
                 matched = [match_rules(x, rules) for x in ids]
                 lists = [pa.array(x, pa.list_(pa.string())) for x in ([m[0] for m in matched], ids, [m[1] for m in matched])]
                 yield pa.RecordBatch.from_arrays([part.column("doc_id"), *lists], ["doc_id", "licenses", "sentences", "unmatched"])
