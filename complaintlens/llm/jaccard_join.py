@@ -130,12 +130,13 @@ def occurrence_search(query: list[np.ndarray], least: int) -> dict[int, int]:
     return found
 
 
-def link(sets: list[np.ndarray], groups: np.ndarray, asks: np.ndarray) -> np.ndarray:
+def link(sets: list[np.ndarray], groups: np.ndarray, asks: np.ndarray, largest: int | None = None) -> np.ndarray:
     """Join the ``groups`` of linked sets, searching for sets that ask until all that are left lie in one group.
 
-    That is the largest group or, if some sets don't ask, the group that they
-    all belong to: every link between groups then has an end that has been
-    searched for.
+    That is the largest group here or, if only a part of a block is searched,
+    the one that set number ``largest`` is in, or none for -1: all parts have
+    to leave out the same group, so that every link between groups has an end
+    that is searched for.
     """
     sizes = np.array([len(s) for s in sets])
     owner = np.repeat(np.arange(len(sets)), sizes)
@@ -144,7 +145,7 @@ def link(sets: list[np.ndarray], groups: np.ndarray, asks: np.ndarray) -> np.nda
     begins = np.concatenate([[0], np.cumsum(sizes)])
     waiting = asks.copy()
     while True:
-        settled = np.bincount(groups).argmax() if asks.all() else groups[~asks][0]
+        settled = np.bincount(groups).argmax() if largest is None else groups[largest] if largest >= 0 else -1
         left = np.flatnonzero(waiting & (groups != settled))
         if not len(left):
             return groups
@@ -161,14 +162,19 @@ def link(sets: list[np.ndarray], groups: np.ndarray, asks: np.ndarray) -> np.nda
 
 
 def _search_blocks(rows: DataFrame) -> DataFrame:
-    """(u, v): a link from each class to the lowest class of its group in its block. Rows: block, part, class, known, asks, shingles."""
+    """(u, v): a link from each class to the lowest class of its group in its block. Rows: block, part, class, known, asks, largest, shingles.
+
+    ``largest`` is the known group that is not searched for in any part of the block; if null, each part chooses its own.
+    """
 
     def search(block: pa.Table) -> pa.Table:
         block = block.combine_chunks()
         classes = block["class"].to_numpy()
-        _, groups = np.unique(block["known"].to_numpy(), return_inverse=True)
+        known, largest = block["known"].to_numpy(), block["largest"][0].as_py()
+        _, groups = np.unique(known, return_inverse=True)
         sets = np.split(block["shingles"].combine_chunks().flatten().to_numpy(), np.cumsum(pc.list_value_length(block["shingles"]).to_numpy())[:-1])
-        groups = link(sets, groups, block["asks"].to_numpy())
+        member = None if largest is None else next(iter(np.flatnonzero(known == largest).tolist()), -1)
+        groups = link(sets, groups, block["asks"].to_numpy(), member)
         lowest = np.full(groups.max() + 1, np.iinfo(np.int64).max)
         np.minimum.at(lowest, groups, classes)
         return pa.table({"u": classes, "v": lowest[groups]})
@@ -194,7 +200,7 @@ def linked_classes(sets: DataFrame, part_shingles: int = 8_000_000) -> DataFrame
     # In a block of several parts, a few classes are in all of them, so that the parts' groups meet.
     common = divided.where((F.col("parts") > 1) & (F.pmod(F.xxhash64(F.lit(1), "class"), F.col("parts") * 50) == 0))
     common = common.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-    rows = own.unionByName(common).dropDuplicates(["block", "part", "class"]).withColumns({"known": F.col("class"), "asks": F.lit(True)})
+    rows = own.unionByName(common).dropDuplicates(["block", "part", "class"]).withColumns({"known": F.col("class"), "asks": F.lit(True), "largest": F.lit(None).cast("long")})
     links = stored(_search_blocks(rows), "links").where("u != v")
     large = stored(own.where("parts > 1"), "large-blocks")
     if large.isEmpty():
@@ -208,9 +214,12 @@ def linked_classes(sets: DataFrame, part_shingles: int = 8_000_000) -> DataFrame
     askers = grouped.where("known != largest")
     target = F.struct(F.col("part").alias("part"), F.col("from").alias("from"))
     every = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
-    asked = grouped.withColumn("from", every).select("block", target.alias("part"), "class", "known", F.lit(False).alias("asks"), "shingles")
-    asking = askers.withColumnRenamed("part", "from").withColumn("part", every).select("block", target.alias("part"), "class", "known", F.lit(True).alias("asks"), "shingles")
-    both = asked.unionByName(asking).groupBy("block", "part", "class").agg(F.first("known").alias("known"), F.max("asks").alias("asks"), F.first("shingles").alias("shingles"))
+    asked = grouped.withColumn("from", every).select("block", target.alias("part"), "class", "known", F.lit(False).alias("asks"), "largest", "shingles")
+    asking = askers.withColumnRenamed("part", "from").withColumn("part", every)
+    asking = asking.select("block", target.alias("part"), "class", "known", F.lit(True).alias("asks"), "largest", "shingles")
+    both = asked.unionByName(asking).groupBy("block", "part", "class").agg(
+        F.first("known").alias("known"), F.max("asks").alias("asks"), F.first("largest").alias("largest"), F.first("shingles").alias("shingles")
+    )
     more = stored(_search_blocks(both), "links-between-parts").where("u != v")
     return connected_components(links.unionByName(more), "u", "v").select(F.col("node").alias("class"), F.col("component").alias("group"))
 

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from complaintlens.llm.jaccard_join import link, occurrence_search, one_of_each_group, similar_groups
+from complaintlens.llm.jaccard_join import link, linked_classes, occurrence_search, one_of_each_group, similar_groups
 
 SCHEMA = "doc_id long, text string, n string, class string"
 
@@ -67,6 +67,24 @@ def test_chains_are_followed_outside_the_largest_group():
     assert [set(np.flatnonzero(groups == g)) for g in dict.fromkeys(groups.tolist())] == [{0, 1, 2}, {3, 4, 5, 6}, {7}]
 
 
+def test_two_clusters_with_one_link_between_parts_are_one_group(spark):
+    """Both clusters of a block lie in both of its parts; the only link between them goes from one part to the other."""
+    hashed = spark.range(6000).select("id", F.pmod(F.xxhash64("id"), F.lit(2)).alias("part"), (F.pmod(F.xxhash64(F.lit(1), "id"), F.lit(100)) == 0).alias("everywhere"))
+    places = {}
+    for r in hashed.collect():
+        places.setdefault("everywhere" if r.everywhere else r.part, []).append(r.id)
+    rows, blocks = [], []
+    for block in range(12):
+        # Sets of 300 are linked up to a distance of 33: only 20 and 53 link the clusters.
+        at = {20: 1, 53: 0, 0: "everywhere", 60: "everywhere"}
+        ids = {k: places[at.get(k, k % 2)].pop() for k in [*range(21), *range(53, 68)]}
+        blocks.append(sorted(ids.values()))
+        rows += [(i, [1000 * block + k + x for x in range(300)]) for k, i in ids.items()]
+    sets = spark.createDataFrame(rows, "class long, shingles array<long>")
+    found = linked_classes(sets, part_shingles=36 * 150).groupBy("group").agg(F.sort_array(F.collect_list("class")).alias("ids")).collect()
+    assert sorted(r.ids for r in found) == sorted(blocks)
+
+
 def test_one_of_each_group_stays(spark):
     text = " ".join(f"w{i}" for i in range(100))
     rows = [(3, text), (2, text + " more"), (2, "other words here"), (None, "no id at all"), (5, None), (6, None), (7, text), (7, text)]
