@@ -23,12 +23,28 @@ ENDS = np.zeros(256, bool)
 ENDS[list(b".!?")] = True
 
 
-def sentence_starts(texts: pa.Array, words: Words, longest: int = 16) -> np.ndarray:
+def _lowest_in_windows(hashes: np.ndarray, sentence: np.ndarray, size: int) -> np.ndarray:
+    """Numbers of the words with the lowest hash, the last if equal, of any ``size`` consecutive words of a sentence."""
+    low = np.uint64(0xFFFFFFFF)
+    # The upper half orders the words, the lower half tells where the lowest one stands.
+    keys = (hashes & ~low) | (low - np.arange(len(hashes), dtype=np.uint64))
+    n = len(keys) - size + 1
+    if n <= 0:
+        return np.zeros(0, np.int64)
+    lowest = keys[:n].copy()
+    for k in range(1, size):
+        np.minimum(lowest, keys[k : k + n], out=lowest)
+    inside = sentence[:n] == sentence[size - 1 :]
+    return (low - (lowest[inside] & low)).astype(np.int64)
+
+
+def sentence_starts(texts: pa.Array, words: Words, longest: int = 12) -> np.ndarray:
     """Numbers of the words that begin a sentence.
 
     A sentence ends with a word ending in ``.``, ``!`` or ``?``, or at a line
-    end. One of over ``longest`` words counts as several of that length, so a
-    passage with little punctuation has sentences too.
+    end. One of over ``longest`` words counts as several of at most that
+    length. The words where it is cut are chosen by the words around them, so
+    a passage is cut alike wherever in a sentence it begins.
     """
     data, _ = text_bytes(texts)
     n = len(words.hashes)
@@ -36,9 +52,10 @@ def sentence_starts(texts: pa.Array, words: Words, longest: int = 16) -> np.ndar
     new[words.first[:-1][words.counts > 0]] = True
     lines = np.searchsorted(np.flatnonzero(data == 10), words.starts)
     new[1:] |= ENDS[data[words.ends[:-1] - 1]] | (lines[1:] != lines[:-1])
-    begins = np.flatnonzero(new)
-    place = np.arange(n) - np.repeat(begins, np.diff(np.append(begins, n)))
-    return np.flatnonzero(place % longest == 0)
+    sentence = np.cumsum(new)
+    long = np.flatnonzero((np.bincount(sentence) > longest)[sentence]) if n else np.zeros(0, np.int64)
+    new[long[_lowest_in_windows(words.hashes[long], sentence[long], longest)]] = True
+    return np.flatnonzero(new)
 
 
 def sentence_runs(docs: DataFrame, run: int, least_words: int) -> DataFrame:

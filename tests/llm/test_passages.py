@@ -55,6 +55,17 @@ def test_a_long_passage_without_punctuation_is_cut(spark):
     assert got == {1: f"Own start here.\n{passage}\nOwn end.", 2: "Another one.\nAnd its end."}
 
 
+def test_a_passage_is_cut_wherever_in_a_sentence_it_begins(spark):
+    rng = random.Random(8)
+    words = lambda n: [f"w{rng.randrange(10**6)}" for _ in range(n)]
+    passages = [words(60) for _ in range(20)]
+    docs = [(20 * d + k, " ".join([*words(3 + 5 * d + k % 7), *p, *words(9)])) for d in range(3) for k, p in enumerate(passages)]
+    got = {r.document.doc_id: r.text.split() for r in without_repeats(spark.createDataFrame([(*d, "") for d in docs], SCHEMA)).collect()}
+    for i, text in docs:
+        left = len(set(got[i]) & set(passages[i % 20]))
+        assert left == 60 if i < 20 else left < 24
+
+
 def test_odd_rows(spark):
     text = "One two three four. Five six seven eight. Nine ten eleven twelve."
     rows = [(1, text, None), (1, text, None), (2, None, None), (None, text, "x"), (3, "", "x"), (4, "Short. Short. Short.", "x"), (5, "Short. Short. Short.", "x")]
