@@ -1,7 +1,8 @@
 """Remove passages that earlier documents already contain.
 
 A text is seen as a sequence of sentences. Every run of three consecutive
-sentences is hashed and looked up among all runs of the corpus. Only the first
+sentences, or more if they are very short, is hashed and looked up among all
+runs of the corpus. Only the first
 place of a repeated run is kept; sentences that lie in any later copy are cut
 out of their document. The first place is the lowest by (document id, place).
 """
@@ -58,8 +59,24 @@ def sentence_starts(texts: pa.Array, words: Words, longest: int = 12) -> np.ndar
     return np.flatnonzero(new)
 
 
+def run_bounds(starts: np.ndarray, first: np.ndarray, n_words: int, run: int, least_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """First sentence and end of the runs of ``run`` sentences of every text.
+
+    A run of fewer than ``least_words`` words goes on until it has so many, once
+    forwards and once backwards, so that the runs inside a passage cover it up to both ends.
+    """
+    bounds = np.append(starts, n_words)
+    every = np.arange(len(starts))
+    text_begin, text_end = np.repeat(first[:-1], np.diff(first)), np.repeat(first[1:], np.diff(first))
+    forwards = np.maximum(every + run, np.searchsorted(bounds, starts + least_words))
+    backwards = np.minimum(every + 1 - run, np.searchsorted(bounds, bounds[1:] - least_words, "right") - 1)
+    ahead, behind = forwards <= text_end, backwards >= text_begin
+    pairs = np.concatenate([every[ahead] * (len(bounds) + 1) + forwards[ahead], backwards[behind] * (len(bounds) + 1) + every[behind] + 1])
+    return np.divmod(np.unique(pairs), len(bounds) + 1)
+
+
 def sentence_runs(docs: DataFrame, run: int, least_words: int) -> DataFrame:
-    """A row for every run of ``run`` sentences: doc_id, text_hash, place (of its first sentence) and hash."""
+    """A row for every run of sentences: doc_id, text_hash, place (of its first sentence), sentences (their number) and hash."""
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -68,17 +85,14 @@ def sentence_runs(docs: DataFrame, run: int, least_words: int) -> DataFrame:
                 w = words_of(texts)
                 starts = sentence_starts(texts, w)
                 first = np.searchsorted(starts, w.first)
-                text = np.repeat(np.arange(part.num_rows), np.diff(first))
-                at = np.flatnonzero(text[: len(text) - run + 1] == text[run - 1 :])
-                begin, end = starts[at], np.append(starts, len(w.hashes))[at + run]
-                hashes = mix(power_sums(w.hashes, begin, end))
-                keep = end - begin >= least_words
-                at, rows = at[keep], pa.array(text[at[keep]])
-                places = (at - first[text[at]]).astype(np.int32)
-                columns = [part.column("doc_id").take(rows), part.column("text_hash").take(rows), pa.array(places), pa.array(hashes[keep].view(np.int64))]
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "text_hash", "place", "hash"])
+                at, end = run_bounds(starts, first, len(w.hashes), run, least_words)
+                hashes = mix(power_sums(w.hashes, starts[at], np.append(starts, len(w.hashes))[end]))
+                text = np.searchsorted(first, at, "right") - 1
+                rows, places, sentences = pa.array(text), (at - first[text]).astype(np.int32), (end - at).astype(np.int32)
+                columns = [part.column("doc_id").take(rows), part.column("text_hash").take(rows), pa.array(places), pa.array(sentences), pa.array(hashes.view(np.int64))]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "text_hash", "place", "sentences", "hash"])
 
-    return docs.mapInArrow(compute, "doc_id long, text_hash long, place int, hash long")
+    return docs.mapInArrow(compute, "doc_id long, text_hash long, place int, sentences int, hash long")
 
 
 def cut(text: str, removed: list[int]) -> str:
@@ -101,16 +115,16 @@ def _key(doc_id: Column, text: Column) -> list[Column]:
 def repeated_sentences(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", run: int = 3, least_words: int = 10) -> DataFrame:
     """doc_id, text_hash and the sorted numbers of the sentences to remove, for documents that have any.
 
-    Runs of fewer than ``least_words`` words say too little and are not compared.
+    Runs of fewer than ``least_words`` words say too little; they are compared together with the sentences next to them.
     """
     runs = stored(sentence_runs(docs.select(*_key(F.col(doc_id), F.col(text)), F.col(text).alias("text")), run, least_words), "sentence-runs")
     place = F.struct("doc_id", "text_hash", "place")
     firsts = runs.groupBy("hash").agg(F.min(place).alias("first"), F.max(place).alias("last")).where(~F.col("first").eqNullSafe(F.col("last")))
     # Stored, so that the join reads both sides anew and can split the rows of a very common run.
     later = runs.join(stored(firsts.select("hash", "first"), "repeated-runs"), "hash").where(~place.eqNullSafe(F.col("first")))
-    starts = later.groupBy("doc_id", "text_hash").agg(F.collect_set("place").alias("starts"))
-    covered = F.flatten(F.transform("starts", lambda s: F.sequence(s, s + run - 1)))
-    return starts.select("doc_id", "text_hash", F.sort_array(F.array_distinct(covered)).alias("removed"))
+    repeated = later.groupBy("doc_id", "text_hash").agg(F.collect_set(F.struct("place", "sentences")).alias("runs"))
+    covered = F.flatten(F.transform("runs", lambda r: F.sequence(r["place"], r["place"] + r["sentences"] - 1)))
+    return repeated.select("doc_id", "text_hash", F.sort_array(F.array_distinct(covered)).alias("removed"))
 
 
 def without_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:

@@ -23,15 +23,24 @@ def numbers(text):
     return [text.encode()[a:b].decode() for a, b in zip(starts, starts[1:])]
 
 
+def runs(parts):
+    """Three sentences, or as many more on one side as make ten words."""
+    n = lambda a, b: len(" ".join(parts[a:b]).split())
+    for k in range(len(parts)):
+        for end in range(k + 3, len(parts) + 1):
+            if n(k, end) >= 10 and (end == k + 3 or n(k, end - 1) < 10 or n(k + 1, end) < 10):
+                yield k, end
+
+
 def expected(docs):
     seen, out = {}, {}
     for i, text in sorted(docs):
         parts = numbers(text)
         gone = set()
-        for k in range(len(parts) - 2):
-            run = " ".join(" ".join(parts[k : k + 3]).lower().split())
-            if len(run.split()) >= 10 and seen.setdefault(run, (i, k)) != (i, k):
-                gone |= {k, k + 1, k + 2}
+        for k, end in runs(parts):
+            run = " ".join(" ".join(parts[k:end]).lower().split())
+            if seen.setdefault(run, (i, k)) != (i, k):
+                gone |= set(range(k, end))
         out[i] = "".join(p for k, p in enumerate(parts) if k not in gone)
     return out
 
@@ -66,6 +75,13 @@ def test_a_passage_is_cut_wherever_in_a_sentence_it_begins(spark):
         assert left == 60 if i < 20 else left < 24
 
 
+def test_a_passage_of_very_short_lines_is_cut(spark):
+    menu = "\n".join(f"dish{i}" for i in range(40))
+    df = spark.createDataFrame([(1, f"Monday\n{menu}\nBye now", ""), (2, f"Our other place\n{menu}\nSee you", "")], SCHEMA)
+    got = {r.document.doc_id: r.text for r in without_repeats(df).collect()}
+    assert got == {1: f"Monday\n{menu}\nBye now", 2: "Our other place\nSee you"}
+
+
 def test_odd_rows(spark):
     text = "One two three four. Five six seven eight. Nine ten eleven twelve."
     rows = [(1, text, None), (1, text, None), (2, None, None), (None, text, "x"), (3, "", "x"), (4, "Short. Short. Short.", "x"), (5, "Short. Short. Short.", "x")]
