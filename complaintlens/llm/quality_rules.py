@@ -1,8 +1,10 @@
 """Rule-based quality filter whose limits adapt to each language and source.
 
 Every document gets word, symbol, line and repetition counts. Mergeable
-quantile sketches of the derived rates, one per language and source, say what
-is usual there; a document far outside is rejected. Two fixed base rules catch
+quantile sketches of the derived rates, one per language and source and one per
+language, say what is usual there; a document far outside of either is rejected.
+A source that is small or full of junk can't set its limits alone that way. Two
+fixed base rules catch
 texts that are too short or mostly repetition whatever their source.
 """
 
@@ -126,10 +128,15 @@ def judge(counted: DataFrame, lang: str = "lang", source: str = "source") -> Dat
     """Add base_failed and kept to documents with statistics.
 
     Null languages and sources form groups of their own. A document is kept
-    if it passes the base rules and all its rates lie in its group's range.
+    if it passes the base rules and all its rates lie in the range of its
+    language and source and in that of its whole language.
     """
     rated = with_rates(counted).withColumns({"group_lang": F.col(f"document.{lang}"), "group_source": F.col(f"document.{source}")})
-    ranges = stored(usual_ranges(rated, ["group_lang", "group_source"]), "quality-ranges").withColumnsRenamed({"group_lang": "l", "group_source": "s"})
+    of_source = usual_ranges(rated, ["group_lang", "group_source"]).withColumnsRenamed({"group_lang": "l", "group_source": "s"})
+    of_lang = usual_ranges(rated, ["group_lang"])
+    narrower = [F.greatest(of_source[f"{rate}_low"], of_lang[f"{rate}_low"]).alias(f"{rate}_low") for rate in RATES]
+    narrower += [F.least(of_source[f"{rate}_high"], of_lang[f"{rate}_high"]).alias(f"{rate}_high") for rate in RATES]
+    ranges = stored(of_source.join(of_lang, F.col("l").eqNullSafe(F.col("group_lang"))).select("l", "s", *narrower), "quality-ranges")
     inside = F.lit(True)
     for rate in RATES:
         inside = inside & F.coalesce(F.col(rate).between(F.col(f"{rate}_low"), F.col(f"{rate}_high")), F.lit(False))

@@ -52,6 +52,15 @@ def test_outliers_of_their_own_source_are_rejected_and_others_kept(spark):
     assert kept == {*range(60), *range(100, 160), 201}
 
 
+def test_small_sources_and_sources_full_of_junk_do_not_set_their_own_limits(spark):
+    junk = lambda i: prose(i).replace(" ", "### ")  # made up
+    rows = [(i, prose(i), "en", f"s{i % 5}", "x") for i in range(100)]
+    rows += [(200, junk(1), "en", "one text", "x"), (201, prose(2), "en", "another text", "x")]
+    rows += [(300 + i, junk(i) if i % 3 else prose(i), "en", "mostly junk", "x") for i in range(12)]
+    kept = {r.doc_id for r in keep_good(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert kept == {*range(100), 201, 300, 303, 306, 309}
+
+
 def test_repeated_rows_stay_and_an_empty_table_gives_no_rows(spark):
     rows = [(1, prose(1), "en", "s", "x")] * 3 + [(None, prose(2), "en", "s", "x")]
     docs = spark.createDataFrame(rows, SCHEMA)
