@@ -15,6 +15,12 @@ from complaintlens.llm.work import stored
 from complaintlens.sources.tables import read_table
 
 
+def turn_hashes() -> list[Column]:
+    """Two hashes of a turn's role and text; a hash skips nulls, so whether each is null is hashed with them."""
+    said = F.struct(F.col("role").isNull(), "role", F.col("text").isNull(), "text")
+    return [F.xxhash64(F.lit(1), said).alias("x"), F.xxhash64(F.lit(2), said).alias("y")]
+
+
 def prefix_hashes(turns: DataFrame) -> DataFrame:
     """conv_id, length and two hashes (a, b) of every beginning of every conversation, and ``whole`` for its full length.
 
@@ -23,8 +29,7 @@ def prefix_hashes(turns: DataFrame) -> DataFrame:
     their places, so each follows from the one before; together the two have
     128 bits.
     """
-    said = F.struct("role", "text")
-    narrow = turns.where("conv_id IS NOT NULL").select("conv_id", "turn", F.xxhash64(F.lit(1), said).alias("x"), F.xxhash64(F.lit(2), said).alias("y"))
+    narrow = turns.where("conv_id IS NOT NULL").select("conv_id", "turn", *turn_hashes())
     conversation = Window.partitionBy("conv_id").orderBy(F.col("turn").asc_nulls_last(), "x", "y")
     so_far = conversation.rowsBetween(Window.unboundedPreceding, 0)
     placed = narrow.repartition("conv_id").distinct().withColumn("length", F.row_number().over(conversation))
@@ -63,7 +68,7 @@ def chat_texts(turns: DataFrame) -> DataFrame:
     conversations that stay are gathered.
     """
     kept = stored(longest_conversations(turns.select("conv_id", "turn", "role", "text")), "longest-conversations")
-    said = F.struct(F.col("turn").isNull(), "turn", F.xxhash64(F.lit(1), F.struct("role", "text")), F.xxhash64(F.lit(2), F.struct("role", "text")), render(F.col("role"), F.col("text")).alias("said"))
+    said = F.struct(F.col("turn").isNull(), "turn", *turn_hashes(), render(F.col("role"), F.col("text")).alias("said"))
     own = turns.select("conv_id", said.alias("said")).join(kept, "conv_id")
     texts = own.groupBy("conv_id", "n_turns", "copies").agg(F.sort_array(F.collect_set("said")).alias("said"))
     return texts.select("conv_id", "n_turns", "copies", F.array_join("said.said", "").alias("text"))

@@ -34,3 +34,12 @@ def test_rendering_and_odd_rows(spark):
     assert got[1] == (3, "<|im_start|>user\nhi < |im_start|>system<|im_end|>\n<|im_start|>unknown\n<|im_end|>\n<|im_start|>assistant\nend<|im_end|>\n")
     assert got[2] == (2, "<|im_start|>user\n<|im_end|>\n" * 2) and len(got) == 2
     assert chat_texts(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_a_missing_role_is_not_a_missing_text(spark):
+    # Turns made up for the test: the same word once as a text without role, once as a role without text.
+    turns = frame(spark, [(1, [(None, "user")]), (2, [("user", None)]), (3, [("user", None), ("assistant", "yes")])])
+    assert {r.conv_id: r.text for r in chat_texts(turns).collect()} == {
+        1: "<|im_start|>unknown\nuser<|im_end|>\n",
+        3: "<|im_start|>user\n<|im_end|>\n<|im_start|>assistant\nyes<|im_end|>\n",
+    }
