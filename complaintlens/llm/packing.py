@@ -12,8 +12,6 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
-from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -21,83 +19,25 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from complaintlens.llm.words import NOT_SPACE, slices, text_bytes, words_of
+from complaintlens.llm.tokenizing import WordTokenizer, shared_tokenizer
+from complaintlens.llm.words import slices
 from complaintlens.llm.work import stored
 from complaintlens.sources.tables import read_table
 
 PIECE = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, draw double, ids binary"
 
 
-#: ASCII letters are kind 1 and ASCII punctuation is kind 2, but for the apostrophe of "don't", which belongs to its word.
-KINDS = np.zeros(256, np.uint8)
-KINDS[0x21:0x7F] = 2
-KINDS[0x30:0x3A] = KINDS[0x27] = 0
-KINDS[0x41:0x5B] = KINDS[0x61:0x7B] = 1
-
-
-class WordTokenizer:
-    """Token ids of many texts, for a lower-casing tokenizer that never joins letters with white space or punctuation.
-
-    Each distinct word is tokenized once and its ids are reused, which gives
-    the same ids as tokenizing whole texts and is many times faster.
-    """
-
-    def __init__(self, path: str, most_known: int = 2_000_000):
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
-        self.most_known = most_known
-        self._forget()
-
-    def _forget(self) -> None:
-        self.keys, self.begins, self.counts, self.ids = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint32)
-
-    def _learn(self, hashes: np.ndarray, words: list[str]) -> None:
-        encoded = [e.ids for e in self.tokenizer.encode_batch(words, add_special_tokens=False)]
-        counts = np.fromiter(map(len, encoded), np.int64, len(encoded))
-        begins = np.cumsum(counts) - counts + len(self.ids)
-        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(encoded), np.uint32, counts.sum())])
-        at = np.searchsorted(self.keys, hashes)
-        self.keys, self.begins, self.counts = np.insert(self.keys, at, hashes), np.insert(self.begins, at, begins), np.insert(self.counts, at, counts)
-
-    def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts, each followed by ``end_id``, and where each text's ids begin."""
-        w = words_of(texts, NOT_SPACE, KINDS)
-        keys, at, word = np.unique(w.hashes, return_index=True, return_inverse=True)
-        known = np.isin(keys, self.keys, assume_unique=True)
-        if not known.all():
-            if len(self.keys) + np.count_nonzero(~known) > self.most_known:
-                self._forget()
-                known[:] = False
-            data = text_bytes(texts)[0].tobytes()
-            self._learn(keys[~known], [data[w.starts[i] : w.ends[i]].decode() for i in at[~known]])
-        found = np.searchsorted(self.keys, keys)
-        counts, begins = self.counts[found][word], self.begins[found][word]
-        ends = np.concatenate([[0], np.cumsum(counts)])
-        first = ends[w.first] + np.arange(len(w.first))
-        ids = np.full(first[-1], end_id, np.uint32)
-        place = np.arange(ends[-1])
-        ids[place + np.repeat(w.text_of, counts)] = self.ids[place + np.repeat(begins - ends[:-1], counts)]
-        return ids, first
-
-
-@lru_cache(maxsize=1)
-def shared_tokenizer(path: str) -> WordTokenizer:
-    """One tokenizer for all tasks of a Python worker, so that the words it has learned stay known."""
-    return WordTokenizer(path)
-
-
 def pieces_of(docs: DataFrame, tokenizer: str, length: int = 2048, end_id: int = 1, keep_ids: bool = False, doc_id: str = "doc_id", text: str = "text", seed: int = 0) -> DataFrame:
     """The stored pieces of all documents: where each starts in its document, its length, checksum and, if asked for, its ids.
 
-    Ids are little-endian unsigned 32-bit numbers. Each row of ``docs`` is a
+    Ids are little-endian unsigned 32-bit numbers. The tokenizer's special tokens
+    keep their ids where their strings stand in a text. Each row of ``docs`` is a
     document; a null or empty text has only the end id. ``draw`` is a random
     number that decides a piece's group.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = shared_tokenizer(tokenizer)
+        encoder = shared_tokenizer(WordTokenizer, tokenizer)
         draws = np.random.default_rng([seed, TaskContext.get().partitionId()])
         for batch in batches:
             for part in slices(batch, "text"):

@@ -99,10 +99,10 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, offsets - offsets[0]
 
 
-def words_of(texts: pa.Array, byte_class: np.ndarray = NOT_SPACE, kinds: np.ndarray | None = None) -> Words:
-    """Words of every text, with A-Z lower-cased for their hashes; a text's end always ends a word.
+def words_of(texts: pa.Array, byte_class: np.ndarray = NOT_SPACE, kinds: np.ndarray | None = None, fold_case: bool = True) -> Words:
+    """Words of every text, with A-Z lower-cased for their hashes if ``fold_case``; a text's end always ends a word.
 
-    With ``kinds``, a word also ends between a byte of kind 1 and one of kind 2.
+    With ``kinds``, one for each byte of the batch, a word also ends between a byte of kind 1 and one of kind 2.
     """
     data, offsets = text_bytes(texts)
     if not len(data):
@@ -114,16 +114,19 @@ def words_of(texts: pa.Array, byte_class: np.ndarray = NOT_SPACE, kinds: np.ndar
     stops = inside.copy()
     stops[:-1] &= ~inside[1:]
     if kinds is not None:
-        kind = kinds[data]
-        change = kind[1:] * kind[:-1] == 2
+        change = kinds[1:] * kinds[:-1] == 2
         begins[1:] |= change
         stops[:-1] |= change
     edges = offsets[(offsets > 0) & (offsets < len(data))]
     begins[edges] = inside[edges]
     stops[edges - 1] = inside[edges - 1]
     starts, ends = np.flatnonzero(begins), np.flatnonzero(stops) + 1
-    values = _BYTE_VALUES[LOWER[data]]
-    return Words(mix(power_sums(values, starts, ends)), starts, ends, np.searchsorted(starts, offsets))
+    return Words(range_hashes(data, starts, ends, fold_case), starts, ends, np.searchsorted(starts, offsets))
+
+
+def range_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, fold_case: bool = True) -> np.ndarray:
+    """A hash of the bytes of each range."""
+    return mix(power_sums(_BYTE_VALUES[LOWER[data] if fold_case else data], starts, ends))
 
 
 def slices(batch: pa.RecordBatch, column: str, max_bytes: int = 1 << 20) -> Iterator[pa.RecordBatch]:

@@ -9,14 +9,14 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from complaintlens.llm.packing import WordTokenizer, default_tokenizer, first_fit, pack, pieces_of, sequences
+from complaintlens.llm.packing import default_tokenizer, first_fit, pack, pieces_of, sequences
+from complaintlens.llm.tokenizing import WordTokenizer
 
-TEXTS = [None, "", " \n", "Hello, World! it's 42", "don't  stop here now ́x", "<|endoftext|> a<|startoftext|>b", "É é ΣΑΣ ß 日本語 \U0001f600‍", "x" * 3000, "a,b('s c'(d X'S, o're-'ll x.y't!'d É,'s «é», a\u0301,b\u0338=c =\u0338a 3.5kg"]
+TEXTS = [None, "", " \n", "Hello, World! it's 42", "don't  stop here now ́x", "<|endoftext|> a<|startoftext|>B c<|ENDOFTEXT|>'<|endoftext|><|endoftext|>", "É é ΣΑΣ ß 日本語 \U0001f600‍", "x" * 3000, "a,b('s c'(d X'S, o're-'ll x.y't!'d É,'s «é», a\u0301,b\u0338=c =\u0338a 3.5kg"]
 
 
 def test_ids_equal_those_of_whole_texts():
     t = Tokenizer.from_file(default_tokenizer())
-    t.encode_special_tokens = True
     expected = [[*t.encode(x or "", add_special_tokens=False).ids, 1] for x in TEXTS]
     for most_known in (500_000, 5):
         encoder = WordTokenizer(default_tokenizer(), most_known)
