@@ -42,6 +42,16 @@ class PieceTokenizer:
     def pieces(self, texts: pa.Array) -> Words:
         raise NotImplementedError
 
+    def kinds(self, data: np.ndarray) -> np.ndarray:
+        """The kind of each byte, 0 in the strings of special tokens, which stay whole."""
+        kinds, whole = KINDS[data], data.tobytes()
+        for token in self.special:
+            at = whole.find(token)
+            while at >= 0:
+                kinds[at : at + len(token)] = 0
+                at = whole.find(token, at + len(token))
+        return kinds
+
     def _forget(self) -> None:
         self.keys, self.begins, self.counts, self.ids = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint32)
 
@@ -78,24 +88,17 @@ class WordTokenizer(PieceTokenizer):
     """For a lower-casing tokenizer that drops white space and never joins letters with it or with punctuation."""
 
     def pieces(self, texts: pa.Array) -> Words:
-        data = text_bytes(texts)[0]
-        kinds = KINDS[data]
-        whole = data.tobytes()
-        for token in self.special:
-            at = whole.find(token)
-            while at >= 0:
-                kinds[at : at + len(token)] = 0
-                at = whole.find(token, at + len(token))
-        return words_of(texts, NOT_SPACE, kinds)
+        return words_of(texts, NOT_SPACE, self.kinds(text_bytes(texts)[0]))
 
 
 class ByteTokenizer(PieceTokenizer):
-    """For a byte-level tokenizer that keeps white space and never joins a word with white space after it."""
+    """For a byte-level tokenizer that keeps white space and never joins a word with white space after it or with punctuation."""
 
     def pieces(self, texts: pa.Array) -> Words:
         data, offsets = text_bytes(texts)
+        kinds = self.kinds(data)
         begins = np.zeros(len(data), bool)
-        begins[1:] = SPACES[data[1:]] & ENDS_WORD[data[:-1]]
+        begins[1:] = (SPACES[data[1:]] & ENDS_WORD[data[:-1]]) | (kinds[1:] * kinds[:-1] == 2)
         begins[offsets[:-1][offsets[:-1] < offsets[1:]]] = True
         starts = np.flatnonzero(begins)
         ends = np.append(starts[1:], len(data))[: len(starts)]

@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 from complaintlens.llm.token_files import default_tokenizer, read_tokens, with_checksums, write_tokens
 from complaintlens.llm.tokenizing import ByteTokenizer
 
-PARTS = ["a", "Word", "it's", "don't", "42", "3.5kg", "é", "naïve", "日本語", "\U0001f600", "<|endoftext|>", "--", "x" * 300, "́", "»", "\x85", " ", "\xa0", "　", " ", "\x1c"]
+PARTS = ["a", "Word", "it's", "don't", "42", "3.5kg", "é", "naïve", "日本語", "\U0001f600", "<|endoftext|>", "--", "a,b", "'s", "x,'s", "(I'm)", "'re-'ll!", "O'Neil's", "x" * 300, "́", "»", "\x85", " ", "\xa0", "　", " ", "\x1c"]
 GAPS = ["", " ", "  ", "\n", "\r\n", "\t", " \n ", "\xa0", " \xa0", "\xa0 ", "   ", "\x0b", "   "]
 
 
