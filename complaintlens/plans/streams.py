@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from complaintlens.plans.changes import CHECKED_MESSAGES_SQL, KEYED_RECORD_SQL
 from complaintlens.plans.ingest import INGEST_ERRORS_SQL, INGESTED_RECORDS_SQL
 from complaintlens.session import run_folder
-from complaintlens.streaming import alerts
+from complaintlens.streaming import alerts, overdue
 from complaintlens.streaming import changes as change_stream
 from complaintlens.streaming import ingest as response_stream
 from complaintlens.streaming.runner import landed_table
@@ -37,6 +37,12 @@ def stream_fraud_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return alerts.fraud_alerts(spark, root)
 
 
+def stream_overdue_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Complaints still in progress 15 days after their creation."""
+    root = overdue.run_overdue_stream(spark, landed_table(data_dir, "complaint_changes"), run_folder(spark, "stream_overdue_alerts"))
+    return overdue.overdue_alerts(spark, root)
+
+
 def change_feed_stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current complaints after the stream's upserts, compacted into a snapshot table."""
     tables = _changes(spark, data_dir, "change_feed_stream_upsert")
@@ -171,3 +177,16 @@ SELECT DISTINCT ON (key) key AS complaint_id, kafka_ts AS alerted_at, ts0 AS ts_
 FROM a WHERE text LIKE '%fraud%' OR text LIKE '%unauthorized%' ORDER BY key, kafka_ts, kafka_partition, kafka_offset
 """
 )
+
+OVERDUE_SQL = (
+    CHECKED_MESSAGES_SQL
+    + """,
+d AS (SELECT key, min(ts0) AS created, min(ts0) + 15 * 86400000 AS due FROM c WHERE valid AND op0 = 'c' GROUP BY key),
+s AS (SELECT key, created, due, arg_max(struct_pack(op := op0, rec := json_extract(v, '$.after')), (ts0, kafka_ts, kafka_partition, kafka_offset)) AS p
+      FROM c JOIN d USING (key) WHERE valid AND ts0 <= due GROUP BY key, created, due)
+SELECT key AS complaint_id, created AS created_ms, due AS due_ms,
+       CASE WHEN json_type(p.rec, '$.company') = 'VARCHAR' THEN json_extract_string(p.rec, '$.company') END AS company
+FROM s WHERE due <= (SELECT max(ts0) FROM c WHERE valid) AND p.op <> 'd'
+         AND json_type(p.rec, '$.company_response') = 'VARCHAR' AND json_extract_string(p.rec, '$.company_response') = 'In progress'
+"""
+)

@@ -18,6 +18,10 @@ Requests carry ``frm``, ``size``, ``date_received_min``,
 the executors that receives the options and returns a callable
 ``(params) -> (status, body)``; it may raise to signal a network error.
 The default transport uses ``urllib`` against the ``url`` option.
+
+``spark.readStream.format("complaint_search")`` asks for all windows again and
+again. Its offset is the number of polls made, which Spark keeps in the
+stream's checkpoint, so a restarted stream goes on with the next poll.
 """
 
 from __future__ import annotations
@@ -32,7 +36,7 @@ import urllib.request
 from collections.abc import Callable, Iterator
 
 from pyspark.sql import SparkSession
-from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
+from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceStreamReader, InputPartition
 
 from complaintlens.functions.dates import DEFAULT_END, DEFAULT_START, WINDOW_DAYS, window_plan
 
@@ -106,12 +110,13 @@ class ComplaintSearchReader(DataSourceReader):
         n = min(len(windows), int(self.options.get("parallelism", "0")) or len(windows))
         return [WindowPartition(windows[i::n]) for i in range(n)]
 
-    def read(self, partition: WindowPartition) -> Iterator[tuple]:
+    def read(self, partition: WindowPartition, first_id: int = 0) -> Iterator[tuple]:
+        """Answers for the partition's windows; request ids count on from ``first_id`` and the window's own number."""
         get = load_transport(self.options)
         for window in partition.windows:
-            yield from self._read_window(get, *window)
+            yield from self._read_window(get, first_id, *window)
 
-    def _read_window(self, get: Transport, batch_id: int, start: dt.date, end: dt.date) -> Iterator[tuple]:
+    def _read_window(self, get: Transport, first_id: int, batch_id: int, start: dt.date, end: dt.date) -> Iterator[tuple]:
         """Pages of one window until a short page; failed attempts are retried with exponential backoff."""
         request = 0
         frm = 0
@@ -135,7 +140,7 @@ class ComplaintSearchReader(DataSourceReader):
                     status, body = get(params)
                 except Exception as e:
                     error = f"{type(e).__name__}: {e}" if str(e) == "" else str(e)
-                rid = batch_id * 1_000_000 + request
+                rid = first_id + batch_id * 1_000_000 + request
                 yield (rid, batch_id, start, end, frm, self.size, at, status, body, error)
                 if status is not None and 200 <= status < 300:
                     count = hit_count(body)
@@ -147,8 +152,62 @@ class ComplaintSearchReader(DataSourceReader):
             frm += self.size
 
 
+class PollPartition(InputPartition):
+    """What one task asks for in poll number ``poll``."""
+
+    def __init__(self, poll: int, share: InputPartition):
+        super().__init__([poll, share.value])
+        self.poll = poll
+        self.share = share
+
+
+class ApiPolls:
+    """Polls of the live API: one every ``poll_seconds`` since ``first_poll`` (seconds since 1970), up to ``polls`` in all.
+
+    Polls missed while no stream ran are made up for by a single one.
+    """
+
+    def __init__(self, options: dict):
+        self.options = options
+        self.reader = ComplaintSearchReader(options)
+
+    def due(self) -> int:
+        waited = time.time() - float(self.options["first_poll"])
+        made = int(waited // float(self.options.get("poll_seconds", "3600"))) + 1
+        return max(0, min(made, int(self.options.get("polls", made))))
+
+    def partitions(self, first: int, end: int) -> list[InputPartition]:
+        return [PollPartition(end - 1, share) for share in self.reader.partitions()] if end > first else []
+
+    def answers(self, partition: PollPartition) -> Iterator[tuple]:
+        return self.reader.read(partition.share, (partition.poll + 1) * 1_000_000_000_000)
+
+
+class ComplaintPollReader(DataSourceStreamReader):
+    """A stream of polls. The ``poller`` option names another class than ``ApiPolls`` to ask, as ``"module:attribute"``."""
+
+    def __init__(self, options: dict):
+        module, _, attr = options.get("poller", "complaintlens.sources.api:ApiPolls").partition(":")
+        self.polls = getattr(importlib.import_module(module), attr)(dict(options))
+
+    def initialOffset(self) -> dict:
+        return {"polls": 0}
+
+    def latestOffset(self) -> dict:
+        return {"polls": self.polls.due()}
+
+    def partitions(self, start: dict, end: dict) -> list[InputPartition]:
+        return self.polls.partitions(start["polls"], end["polls"])
+
+    def read(self, partition: InputPartition) -> Iterator[tuple]:
+        return self.polls.answers(partition)
+
+
 class ComplaintSearchSource(DataSource):
-    """Options: url or transport, start, end, product, size, max_pages, retries, retry_wait, parallelism, window_days."""
+    """Options: url or transport, start, end, product, size, max_pages, retries, retry_wait, parallelism, window_days.
+
+    Streams also take first_poll, poll_seconds and polls; see ``ApiPolls``.
+    """
 
     @classmethod
     def name(cls) -> str:
@@ -160,6 +219,9 @@ class ComplaintSearchSource(DataSource):
     def reader(self, schema) -> DataSourceReader:
         return ComplaintSearchReader(self.options)
 
+    def streamReader(self, schema) -> DataSourceStreamReader:
+        return ComplaintPollReader(self.options)
+
 
 def register(spark: SparkSession) -> None:
     spark.dataSource.register(ComplaintSearchSource)
@@ -172,3 +234,9 @@ def fetch_pages(spark: SparkSession, **options: str):
     for k, v in options.items():
         reader = reader.option(k, str(v))
     return reader.load()
+
+
+def poll_pages(spark: SparkSession, **options: str):
+    """A stream of response rows from polling every window of the range."""
+    register(spark)
+    return spark.readStream.format("complaint_search").options(**{k: str(v) for k, v in options.items()}).load()

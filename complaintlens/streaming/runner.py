@@ -59,13 +59,14 @@ def run_available(
     checkpoint: str,
     name: str | None = None,
     timeout_s: float | None = None,
+    output_mode: str = "append",
 ) -> None:
     """Process everything available now in micro-batches, then stop.
 
     Offsets, state and commits live under ``checkpoint``; starting again
     with the same folder resumes after the last committed micro-batch.
     """
-    writer = stream.writeStream.foreachBatch(handle_batch).option("checkpointLocation", checkpoint).trigger(availableNow=True)
+    writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle_batch).option("checkpointLocation", checkpoint).trigger(availableNow=True)
     if name:
         writer = writer.queryName(name)
     query = writer.start()

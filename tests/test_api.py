@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from complaintlens.operators import ingest
 from complaintlens.sources import api
+from complaintlens.streaming.polling import answers, current_complaints, run_polling
 
 TOTAL = 2500
 
@@ -20,9 +21,9 @@ def paged_api(options: dict):
         for k in ("frm", "size", "date_received_min", "date_received_max", "product"):
             assert k in params
         if mode == "404":
-            return 404, "Not found"
+            return 404, "no such page"
         if mode == "network":
-            raise ConnectionError("Network error")
+            raise ConnectionError("connection reset")
         frm, size = int(params["frm"]), int(params["size"])
         n = max(0, min(size, TOTAL - frm))
         hits = [{"_source": {"complaint_id": str(frm + i), "product": params["product"]}} for i in range(n)]
@@ -50,11 +51,11 @@ def test_one_window_per_partition(spark):
 
 def test_failures_are_landed_rows(spark):
     r404 = _fetch(spark, mode="404").collect()
-    assert [(r["status"], r["body"]) for r in r404] == [(404, "Not found")]
-    assert ingest.ingest_errors(_fetch(spark, mode="404")).first()["message"] == "API request failed: Not found"
+    assert [(r["status"], r["body"]) for r in r404] == [(404, "no such page")]
+    assert ingest.ingest_errors(_fetch(spark, mode="404")).first()["message"] == "API request failed: no such page"
     net = _fetch(spark, mode="network")
-    assert net.first()["network_error"] == "Network error"
-    assert ingest.ingest_errors(net).select("message").first()[0] == "Network request failed: Network error"
+    assert net.first()["network_error"] == "connection reset"
+    assert ingest.ingest_errors(net).select("message").first()[0] == "Network request failed: connection reset"
     assert _fetch(spark, mode="network", retries=2).where(F.col("status").isNull()).count() == 3
 
 
@@ -70,3 +71,14 @@ def test_parallelism_caps_the_tasks_not_the_windows(spark):
 def test_reversed_range_fetches_nothing(spark):
     df = api.fetch_pages(spark, transport="tests.test_api:paged_api", start="2024-01-01", end="2023-01-01", size=1000)
     assert df.count() == 0
+
+
+def test_a_polling_stream_asks_again_with_each_poll(spark, scratch_dir):
+    options = {"transport": "tests.test_api:paged_api", "start": "2021-01-01", "end": "2021-01-30", "size": 1000, "first_poll": 0}
+    for polls in (1, 1, 2, 5):
+        run_polling(spark, scratch_dir, parts=4, polls=polls, **options)
+    landed = answers(spark, scratch_dir)
+    # The third run made poll 2; the last one made up for polls 3 to 5 with a single one.
+    assert landed.count() == landed.select("request_id").distinct().count() == 9
+    current = current_complaints(spark, scratch_dir)
+    assert current.count() == TOTAL and current.where("seen_at > first_seen_at").count() == TOTAL

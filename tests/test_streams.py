@@ -2,19 +2,25 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import json
+
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from complaintlens.plans import streams as plans
+from complaintlens.schema import CHANGE_SCHEMA
 from complaintlens.streaming import changes as change_stream
 from complaintlens.streaming import ingest as response_stream
+from complaintlens.streaming import overdue
 from tests.conftest import assert_matches_sql, sf_dir
 
 CASES = [
     (plans.stream_ingest_responses, plans.STREAMED_RECORDS_SQL),
     (plans.stream_ingest_errors, plans.STREAMED_ERRORS_SQL),
     (plans.stream_fraud_alerts, plans.FRAUD_ALERTS_SQL),
+    (plans.stream_overdue_alerts, plans.OVERDUE_SQL),
     (plans.change_feed_stream_upsert, plans.CURRENT_FROM_FEED_SQL),
     (plans.stream_change_dedup, plans.DISTINCT_CHANGES_SQL),
     (plans.stream_late_changes, plans.LATE_CHANGES_SQL),
@@ -85,3 +91,27 @@ def test_streams_read_tables_stored_as_folders(spark, scratch_dir):
         spark.read.parquet(f"{d}/{name}.parquet").repartition(3).write.parquet(f"{scratch_dir}/{name}.parquet")
     assert_matches_sql(plans.stream_change_dedup(spark, scratch_dir), plans.DISTINCT_CHANGES_SQL, d)
     assert_matches_sql(plans.stream_ingest_responses(spark, scratch_dir), plans.STREAMED_RECORDS_SQL, d)
+
+
+def test_late_messages_correct_overdue_alerts(spark, scratch_dir):
+    day = 86_400_000
+    at = 1_700_000_000_000
+
+    # Messages made up for the test.
+    def message(offset, key, op, days, response="In progress", company="Bank"):
+        after = None if op == "d" else {"company_response": response, "company": company}
+        return (0, offset, key, json.dumps({"op": op, "ts_ms": at + int(days * day), "after": after}), dt.datetime(2023, 12, 1) + dt.timedelta(hours=offset))
+
+    def alerts(*messages):
+        _land(spark.createDataFrame(list(messages), CHANGE_SCHEMA), f"{scratch_dir}/in")
+        overdue.run_overdue_stream(spark, f"{scratch_dir}/in", f"{scratch_dir}/out", max_files_per_trigger=1)
+        return {(r.complaint_id, (r.created_ms - at) / day, r.company) for r in overdue.overdue_alerts(spark, f"{scratch_dir}/out").collect()}
+
+    created = [message(0, "a", "c", 0), message(1, "b", "c", 0), message(2, "c", "c", 1), message(3, "d", "u", 0), message(4, "e", "c", 0, "Closed")]
+    assert alerts(*created) == set()
+    # The stream passes day 15, so complaints that no message names alert too.
+    assert alerts(message(5, "f", "c", 15)) == {("a", 0, "Bank"), ("b", 0, "Bank")}
+    # Late answers withdraw an alert and move another's creation; a change after the due time withdraws none.
+    late = [message(6, "a", "u", 3, "Closed"), message(7, "b", "c", -1, company=None), message(8, "d", "c", -2, company="Union"), message(9, "e", "d", 20)]
+    assert alerts(*late) == {("b", -1, "Bank"), ("c", 1, "Bank"), ("d", -2, "Bank")}
+    assert alerts(message(0, "a", "c", 0), message(10, "c", "d", 15.5)) == {("b", -1, "Bank"), ("d", -2, "Bank")}
