@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from complaintlens.operators import changes
-from complaintlens.plans.ingest import STRICT_RECORD_SQL, strict_field_sql
+from complaintlens.operators import audit, changes
+from complaintlens.plans.ingest import CHECKED_RESPONSES_SQL, STRICT_RECORD_SQL, responses, strict_field_sql
 from complaintlens.plans.reports import RECORD_COLUMNS_SQL, LATEST_VERSION_SQL
 from complaintlens.schema import RECORD_FIELDS, STORED_COLUMNS
 from complaintlens.session import run_folder
@@ -65,6 +65,11 @@ def open_complaints_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return changes.open_complaints_daily(spread(complaint_changes(spark, data_dir)))
 
 
+def fetched_record_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every record that the search API served, compared with the version that the feed says was valid then."""
+    return audit.fetched_record_audit(responses(spark, data_dir), spread(complaint_changes(spark, data_dir)))
+
+
 # Distinct messages with their JSON checked: v is the parsed value, valid the shape test.
 CHECKED_MESSAGES_SQL = r"""
 WITH m AS (SELECT DISTINCT ON (kafka_partition, kafka_offset) * FROM complaint_changes),
@@ -148,3 +153,25 @@ s AS (SELECT day, key, arg_max(struct_pack(open := open, waits := waits), o) AS
 SELECT day, count(*) FILTER (WHERE p.open) AS complaints, count(*) FILTER (WHERE p.waits) AS in_progress FROM s GROUP BY day
 """
 )
+
+# The fields of the JSON object p.rec as struct entries, and the names of those that differ from a fetched record.
+STRICT_RECORD_SQL_FIELDS = ", ".join(f"{n} := {strict_field_sql(n, 'p.rec').rpartition(' AS ')[0]}" for n in RECORD_FIELDS)
+DIFFERING_SQL = ", ".join(f"CASE WHEN f.{n} IS DISTINCT FROM x.rec.{n} THEN '{n}' END" for n in RECORD_FIELDS if n != "complaint_id")
+
+FETCHED_AUDIT_SQL = (
+    CHECKED_MESSAGES_SQL
+    + ","
+    + CHECKED_RESPONSES_SQL.strip().removeprefix("WITH")
+    + f""",
+e AS (SELECT request_id, requested_at, unnest(hits) AS hit, generate_subscripts(hits, 1) - 1 AS pos FROM p WHERE ok AND len(hits) > 0),
+f AS (SELECT request_id, requested_at, CAST(pos AS INTEGER) AS pos, {STRICT_RECORD_SQL.replace("src", "json_extract(hit, '$._source')")} FROM e),
+w AS (SELECT request_id, pos, arg_max(struct_pack(op := op0, ts := ts0, rec := json_extract(v, '$.after')), (ts0, kafka_ts, kafka_partition, kafka_offset)) AS p
+      FROM f JOIN c ON key = complaint_id AND valid AND ts0 * 1000 <= epoch_us(requested_at) GROUP BY ALL),
+x AS (SELECT request_id, pos, p.op AS op, p.ts AS version_ms, struct_pack({STRICT_RECORD_SQL_FIELDS}) AS rec FROM w),
+d AS (SELECT f.*, op, version_ms, CASE WHEN op <> 'd' THEN list_filter([{DIFFERING_SQL}], lambda n: n IS NOT NULL) END AS differing
+      FROM f LEFT JOIN x USING (request_id, pos))
+SELECT request_id, pos, complaint_id, version_ms,
+       CASE WHEN op IS NULL THEN 'unknown' WHEN op = 'd' THEN 'deleted' WHEN len(differing) = 0 THEN 'same' ELSE 'different' END AS result, differing
+FROM d
+"""
+)

@@ -7,9 +7,9 @@ import json
 
 import pytest
 
-from complaintlens.operators import changes
+from complaintlens.operators import audit, changes
 from complaintlens.plans import changes as plans
-from complaintlens.schema import CHANGE_SCHEMA, STORED_SCHEMA
+from complaintlens.schema import CHANGE_SCHEMA, RESPONSE_SCHEMA, STORED_SCHEMA
 from tests.conftest import assert_matches_sql, sf_dir
 
 CASES = [
@@ -19,6 +19,7 @@ CASES = [
     (plans.feed_offset_audit, plans.OFFSET_AUDIT_SQL),
     (plans.complaint_history, plans.HISTORY_SQL),
     (plans.open_complaints_daily, plans.OPEN_COMPLAINTS_SQL),
+    (plans.fetched_record_audit, plans.FETCHED_AUDIT_SQL),
 ]
 
 
@@ -114,3 +115,22 @@ def test_history_and_backlog_of_built_changes(spark):
     assert backlog == [(1, 0), (2, 1), (1, 0)]
     audit = sorted(tuple(r) for r in changes.offset_audit(feed).collect())
     assert audit == [(0, 1, 6, 4, 1, 2, 1), (1, 7, 7, 1, 0, 0, 0)]
+
+
+def test_audit_takes_the_version_valid_at_the_request(spark):
+    hour, start = 3_600_000, int(T0.timestamp() * 1000)
+    feed = [msg(0, 1, "1", "c", start, {"company": "A"}), msg(0, 2, "1", "u", start + 50 * hour, {"company": "B"}), msg(0, 3, "1", "d", start + 60 * hour)]
+    feed += [msg(0, 4, "1", "u", start + 50 * hour, {"company": "early"}, arrival_s=-5), msg(0, 5, "2", "u", start + hour, {"company": None, "state": "NY"})]
+
+    # Answers of the API made up for the test; each holds complaint 1, complaint 2 and a record without id.
+    def answer(number, hours):
+        body = json.dumps({"hits": {"hits": [{"_source": x} for x in ({"complaint_id": "1", "company": "B"}, {"complaint_id": "2", "state": "NY"}, {"company": "B"})]}})
+        at = T0 + dt.timedelta(hours=hours)
+        return (number, 0, at.date(), at.date(), 0, 25, at, 200, body, None)
+
+    answers = spark.createDataFrame([answer(n, h) for n, h in enumerate([-1, 0, 49, 50, 60, 200])], RESPONSE_SCHEMA)
+    rows = audit.fetched_record_audit(answers, spark.createDataFrame(feed, CHANGE_SCHEMA)).collect()
+    got = {(r.request_id, r.pos): (r.result, r.differing) for r in rows}
+    assert len(rows) == 18 and all(got[n, 2] == ("unknown", None) for n in range(6))
+    assert [got[n, 0] for n in range(6)] == [("unknown", None), *[("different", ["company"])] * 2, ("same", []), *[("deleted", None)] * 2]
+    assert [got[n, 1][0] for n in range(6)] == ["unknown", "unknown", "same", "same", "same", "same"]
