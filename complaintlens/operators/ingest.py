@@ -101,22 +101,32 @@ def json_type_profile(responses: DataFrame) -> DataFrame:
     return fields.groupBy("key", json_type_name(F.col("value")).alias("json_type")).agg(F.count(F.lit(1)).alias("records"))
 
 
-def page_winners(parsed: DataFrame) -> DataFrame:
-    """One row per page (batch_id, frm): the hits of its latest successful row.
+def page_status(parsed: DataFrame) -> DataFrame:
+    """One row per page (batch_id, frm), without its hits.
 
-    Latest is by (requested_at, request_id). ``has_ok`` is false when no row
-    of the page succeeded; ``first_error`` is then the message of its
-    earliest failed row. Pages hold a handful of retries at most, so the
-    aggregation has no hot key.
+    ``winner`` is the latest successful request, by (requested_at,
+    request_id), with its number of records; ``successes`` counts them.
+    ``first_error`` is the message of the page's earliest failed request.
+    Pages hold a handful of retries at most, so the aggregation has no hot key.
     """
     order = F.struct("requested_at", "request_id")
+    failed = F.when(~F.col("ok"), order)
     return parsed.groupBy("batch_id", "frm").agg(
-        F.first("window_start").alias("window_start"),
-        F.max("ok").alias("has_ok"),
-        F.max_by("hits", F.when(F.col("ok"), order)).alias("hits"),
-        F.min_by("message", F.when(~F.col("ok"), order)).alias("first_error"),
-        F.min_by(F.struct("requested_at", "request_id"), F.when(~F.col("ok"), order)).alias("first_error_at"),
-        F.count(F.lit(1)).alias("attempts"),
+        F.count_if("ok").alias("successes"),
+        F.max_by(F.struct("request_id", F.size("hits").alias("records")), F.when(F.col("ok"), order)).alias("winner"),
+        F.min_by("message", failed).alias("first_error"),
+        F.min(failed).alias("first_error_at"),
+    )
+
+
+def window_totals(pages: DataFrame) -> DataFrame:
+    """Per batch_id: pages, those without a successful request, records, and the first error of such a page."""
+    failed = F.col("successes") == 0
+    return pages.groupBy("batch_id").agg(
+        F.count(F.lit(1)).alias("pages"),
+        F.count_if(failed).alias("failed_pages"),
+        F.coalesce(F.sum("winner.records"), F.lit(0)).cast("long").alias("records"),
+        F.min_by("first_error", F.when(failed, F.col("first_error_at"))).alias("error"),
     )
 
 

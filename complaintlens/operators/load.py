@@ -7,9 +7,9 @@ earliest failed one are stored; the failed window and later ones are not,
 and the load then ends with the failure message, like a serial load that
 stops at the first error.
 
-The page table is checkpointed once, so the decision about which windows
-to store and the records written are derived from the same parse of the
-bodies. Only one status row per window reaches the driver.
+Bodies are parsed once. The parsed requests are kept on the executors until
+the load is done; what decides about pages and windows are narrow columns of
+them, so no body is shuffled. Only one status row per window reaches the driver.
 """
 
 from __future__ import annotations
@@ -17,11 +17,13 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass, field
 
+from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from complaintlens.functions.dates import DEFAULT_END, DEFAULT_START, WINDOW_DAYS, date_windows, window_plan
-from complaintlens.operators.ingest import WINDOW_FAILURE, explode_records, only_where, page_winners, parse_responses
+from complaintlens.operators.ingest import WINDOW_FAILURE, explode_records, page_status, parse_responses, window_totals
 from complaintlens.operators.quality import record_digest
 from complaintlens.schema import STORED_COLUMNS, STORED_SCHEMA
 from complaintlens.session import checkpointed
@@ -34,20 +36,40 @@ class BulkLoadError(RuntimeError):
     """A window of the load could not be fetched; earlier windows were stored."""
 
 
+#: A list of request ids up to this length is sent to every task.
+BROADCAST_ROWS = 1_000_000
+
+
 @dataclass
 class LoadPlan:
     windows: list[tuple[int, object, object]]
     stored: list[int] = field(default_factory=list)
     empty: list[int] = field(default_factory=list)
     failure: str | None = None
+    #: The parsed requests, kept until ``release``.
+    requests: DataFrame | None = None
     pages: DataFrame | None = None
-    errors: DataFrame | None = None
+
+    def superseded(self) -> DataFrame:
+        """Ids of the successful requests whose page was fetched again later with success, which are few."""
+        again = self.pages.where("successes > 1").select("batch_id", "frm", F.col("winner.request_id").alias("winner"))
+        older = self.requests.where("ok").select("request_id", "batch_id", "frm").join(again, ["batch_id", "frm"]).where("request_id != winner")
+        older = older.select("request_id").persist()
+        return F.broadcast(older) if older.count() <= BROADCAST_ROWS else older
 
     def records(self) -> DataFrame:
         """Raw records of the stored windows (id-less ones included), with batch_id."""
-        kept = self.pages.where(F.col("batch_id").isin(self.stored) & F.col("has_ok"))
+        kept = self.requests.where(F.col("ok") & F.col("batch_id").isin(self.stored)).join(self.superseded(), "request_id", "left_anti")
         return explode_records(kept, ("batch_id",)).select(*STORED_COLUMNS)
 
+    def errors(self) -> DataFrame:
+        return self.requests.where(~F.col("ok")).select("request_id", "batch_id", "window_start", "frm", "error_kind", "message")
+
+    def release(self) -> None:
+        """Free the parsed requests; tables derived from them have to be written before."""
+        if self.requests is not None:
+            self.requests.unpersist()
+
 
 def plan_load(
     spark: SparkSession,
@@ -66,22 +88,11 @@ def plan_load(
     ids = [w[0] for w in windows]
     if not ids:
         return plan
-    scoped = responses.where(F.col("batch_id").isin(ids))
-    parsed = parse_responses(scoped).select(
-        "request_id", "batch_id", "window_start", "frm", "requested_at", "ok", "hits", "error_kind", "message"
-    )
-    plan.errors = only_where(parsed, ~F.col("ok"), ["request_id", "batch_id", "window_start", "frm", "error_kind", "message"])
-    plan.pages = checkpointed(page_winners(parsed))
-    status = {
-        r["batch_id"]: r
-        for r in plan.pages.groupBy("batch_id")
-        .agg(
-            F.min_by("first_error", F.when(~F.col("has_ok"), F.col("first_error_at"))).alias("error"),
-            F.count_if(~F.col("has_ok")).alias("failed_pages"),
-            F.coalesce(F.sum(F.when(F.col("has_ok"), F.size("hits"))), F.lit(0)).alias("records"),
-        )
-        .collect()
-    }
+    parsed = parse_responses(responses.where(F.col("batch_id").isin(ids)))
+    columns = ["request_id", "batch_id", "window_start", "frm", "requested_at", "ok", "hits", "error_kind", "message"]
+    plan.requests = parsed.select(*columns).persist(StorageLevel.MEMORY_AND_DISK)
+    plan.pages = page_status(plan.requests)
+    status = {r["batch_id"]: r for r in window_totals(plan.pages).collect()}
     for batch_id, window_start, _ in windows:
         s = status.get(batch_id)
         if s is not None and s["failed_pages"] > 0:
@@ -107,12 +118,7 @@ def window_status(
     windows = date_windows(spark, start, end, days)
     ids = [w[0] for w in window_plan(start, end, days)]
     parsed = parse_responses(responses.where(F.col("batch_id").isin(ids)))
-    per_window = page_winners(parsed).groupBy("batch_id").agg(
-        F.count(F.lit(1)).alias("pages"),
-        F.count_if(~F.col("has_ok")).alias("failed_pages"),
-        F.coalesce(F.sum(F.when(F.col("has_ok"), F.size("hits"))), F.lit(0)).cast("long").alias("records"),
-        F.min_by("first_error", F.when(~F.col("has_ok"), F.col("first_error_at"))).alias("error"),
-    )
+    per_window = window_totals(page_status(parsed))
     joined = windows.join(per_window, "batch_id", "left")
     failed = F.coalesce(F.col("failed_pages"), F.lit(0)) > 0
     first_failed = F.min(F.when(failed, F.col("batch_id"))).over(Window.orderBy("batch_id").rowsBetween(Window.unboundedPreceding, 0))
@@ -130,14 +136,25 @@ def window_status(
 
 
 def _finish(plan: LoadPlan, errors_path: str | None, raise_on_failure: bool) -> None:
-    if errors_path and plan.errors is not None:
-        sinks.replace_errors(plan.errors, errors_path)
+    if errors_path and plan.requests is not None:
+        sinks.replace_errors(plan.errors(), errors_path)
+    plan.release()
     if plan.failure:
         if raise_on_failure:
             raise BulkLoadError(plan.failure)
         log.error("%s", plan.failure)
 
 
+def read_store(spark: SparkSession, store: str) -> DataFrame:
+    """All stored records; none if nothing was ever stored."""
+    try:
+        return spark.read.schema(STORED_SCHEMA).parquet(store).select(*STORED_COLUMNS)
+    except AnalysisException as e:
+        if e.getCondition() == "PATH_NOT_FOUND":
+            return spark.createDataFrame([], STORED_SCHEMA)
+        raise
+
+
 def bulk_load(
     spark: SparkSession,
     responses: DataFrame,
@@ -167,13 +184,7 @@ def bulk_load(
 
 def stored_batches(spark: SparkSession, store: str) -> list[int]:
     """Batch ids that have at least one stored row (one row per batch reaches the driver)."""
-    try:
-        df = spark.read.parquet(store)
-    except Exception as e:
-        if "PATH_NOT_FOUND" in str(e) or "UNABLE_TO_INFER_SCHEMA" in str(e):
-            return []
-        raise
-    return [r[0] for r in df.select("batch_id").distinct().collect()]
+    return [r[0] for r in read_store(spark, store).select("batch_id").distinct().collect()]
 
 
 def resume_bulk_load(
@@ -196,7 +207,7 @@ def resume_bulk_load(
     if added:
         sinks.add_batches(plan.records().where(F.col("batch_id").isin(added)), store)
     _finish(plan, errors_path, raise_on_failure)
-    return spark.read.parquet(store).select(*STORED_COLUMNS)
+    return read_store(spark, store)
 
 
 def reload_range(
@@ -218,7 +229,7 @@ def reload_range(
     if plan.stored:
         sinks.replace_batches(plan.records(), store, plan.empty)
     _finish(plan, errors_path, raise_on_failure)
-    return spark.read.parquet(store).select(*STORED_COLUMNS)
+    return read_store(spark, store)
 
 
 def reload_diff(spark: SparkSession, stored: DataFrame, responses: DataFrame, start: str = DEFAULT_START, end: str = DEFAULT_END) -> DataFrame:
@@ -240,4 +251,7 @@ def reload_diff(spark: SparkSession, stored: DataFrame, responses: DataFrame, st
         F.sum("stored").alias("stored_rows"), F.sum("landed").alias("landed_rows"), F.min((F.col("stored") > 0) & (F.col("landed") > 0)).alias("same")
     )
     change = F.when(F.col("stored_rows") == 0, "added").when(F.col("landed_rows") == 0, "removed").when(F.col("same"), "same").otherwise("changed")
-    return compared.select("batch_id", "complaint_id", "stored_rows", "landed_rows", change.alias("change"))
+    try:
+        return checkpointed(compared.select("batch_id", "complaint_id", "stored_rows", "landed_rows", change.alias("change")))
+    finally:
+        plan.release()

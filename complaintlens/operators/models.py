@@ -41,10 +41,12 @@ def issue_classifier(df: DataFrame, smoothing: float = 1.0) -> DataFrame:
 
     Naive Bayes is fitted in one aggregation pass over the training rows;
     the label index is learnt from training issues only, so predictions are
-    always issues seen in training.
+    always issues seen in training. Without training rows they are null.
     """
     rows = issue_rows(df)
     train = rows.where("train")
+    if train.isEmpty():
+        return rows.select("complaint_id", "issue", F.lit(None).cast("string").alias("predicted_issue"))
     indexer = StringIndexer(inputCol="issue", outputCol="label", handleInvalid="keep").fit(train)
     pipeline = Pipeline(
         stages=[
@@ -69,9 +71,12 @@ def topic_clusters(
     non-stop-word tokens. Top terms come from an aggregation over (cluster,
     token) pairs of the assigned rows, so no vocabulary is collected. The
     hashed space is smaller than the classifier's: k-means keeps k dense
-    centers of that size and ships them to every task each iteration.
+    centers of that size and ships them to every task each iteration. Without
+    narratives there are no clusters.
     """
     rows = df.where(text_has_content(F.col(TEXT))).select(text_or_empty().alias("text"))
+    if rows.isEmpty():
+        return df.sparkSession.createDataFrame([], "cluster int, size long, top_terms array<string>")
     features = Pipeline(
         stages=[
             tokenizer("text", "tokens"),
@@ -114,7 +119,7 @@ def cross_validate_classifier(
     A row's fold follows from its complaint id, so copies of one complaint
     never lie on both sides; rows without an id share a fold. Only the grid's
     few metrics reach the driver; the folds are fitted with Spark ML on the
-    executors.
+    executors. There are no results if a fold is empty.
     """
     rows = labelled(df).where("train")
     # Tokens and hashed counts do not depend on the fold, so they are
@@ -123,6 +128,9 @@ def cross_validate_classifier(
     featurize = Pipeline(stages=full.getStages()[:3])
     fold = F.pmod(F.xxhash64(F.lit(seed), "complaint_id"), F.lit(folds)).cast("int")
     features = featurize.fit(rows).transform(rows).select("label", "raw_features", fold.alias("fold"))
+    schema = "reg_param double, max_iter int, mean_accuracy double, folds int"
+    if features.select("fold").distinct().count() < folds:
+        return spark.createDataFrame([], schema)
     idf, lr = full.getStages()[3:]
     pipeline = Pipeline(stages=[idf, lr])
     grid = ParamGridBuilder().addGrid(lr.regParam, list(reg_params)).addGrid(lr.maxIter, list(max_iters)).build()
@@ -135,4 +143,4 @@ def cross_validate_classifier(
         (float(m[lr.regParam]), int(m[lr.maxIter]), float(a), folds)
         for m, a in zip(grid, model.avgMetrics)
     ]
-    return spark.createDataFrame(out, "reg_param double, max_iter int, mean_accuracy double, folds int")
+    return spark.createDataFrame(out, schema)

@@ -80,6 +80,18 @@ def fit_idf(train: DataFrame, input_col: str = "tf", output_col: str = "tfidf"):
     return IDF(inputCol=input_col, outputCol=output_col, minDocFreq=0).fit(train)
 
 
+def tf_idf(df: DataFrame) -> DataFrame:
+    """complaint_id and ``tfidf``, the narrative's term counts weighted by IDF fitted on the training rows.
+
+    Without training rows every weight is ln(1 / 1), which is 0.
+    """
+    tf = term_frequencies(df).select("complaint_id", "tf", is_training(F.col("complaint_id")).alias("train"))
+    train = tf.where("train")
+    if train.isEmpty():
+        return tf.select("complaint_id", F.transform_values(sparse_to_map("tf"), lambda bucket, count: F.lit(0.0)).alias("tfidf"))
+    return fit_idf(train).transform(tf).select("complaint_id", sparse_to_map("tfidf").alias("tfidf"))
+
+
 def classifier_pipeline(max_iter: int = 10, reg_param: float = 0.001, num_features: int = NUM_FEATURES) -> Pipeline:
     """Tokenize, drop stop words, hash, weight by IDF, then logistic regression on ``label``."""
     return Pipeline(
@@ -103,14 +115,17 @@ def labelled(df: DataFrame, keywords: tuple[str, ...] = FRAUD_KEYWORDS) -> DataF
     )
 
 
-def fit_classifier(rows: DataFrame, max_iter: int = 10, reg_param: float = 0.001) -> PipelineModel:
-    """Fit the pipeline on the training side of ``labelled`` rows."""
-    return classifier_pipeline(max_iter, reg_param).fit(rows.where("train"))
+def fit_classifier(rows: DataFrame, max_iter: int = 10, reg_param: float = 0.001) -> PipelineModel | None:
+    """Fit the pipeline on the training side of ``labelled`` rows; without such rows there is no model."""
+    train = rows.where("train")
+    return None if train.isEmpty() else classifier_pipeline(max_iter, reg_param).fit(train)
 
 
-def predict(model: PipelineModel, rows: DataFrame) -> DataFrame:
-    """complaint_id, label and prediction for the test side of ``labelled`` rows."""
-    return model.transform(rows.where(~F.col("train"))).select("complaint_id", "label", "prediction")
+def predict(model: PipelineModel | None, rows: DataFrame) -> DataFrame:
+    """complaint_id, label and prediction for the test side of ``labelled`` rows; without a model the prediction is 0."""
+    test = rows.where(~F.col("train"))
+    scored = test.withColumn("prediction", F.lit(0.0)) if model is None else model.transform(test)
+    return scored.select("complaint_id", "label", "prediction")
 
 
 def accuracy_report(rows: DataFrame, predictions: DataFrame) -> DataFrame:

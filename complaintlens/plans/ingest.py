@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from complaintlens.functions.dates import DEFAULT_END, DEFAULT_START
 from complaintlens.operators import ingest, load
 from complaintlens.schema import RECORD_FIELDS
 from complaintlens.session import run_folder
@@ -36,30 +37,34 @@ def response_status_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.response_status_summary(responses(spark, data_dir))
 
 
-def bulk_load(spark: SparkSession, data_dir: str, store: str | None = None, raise_on_failure: bool = False) -> DataFrame:
-    """Load the default range from the landed pages into a fresh store and return its records with ids.
+def bulk_load(
+    spark: SparkSession, data_dir: str, start: str = DEFAULT_START, end: str = DEFAULT_END, store: str | None = None, raise_on_failure: bool = True
+) -> DataFrame:
+    """Load a received-date range from the landed pages into a store, a fresh one by default, and return its records with ids.
 
-    A failed window is logged and the windows before it are returned; pass
-    ``raise_on_failure=True`` to end with the failure instead.
+    A failed window ends the load with an error once the windows before it are
+    stored; with ``raise_on_failure=False`` it is logged and they are returned.
     """
     folder = run_folder(spark, "bulk_load")
     return load.bulk_load(
         spark,
         responses(spark, data_dir),
         store or f"{folder}/complaints",
+        start,
+        end,
         errors_path=f"{folder}/ingest_errors",
         raise_on_failure=raise_on_failure,
     )
 
 
-def reload_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which complaints a reload of the default range would add, remove or change in the store."""
-    return load.reload_diff(spark, complaints(spark, data_dir), responses(spark, data_dir))
+def reload_diff(spark: SparkSession, data_dir: str, start: str = DEFAULT_START, end: str = DEFAULT_END) -> DataFrame:
+    """Which complaints a reload of the range would add, remove or change in the store."""
+    return load.reload_diff(spark, complaints(spark, data_dir), responses(spark, data_dir), start, end)
 
 
-def load_window_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per window of the default range: pages, failed pages, records, status and first error."""
-    return load.window_status(spark, responses(spark, data_dir))
+def load_window_status(spark: SparkSession, data_dir: str, start: str = DEFAULT_START, end: str = DEFAULT_END) -> DataFrame:
+    """Per window of the range: pages, failed pages, records, status and first error."""
+    return load.window_status(spark, responses(spark, data_dir), start, end)
 
 
 # Strict 2xx bodies: one JSON document whose hits.hits is an array of hits with object _source.

@@ -17,8 +17,8 @@ from complaintlens.streaming import ingest as response_stream
 from complaintlens.streaming.runner import landed_table
 
 
-def _changes(spark: SparkSession, data_dir: str, job: str) -> change_stream.ChangeStreamTables:
-    return change_stream.run_change_stream(spark, landed_table(data_dir, "complaint_changes"), run_folder(spark, job))
+def _changes(spark: SparkSession, data_dir: str, job: str, **options: float) -> change_stream.ChangeStreamTables:
+    return change_stream.run_change_stream(spark, landed_table(data_dir, "complaint_changes"), run_folder(spark, job), **options)
 
 
 def stream_ingest_responses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,8 +61,9 @@ def stream_change_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return _publish(change_stream.dedup_view(spark, tables), f"{tables.root}/changes")
 
 
-def stream_late_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return change_stream.late_view(spark, _changes(spark, data_dir, "stream_late_changes"))
+def stream_late_changes(spark: SparkSession, data_dir: str, late_after_s: float = 3600.0) -> DataFrame:
+    """Changes that reached the topic more than ``late_after_s`` seconds after they happened."""
+    return change_stream.late_view(spark, _changes(spark, data_dir, "stream_late_changes", late_after_s=late_after_s))
 
 
 def stream_daily_change_counts(spark: SparkSession, data_dir: str) -> DataFrame:

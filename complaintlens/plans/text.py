@@ -20,8 +20,9 @@ def complaints(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(_complaints(spark, data_dir))
 
 
-def keyword_label(spark: SparkSession, data_dir: str) -> DataFrame:
-    return complaints(spark, data_dir).select("complaint_id", text.keyword_label(text.text_or_empty()).alias("label"))
+def keyword_label(spark: SparkSession, data_dir: str, keywords: tuple[str, ...] = text.FRAUD_KEYWORDS) -> DataFrame:
+    """complaint_id and 1 if the narrative holds one of the keywords, else 0."""
+    return complaints(spark, data_dir).select("complaint_id", text.keyword_label(text.text_or_empty(), keywords).alias("label"))
 
 
 def tokenize(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,9 +42,7 @@ def hashing_tf(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tf_idf(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hashed term counts weighted by IDF fitted on the training rows; every row is weighted."""
-    tf = text.term_frequencies(complaints(spark, data_dir)).select("complaint_id", "tf", text.is_training(F.col("complaint_id")).alias("train"))
-    model = text.fit_idf(tf.where("train"))
-    return model.transform(tf).select("complaint_id", text.sparse_to_map("tfidf").alias("tfidf"))
+    return text.tf_idf(complaints(spark, data_dir))
 
 
 def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:

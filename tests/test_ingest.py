@@ -12,12 +12,17 @@ from complaintlens.plans import ingest as plans
 from complaintlens.schema import RESPONSE_SCHEMA
 from tests.conftest import assert_matches_sql, sf_dir
 
+
+def bulk_load(spark, folder):
+    return plans.bulk_load(spark, folder, raise_on_failure=False)
+
+
 CASES = [
     (plans.ingest_responses, plans.INGESTED_RECORDS_SQL),
     (plans.ingest_errors, plans.INGEST_ERRORS_SQL),
     (plans.json_type_check, plans.JSON_TYPES_SQL),
     (plans.response_status_summary, plans.STATUS_SUMMARY_SQL),
-    (plans.bulk_load, plans.BULK_LOAD_SQL),
+    (bulk_load, plans.BULK_LOAD_SQL),
     (plans.load_window_status, plans.WINDOW_STATUS_SQL),
 ]
 
@@ -149,3 +154,23 @@ def test_bodies_are_parsed_after_the_spread_and_not_in_filters(spark):
         filters = [line for line in plan.splitlines() if "Filter" in line]
         assert not any("parseJson" in line for line in filters), job.__name__
         assert plan.count("parseJson") == 1, job.__name__
+
+
+def test_a_load_parses_each_body_once(spark, scratch_dir):
+    # Answers made up for the test: page 0 was fetched twice, and page 25 only failed.
+    rows = [(19236, 0, 200, _page(['{"complaint_id":"old"}']), None), (19236, 0, 200, _page(['{"complaint_id":"1"}', "{}"]), None), (19266, 0, 404, "none", None)]
+    _responses(spark, rows).write.parquet(f"{scratch_dir}/responses")
+    landed = spark.read.parquet(f"{scratch_dir}/responses")
+    plan = load.plan_load(spark, landed, "2022-09-01", "2022-10-30")
+    parsed = plan.requests._jdf.queryExecution().optimizedPlan()
+    for derived in (plan.records(), plan.errors(), plan.pages):
+        lines = derived._jdf.queryExecution().withCachedData().toString().splitlines()
+        above = lines[: next(i for i, line in enumerate(lines) if "InMemoryRelation" in line)]
+        assert not any("parse_json" in line or "parseJson" in line or "parquet" in line for line in above), parsed
+    assert sorted(str(r.complaint_id) for r in plan.records().collect()) == ["1", "None"]
+    assert [r.message for r in plan.errors().collect()] == ["API request failed: none"]
+    plan.release()
+
+
+def test_resume_without_store_and_pages(spark, scratch_dir):
+    assert load.resume_bulk_load(spark, _responses(spark, []), f"{scratch_dir}/none", "2022-09-01", "2022-09-30").count() == 0

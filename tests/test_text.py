@@ -7,9 +7,10 @@ import struct
 from collections import Counter
 
 import pytest
+from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import functions as F
 
-from complaintlens.operators import text
+from complaintlens.operators import models, text
 from complaintlens.plans import text as plans
 from tests.conftest import assert_matches_sql, sf_dir
 
@@ -136,3 +137,44 @@ def test_topic_clusters_cover_every_narrative(spark):
     with_text = spark.read.parquet(f"{d}/complaints.parquet").where(F.length(F.trim("complaint_what_happened")) > 0).count()
     assert sum(r["size"] for r in clusters) == with_text
     assert all(0 < len(r["top_terms"]) <= 10 for r in clusters)
+
+
+def test_stop_words_are_dropped_in_order(spark):
+    d = sf_dir("sf0.001")
+    stop = set(StopWordsRemover.loadDefaultStopWords("english"))
+    expected = Counter((r["complaint_id"], tuple(t for t in r["tokens"] if t not in stop)) for r in plans.tokenize(spark, d).collect())
+    got = Counter((r["complaint_id"], tuple(r["tokens"])) for r in plans.remove_stop_words(spark, d).collect())
+    assert got == expected and sum(map(len, got)) > 0
+
+
+def test_cross_validation_equals_fits_by_hand(spark):
+    df = spark.read.parquet(f"{sf_dir('sf0.001')}/complaints.parquet")
+    (got,) = models.cross_validate_classifier(spark, df, reg_params=(0.01,), max_iters=(3,)).collect()
+    rows = text.labelled(df).where("train").withColumn("fold", F.pmod(F.xxhash64(F.lit(42), "complaint_id"), F.lit(3)))
+    shares = []
+    for fold in range(3):
+        model = text.classifier_pipeline(3, 0.01).fit(rows.where(F.col("fold") != fold))
+        right = F.avg((F.col("prediction") == F.col("label")).cast("double"))
+        shares.append(model.transform(rows.where(F.col("fold") == fold)).agg(right).first()[0])
+    assert (got["reg_param"], got["max_iter"], got["folds"]) == (0.01, 3, 3)
+    assert math.isclose(got["mean_accuracy"], sum(shares) / 3, abs_tol=1e-6)
+
+
+def test_jobs_without_training_rows(spark, scratch_dir):
+    df = spark.read.parquet(f"{sf_dir('sf0.001')}/complaints.parquet")
+    test_side = df.where(~text.is_training(F.col("complaint_id")))
+    for name, rows in {"empty": df.limit(0), "test": test_side}.items():
+        rows.write.parquet(f"{scratch_dir}/{name}/complaints.parquet")
+        folder, n = f"{scratch_dir}/{name}", rows.count()
+        assert {v for r in plans.tf_idf(spark, folder).collect() for v in r["tfidf"].values()} <= {0.0}
+        assert plans.tf_idf(spark, folder).count() == plans.predict_narratives(spark, folder).count() == n
+        report = plans.narrative_classifier_job(spark, folder).first()
+        assert (report["train_rows"], report["test_rows"]) == (0, n) and (report["accuracy"] is None) == (n == 0)
+        assert (plans.issue_classifier(spark, folder).count() > 0) == (n > 0)
+        assert plans.classifier_cross_validation(spark, folder).count() == 0
+    assert plans.narrative_topic_clusters(spark, f"{scratch_dir}/empty").count() == 0
+
+
+def test_keywords_are_a_parameter(spark):
+    d = sf_dir("sf0.001")
+    assert plans.keyword_label(spark, d, ("",)).where("label = 0").count() == 0
