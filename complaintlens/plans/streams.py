@@ -17,7 +17,7 @@ from complaintlens.streaming import ingest as response_stream
 from complaintlens.streaming.runner import landed_table
 
 
-def _changes(spark: SparkSession, data_dir: str, job: str, **options: float) -> change_stream.ChangeStreamTables:
+def _changes(spark: SparkSession, data_dir: str, job: str, **options) -> change_stream.ChangeStreamTables:
     return change_stream.run_change_stream(spark, landed_table(data_dir, "complaint_changes"), run_folder(spark, job), **options)
 
 
@@ -44,9 +44,8 @@ def stream_overdue_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def change_feed_stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current complaints after the stream's upserts, compacted into a snapshot table."""
-    tables = _changes(spark, data_dir, "change_feed_stream_upsert")
-    return _publish(change_stream.current_view(spark, tables), f"{tables.root}/current")
+    """Current complaints, from the table that every micro-batch upserts."""
+    return change_stream.current_view(spark, _changes(spark, data_dir, "change_feed_stream_upsert", keep=("current",)))
 
 
 def _publish(df: DataFrame, path: str) -> DataFrame:
@@ -56,9 +55,8 @@ def _publish(df: DataFrame, path: str) -> DataFrame:
 
 
 def stream_change_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each change once, with its earliest copy and the number of copies, written as the changes table."""
-    tables = _changes(spark, data_dir, "stream_change_dedup")
-    return _publish(change_stream.dedup_view(spark, tables), f"{tables.root}/changes")
+    """Each change once, with its earliest copy and the number of copies, from the table that the stream keeps."""
+    return change_stream.dedup_view(spark, _changes(spark, data_dir, "stream_change_dedup", keep=("changes",)))
 
 
 def stream_late_changes(spark: SparkSession, data_dir: str, late_after_s: float = 3600.0) -> DataFrame:

@@ -21,8 +21,8 @@ from pyspark.sql import types as T
 class KeyedTable:
     """``fold`` gives the aggregates that make one row of several with the same key.
 
-    They have to name all other columns of ``schema`` and give the same result
-    in any order and when rows repeat, such as ``max_by`` of a unique order.
+    They have to name all other columns of ``schema``, and folding parts first
+    has to give the same result, as with ``sum`` or ``max_by`` of a unique order.
     Updates are numbered; making one again with its number replaces it. The
     table keeps no history: give each writer a table of its own.
     """

@@ -7,10 +7,15 @@ of the stored messages is compared) and writes per micro-batch:
 * ``messages``: every distinct message, typed (the log the views read);
 * ``late``: valid messages that reached the topic more than ``late_after``
   after their commit time (the rows an event-time watermark would drop);
-* ``upserts``: per key, the micro-batch's deciding valid change;
 * ``quarantine``: tombstones and malformed messages with their reason.
 
-The query functions below are views over those outputs: they aggregate
+On request it also keeps two tables up to date while it runs, of which a
+micro-batch rewrites only the parts that its keys belong to:
+
+* ``current``: the deciding change of every key;
+* ``changes``: every change once, with its earliest copy and their number.
+
+The other query functions below are views over the messages: they aggregate
 what the stream appended, so late and out-of-order changes count where
 their commit time puts them.
 """
@@ -18,14 +23,16 @@ their commit time puts them.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from complaintlens.operators.changes import MESSAGE_KEY, current_state, distinct_messages, last_change_per_key, parse_changes, utc_day_of_millis
+from complaintlens.operators.changes import MESSAGE_KEY, change_order, current_state, distinct_messages, parse_changes, utc_day_of_millis
 from complaintlens.operators.profiles import fill_days
-from complaintlens.schema import CHANGE_SCHEMA, RECORD_SCHEMA
+from complaintlens.schema import CHANGE_SCHEMA, RECORD_FIELDS, RECORD_SCHEMA
+from complaintlens.sources.keyed_table import KeyedTable
 from complaintlens.streaming.runner import read_epochs, read_stream, run_available, write_epoch
 
 MESSAGE_SCHEMA = T.StructType(
@@ -51,26 +58,26 @@ LATE_SCHEMA = T.StructType(
     ]
 )
 
-UPSERT_SCHEMA = T.StructType(
-    [T.StructField("key", T.StringType()), T.StructField("op", T.StringType()), T.StructField("ts_ms", T.LongType())]
-    + list(RECORD_SCHEMA.fields)
-    + [
-        T.StructField(
-            "order",
-            T.StructType(
-                [
-                    T.StructField("ts_ms", T.LongType()),
-                    T.StructField("kafka_ts", T.TimestampType()),
-                    T.StructField("kafka_partition", T.IntegerType()),
-                    T.StructField("kafka_offset", T.LongType()),
-                ]
-            ),
-        )
+_PLACE = [T.StructField("kafka_ts", T.TimestampType()), T.StructField("kafka_partition", T.IntegerType()), T.StructField("kafka_offset", T.LongType())]
+
+CURRENT_SCHEMA = T.StructType(
+    [
+        T.StructField("key", T.StringType()),
+        T.StructField("last", T.StructType([T.StructField("op", T.StringType()), T.StructField("ts_ms", T.LongType()), *RECORD_SCHEMA.fields])),
+        T.StructField("order", T.StructType([T.StructField("ts_ms", T.LongType()), *_PLACE])),
     ]
 )
 
+CHANGES_SCHEMA = T.StructType(
+    [
+        T.StructField("change", T.StructType([T.StructField("key", T.StringType()), T.StructField("value", T.StringType())])),
+        T.StructField("first", T.StructType(_PLACE)),
+        T.StructField("copies", T.LongType()),
+    ]
+)
 
-@dataclass(frozen=True)
+
+@dataclass
 class ChangeStreamTables:
     """Folders the change stream writes below ``root``."""
 
@@ -84,9 +91,13 @@ class ChangeStreamTables:
     def late(self) -> str:
         return f"{self.root}/late"
 
-    @property
-    def upserts(self) -> str:
-        return f"{self.root}/upserts"
+    @cached_property
+    def current(self) -> KeyedTable:
+        return KeyedTable(f"{self.root}/current", CURRENT_SCHEMA, "key", lambda: [F.max_by("last", "order").alias("last"), F.max("order").alias("order")])
+
+    @cached_property
+    def changes(self) -> KeyedTable:
+        return KeyedTable(f"{self.root}/changes", CHANGES_SCHEMA, "change", lambda: [F.min("first").alias("first"), F.sum("copies").alias("copies")])
 
     @property
     def quarantine(self) -> str:
@@ -127,9 +138,12 @@ def run_change_stream(
     root: str,
     late_after_s: float = 3600.0,
     max_files_per_trigger: int | None = 1000,
+    keep: tuple[str, ...] = (),
 ) -> ChangeStreamTables:
     """Run the streaming pass over everything landed in folder ``source`` and return its output folders.
 
+    ``keep`` names the tables to keep up to date: ``current``, ``changes``. A
+    table is complete only if every run with the same ``root`` keeps it.
     Replayed messages are dropped however late they come; see ``new_messages``.
 
     Calling it again with the same ``root`` resumes from the checkpoint and
@@ -144,8 +158,11 @@ def run_change_stream(
             write_epoch(typed, tables.messages, epoch_id)
             write_epoch(late_messages(typed, late_after_s), tables.late, epoch_id)
             write_epoch(typed.where(F.col("reason").isNotNull()).select("kafka_partition", "kafka_offset", "key", "kafka_ts", "value", "reason"), tables.quarantine, epoch_id)
-            winners = last_change_per_key(typed).select(*UPSERT_SCHEMA.fieldNames())
-            write_epoch(winners, tables.upserts, epoch_id)
+            if "current" in keep:
+                tables.current.upsert(typed.where("reason IS NULL").select("key", F.struct("op", "ts_ms", *RECORD_FIELDS).alias("last"), change_order().alias("order")), epoch_id)
+            if "changes" in keep:
+                first = F.struct("kafka_ts", "kafka_partition", "kafka_offset")
+                tables.changes.upsert(typed.select(F.struct("key", "value").alias("change"), first.alias("first"), F.lit(1).cast("long").alias("copies")), epoch_id)
         finally:
             typed.unpersist()
 
@@ -166,7 +183,8 @@ def distinct_changes(msgs: DataFrame) -> DataFrame:
 
 
 def dedup_view(spark: SparkSession, tables: ChangeStreamTables) -> DataFrame:
-    return distinct_changes(messages(spark, tables)).select("kafka_partition", "kafka_offset", "key", "value", "kafka_ts", "copies")
+    """The kept ``changes``: the earliest copy of each, and how many there are."""
+    return tables.changes.read(spark).select("first.kafka_partition", "first.kafka_offset", "change.key", "change.value", "first.kafka_ts", "copies")
 
 
 def late_view(spark: SparkSession, tables: ChangeStreamTables) -> DataFrame:
@@ -174,11 +192,8 @@ def late_view(spark: SparkSession, tables: ChangeStreamTables) -> DataFrame:
 
 
 def current_view(spark: SparkSession, tables: ChangeStreamTables) -> DataFrame:
-    """Current complaints: per key the greatest change across all micro-batches; deleted keys absent."""
-    ups = read_epochs(spark, tables.upserts, UPSERT_SCHEMA)
-    payload = F.struct("op", "ts_ms", *RECORD_SCHEMA.fieldNames())
-    winners = ups.groupBy("key").agg(F.max_by(payload, F.col("order")).alias("p")).select("key", "p.*")
-    return current_state(winners)
+    """The kept ``current`` complaints; deleted keys are absent."""
+    return current_state(tables.current.read(spark).select("key", "last.*"))
 
 
 def daily_change_counts(spark: SparkSession, tables: ChangeStreamTables) -> DataFrame:

@@ -76,10 +76,10 @@ def test_change_stream_restart_matches_single_run(spark, scratch_dir):
     root = f"{scratch_dir}/changes"
     slices = _parts(spark.read.parquet(f"{d}/complaint_changes.parquet"), 3, order_by="kafka_ts")[::-1]  # newest first
     _land(slices[0], landing)
-    change_stream.run_change_stream(spark, landing, root, max_files_per_trigger=1)
+    change_stream.run_change_stream(spark, landing, root, max_files_per_trigger=1, keep=("current", "changes"))
     _land(slices[1], landing)
     _land(slices[2], landing)
-    change_stream.run_change_stream(spark, landing, root, max_files_per_trigger=1)
+    change_stream.run_change_stream(spark, landing, root, max_files_per_trigger=1, keep=("current", "changes"))
     tables = change_stream.ChangeStreamTables(root)
     assert_matches_sql(change_stream.current_view(spark, tables), plans.CURRENT_FROM_FEED_SQL, d)
     assert_matches_sql(change_stream.dedup_view(spark, tables), plans.DISTINCT_CHANGES_SQL, d)
