@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from complaintlens.llm.words import ALPHANUMERIC, slices, words_of
-from complaintlens.llm.work import stored, stored_alone
+from complaintlens.llm.work import new_folder, stored, stored_alone
 from complaintlens.sources.tables import read_table
 
 INDEX = "segment long, doc_ids array<long>, text_hashes array<long>, n_words array<long>, terms binary, ends binary, places binary"
@@ -113,7 +113,8 @@ def _places(segment: dict, items: np.ndarray, words: np.ndarray, sizes: np.ndarr
     return whole[window], np.maximum(start, first[doc]), exact
 
 
-def _search_block(index: DataFrame, block: pa.Table, slack: int) -> DataFrame:
+def _search_block(index: DataFrame, block: pa.Table, slack: int, folder: str) -> None:
+    """Add the matches of one block of windows to the table in ``folder``."""
     sizes = pc.list_value_length(block["words"]).to_numpy().astype(np.int64)
     words = np.zeros((len(sizes), int(sizes.max(initial=1))), np.uint64)
     words[np.arange(words.shape[1]) < sizes[:, None]] = block["words"].combine_chunks().flatten().to_numpy().view(np.uint64)
@@ -139,7 +140,10 @@ def _search_block(index: DataFrame, block: pa.Table, slack: int) -> DataFrame:
                     ["segment", "doc", "item_id", "begin", "end", "exact"],
                 )
 
-    return index.select("segment", "n_words", "terms", "ends", "places").mapInArrow(search, MATCHES)
+    try:
+        index.select("segment", "n_words", "terms", "ends", "places").mapInArrow(search, MATCHES).write.mode("append").parquet(folder)
+    finally:
+        windows.destroy()
 
 
 def search(index: DataFrame, windows: DataFrame, slack: int = 0, block_windows: int = 200_000) -> DataFrame:
@@ -147,17 +151,17 @@ def search(index: DataFrame, windows: DataFrame, slack: int = 0, block_windows:
 
     With ``slack``, each word may be up to so many words off its place, and
     ``exact`` tells the true phrases. The windows are sent to the tasks in
-    blocks of about ``block_windows``, so what is broadcast stays small for a
-    benchmark of any size.
+    blocks of about ``block_windows``, one after another, so what the driver
+    and the tasks hold stays small for a benchmark of any size. The matches are
+    a stored table.
     """
     windows = stored(windows, "benchmark-windows")
     blocks = -(-windows.count() // block_windows) or 1
     number = F.pmod(F.xxhash64("item_id", "words"), F.lit(blocks))
-    found = [_search_block(index, windows.where(number == b).toArrow(), slack) for b in range(blocks)]
-    out = found[0]
-    for more in found[1:]:
-        out = out.unionByName(more)
-    return out
+    folder = new_folder(index.sparkSession, "benchmark-matches")
+    for b in range(blocks):
+        _search_block(index, windows.where(number == b).toArrow(), slack, folder)
+    return index.sparkSession.read.schema(MATCHES).parquet(folder)
 
 
 def covered(matches: DataFrame) -> DataFrame:
@@ -181,7 +185,7 @@ def contamination(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id",
     An empty benchmark hits nothing; an item without id counts as hit words but is not listed.
     """
     index = build_index(docs, doc_id, text)
-    hits = covered(stored(search(index, windows_of(benchmark)), "benchmark-matches"))
+    hits = covered(search(index, windows_of(benchmark)))
     rows = index.select("segment", F.posexplode(F.arrays_zip("doc_ids", "text_hashes", "n_words")).alias("doc", "d"))
     return rows.join(hits, ["segment", "doc"], "left").select(
         F.col("d.doc_ids").alias("doc_id"),

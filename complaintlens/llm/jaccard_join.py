@@ -130,11 +130,36 @@ def occurrence_search(query: list[np.ndarray], least: int) -> dict[int, int]:
     return found
 
 
-def link(sets: list[np.ndarray], groups: np.ndarray, asks: np.ndarray, largest: int | None = None) -> np.ndarray:
+class Groups:
+    """Disjoint groups of numbers that only ever merge."""
+
+    def __init__(self, groups: np.ndarray):
+        _, first, group = np.unique(groups, return_index=True, return_inverse=True)
+        self.parent = first[group].tolist()
+        self.size = np.bincount(first[group], minlength=len(groups)).tolist()
+        self.largest = int(np.argmax(self.size)) if len(groups) else -1
+
+    def find(self, x: int) -> int:
+        while self.parent[x] != x:
+            self.parent[x] = self.parent[self.parent[x]]
+            x = self.parent[x]
+        return x
+
+    def merge(self, a: int, b: int) -> None:
+        a, b = self.find(a), self.find(b)
+        if a != b:
+            a, b = (a, b) if self.size[a] >= self.size[b] else (b, a)
+            self.parent[b] = a
+            self.size[a] += self.size[b]
+            if self.size[a] > self.size[self.largest]:
+                self.largest = a
+
+
+def link(sets: list[np.ndarray], groups: np.ndarray, asks: np.ndarray, settled: int | None = None) -> np.ndarray:
     """Join the ``groups`` of linked sets, searching for sets that ask until all that are left lie in one group.
 
     That is the largest group here or, if only a part of a block is searched,
-    the one that set number ``largest`` is in, or none for -1: all parts have
+    the one that set number ``settled`` is in, or none for -1: all parts have
     to leave out the same group, so that every link between groups has an end
     that is searched for.
     """
@@ -143,22 +168,32 @@ def link(sets: list[np.ndarray], groups: np.ndarray, asks: np.ndarray, largest:
     _, shingle, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
     postings = np.split(owner[np.argsort(shingle, kind="stable")], np.cumsum(counts)[:-1])
     begins = np.concatenate([[0], np.cumsum(sizes)])
-    waiting = asks.copy()
-    while True:
-        settled = np.bincount(groups).argmax() if largest is None else groups[largest] if largest >= 0 else -1
-        left = np.flatnonzero(waiting & (groups != settled))
-        if not len(left):
-            return groups
-        q = left[0]
-        waiting[q] = False
+    joined = Groups(groups)
+
+    def search(q: int) -> None:
         own = shingle[begins[q] : begins[q + 1]]
         least = least_overlap(int(sizes[q]))
         own = own[counts[own] > 1]
         if len(own) < least:
-            continue
+            return
         for other, shared in occurrence_search([postings[s] for s in own], least).items():
-            if groups[other] != groups[q] and 100 * shared >= LEAST_PERCENT * (sizes[q] + sizes[other] - shared):
-                groups[groups == groups[other]] = groups[q]
+            if 100 * shared >= LEAST_PERCENT * (sizes[q] + sizes[other] - shared):
+                joined.merge(q, other)
+
+    waiting = np.flatnonzero(asks).tolist()
+    if settled is None:
+        # Which group is the largest may change on the way, so sets left out for it are looked at again at the end.
+        left = []
+        for q in waiting:
+            if joined.find(q) == joined.largest:
+                left.append(q)
+            else:
+                search(q)
+        waiting, settled = left, joined.largest
+    for q in waiting:
+        if settled < 0 or joined.find(q) != joined.find(settled):
+            search(q)
+    return np.unique([joined.find(q) for q in range(len(sets))], return_inverse=True)[1]
 
 
 def _search_blocks(rows: DataFrame) -> DataFrame:

@@ -60,7 +60,7 @@ def with_statistics(docs: DataFrame, text: str = "text") -> DataFrame:
 
     Words are runs of characters other than blanks, tabs and line ends.
     n_words, word_chars (characters in words), n_symbols (``#*$%&|<>``),
-    n_dup_lines (lines with a word that equal an earlier line) and
+    n_lines (lines with a word), n_dup_lines (those that equal an earlier one) and
     n_repeat_words (words in runs of eight that occur twice or more). A null
     or blank text has zeros.
     """
@@ -83,6 +83,7 @@ def with_statistics(docs: DataFrame, text: str = "text") -> DataFrame:
         F.col("n_words").cast("long").alias("n_words"),
         F.col("word_chars").cast("long").alias("word_chars"),
         F.col("n_symbols").cast("long").alias("n_symbols"),
+        F.size("lines").cast("long").alias("n_lines"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
         F.col("n_repeat_words").cast("long").alias("n_repeat_words"),
     )
@@ -99,7 +100,7 @@ def with_rates(counted: DataFrame) -> DataFrame:
         "*",
         (F.col("n_symbols") / words).alias("symbols_per_word"),
         (F.col("word_chars") / words).alias("chars_per_word"),
-        (F.col("n_dup_lines") / words).alias("dup_line_share"),
+        (F.col("n_dup_lines") / F.greatest("n_lines", F.lit(1))).alias("dup_line_share"),
         (F.col("n_repeat_words") / words).alias("repeat_share"),
     )
 

@@ -45,7 +45,8 @@ def write_shards(
         F.pmod(F.xxhash64(F.lit(seed + 1), F.col(doc_id), F.spark_partition_id()), F.lit(per_shard)).alias("bucket"),
         F.struct("*").alias("document"),
     )
-    buckets = scattered.groupBy("shard", "bucket").agg(F.collect_list("document").alias("documents"))
+    # As many tasks as buckets, so that each holds a few of them at most.
+    buckets = scattered.repartition(shards * per_shard, "shard", "bucket").groupBy("shard", "bucket").agg(F.collect_list("document").alias("documents"))
     shuffled = buckets.select("shard", "bucket", F.posexplode(F.shuffle("documents", F.lit(seed))).alias("place", "document"))
     written = shuffled.select("document", "bucket", "place", "shard")
     written.write.partitionBy("shard").parquet(folder)

@@ -139,8 +139,29 @@ def test_short_statements_begin_a_sentence_and_a_later_version_is_told_apart(spa
 
 
 def test_longest_rule_wins():
-    assert match_rules(["gpl3-later", "gpl-warranty", "mit-name", "gpl-warranty"], RULES) == (["GPL-3.0-or-later", "MIT"], ["gpl-warranty"])
+    assert match_rules(["gpl3-later", "gpl-warranty", "name MIT", "gpl-warranty"], RULES) == (["GPL-3.0-or-later", "MIT"], ["gpl-warranty"])
 
 
 def test_empty_table(spark):
     assert scan(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_short_statements_and_tags(spark):
+    expected = {
+        "This project is licensed under the MIT License.": ["MIT"],
+        "Distributed under the MIT License. See LICENSE for more.": ["MIT"],
+        "# SPDX-License-Identifier: Apache-2.0": ["Apache-2.0"],
+        "// SPDX-License-Identifier: GPL-2.0-or-later": ["GPL-2.0-or-later"],
+        "SPDX-License-Identifier: LGPL-2.1": ["LGPL-2.1-only"],
+        "name: tool\nLicense: MIT\nAuthor: A. B.": ["MIT"],
+        "This is free and unencumbered software released into the public domain.": ["Unlicense"],
+        "The code is released under the Boost Software License, Version 1.0.": ["BSL-1.0"],
+        "This library is available under the Eclipse Public License 2.0.": ["EPL-2.0"],
+        "This software is distributed under the zlib license": ["Zlib"],
+        "This work is licensed under CC0 1.0 Universal.": ["CC0-1.0"],
+        "This project is not licensed under the MIT License.": [],
+        "We asked whether this project is licensed under the MIT License.": [],
+        "The licence was revoked by MIT.": [],
+    }
+    rows = spark.createDataFrame(list(enumerate(expected)), "doc_id long, text string")
+    assert {t: r.licenses for t, r in zip(expected, scan(rows).orderBy("doc_id").collect())} == expected

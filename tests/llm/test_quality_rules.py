@@ -67,3 +67,10 @@ def test_repeated_rows_stay_and_an_empty_table_gives_no_rows(spark):
     assert keep_good(docs).count() == 4
     assert keep_good(docs).columns == docs.columns
     assert judge(with_statistics(docs.limit(0))).count() == 0
+
+
+def test_repeated_lines_count_per_line(spark):
+    rows = [(i, prose(i), "en", "s", "x") for i in range(60)]
+    # Made up: every second line is the same menu.
+    rows += [(100, "\n".join(f"{prose(k, 12)}\nHome News" for k in range(20)), "en", "s", "x"), (101, "\n".join(prose(k, 12) for k in range(20)), "en", "s", "x")]
+    assert {r.doc_id for r in keep_good(spark.createDataFrame(rows, SCHEMA)).collect()} == {*range(60), 101}
