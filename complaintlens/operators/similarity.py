@@ -152,10 +152,10 @@ def connected_components(edges: DataFrame, src: str = "id_a", dst: str = "id_b")
     while True:
         sent = both.join(labels.withColumnRenamed("node", "u"), "u").select(F.col("v").alias("node"), "label")
         spread_labels = labels.unionByName(sent).groupBy("node").agg(F.min("label").alias("label"))
-        a, b = spread_labels.alias("a"), spread_labels.alias("b")
-        jumped = a.join(b, F.col("a.label") == F.col("b.node"), "left").select(
-            F.col("a.node").alias("node"), F.least(F.col("a.label"), F.coalesce(F.col("b.label"), F.col("a.label"))).alias("label")
-        )
+        # Each label is looked up once, and only those that change come back, so a large component's label gathers no rows.
+        used, own = spread_labels.select(F.col("label").alias("old")).distinct(), spread_labels.withColumnRenamed("label", "next")
+        moved = used.join(own, F.col("old") == F.col("node")).where(F.col("next") < F.col("old")).select(F.col("old").alias("label"), "next")
+        jumped = spread_labels.join(moved, "label", "left").select("node", F.coalesce("next", "label").alias("label"))
         updated = checkpointed(jumped)
         changed = updated.alias("n").join(labels.alias("o"), "node").where(F.col("n.label") < F.col("o.label")).limit(1).count()
         labels = updated
