@@ -60,7 +60,8 @@ def resolve(records: DataFrame) -> DataFrame:
     response), ``resolved``, ``changed`` (the validators differ from the latest
     earlier response, or there are none to compare), ``missing`` (no earlier
     response) and ``other`` (any other status). Only resolved revisits take
-    over a body. A record without URL or time has no earlier response. Records
+    over a body. A record without URL or time has no earlier response, and a full
+    response without an id can't be referred to, so it is none. Records
     with the same id are copies of one record if full; no row is dropped.
     """
     records = records.select("record_id", "url", "captured_at", "status", "headers", "body")
@@ -71,7 +72,7 @@ def resolve(records: DataFrame) -> DataFrame:
         _field("headers", "last-modified").alias("modified"),
     )
     asked = F.coalesce(F.col("status") == 304, F.lit(False)) & F.col("url").isNotNull() & F.col("captured_at").isNotNull()
-    narrow = records.where((full | asked) & F.col("url").isNotNull() & F.col("captured_at").isNotNull())
+    narrow = records.where((full & F.col("record_id").isNotNull() | asked) & F.col("url").isNotNull() & F.col("captured_at").isNotNull())
     narrow = narrow.select(canonical_url(F.col("url")).alias("key"), F.col("captured_at").alias("at"), full.alias("full"), validators.alias("seen"))
     same = F.coalesce(F.col("seen.etag") == F.col("before.etag"), F.col("seen.modified") == F.col("before.modified"), F.lit(False))
     found = latest_full(narrow.distinct()).where("NOT full").select(

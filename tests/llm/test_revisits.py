@@ -54,3 +54,10 @@ def test_canonical_urls(spark):
     urls = ["HTTP://WWW.X.org:80", "x.org/A?b&a#f", " https://x.org/?", None]
     df = spark.createDataFrame([(i, u) for i, u in enumerate(urls)], "i int, url string")
     assert [r.u for r in df.select("i", canonical_url(df.url).alias("u")).orderBy("i").collect()] == ["www.x.org/", "x.org/A?a&b", "x.org/", None]
+
+
+def test_a_response_without_id_is_not_referred_to(spark):
+    rows = [(1, "http://a.example", at(0), 200, {"ETag": "v"}, "one", None), (None, "http://a.example", at(5), 200, {"ETag": "v"}, "two", None), (3, "http://a.example", at(9), 304, {"ETag": "v"}, None, None)]
+    rows += [(None, "http://b.example", at(5), 200, {"ETag": "v"}, "two", None), (4, "http://b.example", at(9), 304, {"ETag": "v"}, None, None)]
+    got = {r.record_id: (r.outcome, r.refers_to, r.body) for r in resolve(spark.createDataFrame(rows, SCHEMA)).collect() if r.record_id}
+    assert got == {1: ("full", None, "one"), 3: ("resolved", 1, "one"), 4: ("missing", None, None)}
