@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from complaintlens.operators import approximate, profiles, quality, reports
+from complaintlens.operators import approximate, companies, profiles, quality, reports
 from complaintlens.session import run_folder
 from complaintlens.sources import store
 from complaintlens.schema import RECORD_FIELDS, STORED_COLUMNS
@@ -344,6 +344,16 @@ FROM v GROUP BY norm HAVING count(*) >= 2
 """
 
 
+def company_misspellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of company names that are at most two typing errors apart."""
+    return companies.company_misspellings(complaints(spark, data_dir))
+
+
+def company_change_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The weeks in which a company's level of complaints shifted lastingly."""
+    return companies.company_change_points(complaints(spark, data_dir))
+
+
 def narrative_length_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.narrative_length_stats(complaints(spark, data_dir))
 
