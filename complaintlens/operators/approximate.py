@@ -1,7 +1,7 @@
 """Approximate aggregates for very large stores.
 
 Each one keeps a bounded summary per task and merges summaries in the
-shuffle: HyperLogLog++ for distinct ids, a frequent-items sketch for heavy
+shuffle: HyperLogLog++ or theta sketches for distinct ids, a frequent-items sketch for heavy
 companies, and Greenwald-Khanna quantile sketches for response lags.
 """
 
@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from math import ceil
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from complaintlens.functions.dates import received_day
@@ -58,3 +58,44 @@ def lag_quantiles(df: DataFrame, accuracy: int = 10000) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("rows"), q.alias("q"))
         .select("company", "rows", F.col("q")[0].cast("double").alias("p50"), F.col("q")[1].cast("double").alias("p90"))
     )
+
+
+#: 2 ** 14 hashes a summary, so an estimate is off by 0.8 % as a rule and by more than 5 % almost never.
+SUMMARY_SIZE = 14
+
+
+def monthly_summaries(df: DataFrame) -> DataFrame:
+    """month and ids, a sketch of the distinct complaint ids received in it; some 100 KB a month, whatever the store's size."""
+    month = F.trunc(received_day("date_received"), "month").alias("month")
+    # Sketches skip empty texts, and '' is an id like any other, so they get hashes.
+    rows = df.where("complaint_id IS NOT NULL").select(month, F.xxhash64("complaint_id").alias("id")).where("month IS NOT NULL")
+    return rows.groupBy("month").agg(F.theta_sketch_agg("id", SUMMARY_SIZE).alias("ids"))
+
+
+def distinct_by_range(summaries: DataFrame) -> DataFrame:
+    """The estimated number of different complaints received in every span of months, from the summaries alone.
+
+    For each first month the sketches are merged month by month, so a span
+    costs one merge.
+    """
+    begins = summaries.select(F.col("month").alias("from_month"))
+    spans = begins.join(summaries, F.col("from_month") <= F.col("month"))
+    so_far = Window.partitionBy("from_month").orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
+    merged = spans.select("from_month", F.col("month").alias("to_month"), F.theta_union_agg("ids", SUMMARY_SIZE).over(so_far).alias("ids"))
+    return merged.select("from_month", "to_month", F.theta_sketch_estimate("ids").cast("double").alias("complaints"))
+
+
+def month_overlap(summaries: DataFrame) -> DataFrame:
+    """For every two months, the estimated number of complaints received in both and in only one of them."""
+    a, b = (summaries.select(F.col("month").alias(f"month_{x}"), F.col("ids").alias(f"ids_{x}")) for x in "ab")
+
+    def estimate(sketch: Column) -> Column:
+        return F.theta_sketch_estimate(sketch).cast("double")
+
+    return a.join(b, F.col("month_a") < F.col("month_b")).select(
+        "month_a",
+        "month_b",
+        estimate(F.theta_intersection("ids_a", "ids_b")).alias("both"),
+        estimate(F.theta_difference("ids_a", "ids_b")).alias("only_a"),
+        estimate(F.theta_difference("ids_b", "ids_a")).alias("only_b"),
+    )

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from complaintlens.operators import audit, changes
+from complaintlens.operators import audit, changes, courses
 from complaintlens.plans.ingest import CHECKED_RESPONSES_SQL, STRICT_RECORD_SQL, responses, strict_field_sql
 from complaintlens.plans.reports import RECORD_COLUMNS_SQL, LATEST_VERSION_SQL
 from complaintlens.schema import RECORD_FIELDS, STORED_COLUMNS
@@ -70,6 +70,11 @@ def fetched_record_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.fetched_record_audit(responses(spark, data_dir), spread(complaint_changes(spark, data_dir)))
 
 
+def response_courses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sequences of company responses that many complaints pass through."""
+    return courses.frequent_courses(courses.response_courses(spread(complaint_changes(spark, data_dir))))
+
+
 # Distinct messages with their JSON checked: v is the parsed value, valid the shape test.
 CHECKED_MESSAGES_SQL = r"""
 WITH m AS (SELECT DISTINCT ON (kafka_partition, kafka_offset) * FROM complaint_changes),

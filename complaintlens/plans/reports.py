@@ -464,6 +464,13 @@ def approx_distinct_complaints(spark: SparkSession, data_dir: str) -> DataFrame:
     return approximate.approx_distinct_ids(complaints(spark, data_dir))
 
 
+def distinct_complaints_by_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated number of different complaints in every span of months, from monthly summaries stored first."""
+    path = f"{run_folder(spark, 'distinct_complaints_by_range')}/summaries"
+    approximate.monthly_summaries(complaints(spark, data_dir)).write.parquet(path)
+    return approximate.distinct_by_range(spark.read.parquet(path))
+
+
 def approx_heavy_companies(spark: SparkSession, data_dir: str) -> DataFrame:
     return approximate.heavy_hitters(complaints(spark, data_dir), "company")
 

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+from collections import Counter
+from itertools import combinations
 
 import pytest
 
@@ -134,3 +136,19 @@ def test_audit_takes_the_version_valid_at_the_request(spark):
     assert len(rows) == 18 and all(got[n, 2] == ("unknown", None) for n in range(6))
     assert [got[n, 0] for n in range(6)] == [("unknown", None), *[("different", ["company"])] * 2, ("same", []), *[("deleted", None)] * 2]
     assert [got[n, 1][0] for n in range(6)] == ["unknown", "unknown", "same", "same", "same", "same"]
+
+
+@pytest.mark.parametrize("sf", ["sf0.001", "sf0.01"])
+def test_courses_equal_a_direct_count(spark, sf):
+    d = sf_dir(sf)
+    typed = changes.parse_changes(spark.read.parquet(f"{d}/complaint_changes.parquet")).where("reason IS NULL AND op != 'd' AND company_response IS NOT NULL")
+    courses = {}
+    for r in sorted(typed.select("key", "ts_ms", "kafka_ts", "kafka_partition", "kafka_offset", "company_response").distinct().collect()):
+        course = courses.setdefault(r.key, [])
+        if not course or course[-1] != r.company_response:
+            course.append(r.company_response)
+    contained = Counter(x for c in courses.values() for x in {tuple(c[i] for i in places) for n in range(1, len(c) + 1) for places in combinations(range(len(c)), n)})
+    expected = {(x, n) for x, n in contained.items() if n >= 5 and 100 * n >= len(courses)}
+    got = plans.response_courses(spark, d).collect()
+    assert {(tuple(r.responses), r.complaints) for r in got} == expected and len(got) == len(expected) > 0
+    assert all(r.share == r.complaints / len(courses) for r in got)

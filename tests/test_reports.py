@@ -5,7 +5,8 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from complaintlens.operators import profiles, quality, reports
+from complaintlens.functions.dates import received_day
+from complaintlens.operators import approximate, profiles, quality, reports
 from complaintlens.plans import reports as plans
 from complaintlens.schema import STORED_SCHEMA
 from tests.conftest import assert_matches_sql, sf_dir
@@ -223,3 +224,20 @@ def test_errors_of_a_batch_loaded_again_are_stored_once(spark, scratch_dir):
     replace_errors(errors, f"{scratch_dir}/errors")
     replace_errors(errors.where("batch_id = 19236"), f"{scratch_dir}/errors")
     assert spark.read.parquet(f"{scratch_dir}/errors").count() == 2
+
+
+def test_distinct_complaints_of_any_months_from_summaries(spark):
+    d = sf_dir("sf0.01")
+    df = spark.read.parquet(f"{d}/complaints.parquet").withColumn("month", F.trunc(received_day("date_received"), "month"))
+    ids = {}
+    for r in df.where("complaint_id IS NOT NULL AND month IS NOT NULL").select("month", "complaint_id").distinct().collect():
+        ids.setdefault(r.month, set()).add(r.complaint_id)
+    got = {(r.from_month, r.to_month): r.complaints for r in plans.distinct_complaints_by_range(spark, d).collect()}
+    assert got.keys() == {(a, b) for a in ids for b in ids if a <= b}
+    for (a, b), estimate in got.items():
+        exact = len(set().union(*[x for m, x in ids.items() if a <= m <= b]))
+        assert abs(estimate - exact) <= 0.05 * exact
+    for r in approximate.month_overlap(approximate.monthly_summaries(df)).collect():
+        a, b = ids[r.month_a], ids[r.month_b]
+        # So few ids are kept whole, which makes these numbers exact.
+        assert (r.both, r.only_a, r.only_b) == (len(a & b), len(a - b), len(b - a))
