@@ -49,13 +49,14 @@ class LoadPlan:
     #: The parsed requests, kept until ``release``.
     requests: DataFrame | None = None
     pages: DataFrame | None = None
+    _older: DataFrame | None = None
 
     def superseded(self) -> DataFrame:
         """Ids of the successful requests whose page was fetched again later with success, which are few."""
         again = self.pages.where("successes > 1").select("batch_id", "frm", F.col("winner.request_id").alias("winner"))
         older = self.requests.where("ok").select("request_id", "batch_id", "frm").join(again, ["batch_id", "frm"]).where("request_id != winner")
-        older = older.select("request_id").persist()
-        return F.broadcast(older) if older.count() <= BROADCAST_ROWS else older
+        self._older = older.select("request_id").persist()
+        return F.broadcast(self._older) if self._older.count() <= BROADCAST_ROWS else self._older
 
     def records(self) -> DataFrame:
         """Raw records of the stored windows (id-less ones included), with batch_id."""
@@ -67,8 +68,9 @@ class LoadPlan:
 
     def release(self) -> None:
         """Free the parsed requests; tables derived from them have to be written before."""
-        if self.requests is not None:
-            self.requests.unpersist()
+        for kept in (self.requests, self._older):
+            if kept is not None:
+                kept.unpersist()
 
 
 def plan_load(
