@@ -12,7 +12,7 @@ from complaintlens.operators import curation, search
 from complaintlens.plans.reports import LATEST_VERSION_SQL, RECEIVED_DAY_SQL, RECORD_DESC_SQL, SENT_DAY_SQL, UNICODE_SPACE_SQL
 from complaintlens.schema import BOOLEAN_FIELDS, STORED_COLUMNS, STORED_SCHEMA
 from complaintlens.session import run_folder
-from complaintlens.sources import store
+from complaintlens.sources import exchange, store
 from complaintlens.sources.tables import complaints
 
 
@@ -38,6 +38,14 @@ def repair_store_batches(spark: SparkSession, data_dir: str, path: str | None =
     return spark.read.schema(STORED_SCHEMA).parquet(path).select(*STORED_COLUMNS)
 
 
+def csv_exchange(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """The store exported as CSV to ``path``/csv and imported again to ``path``/imported, as a check that nothing gets lost."""
+    path = path or run_folder(spark, "csv_exchange")
+    exchange.export_csv(complaints(spark, data_dir), f"{path}/csv")
+    exchange.import_csv(spark, f"{path}/csv", f"{path}/imported")
+    return exchange.imported(spark, f"{path}/imported")
+
+
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return curation.column_profile(complaints(spark, data_dir))
 
@@ -82,6 +90,9 @@ FROM complaints
 """
 
 
+STORED_ROWS_SQL = f"SELECT {', '.join(STORED_COLUMNS)} FROM complaints"
+
+
 def _profile_sql(position: int, name: str) -> str:
     kind = "boolean" if name in BOOLEAN_FIELDS else "int" if name == "batch_id" else "string"
     top = f"FROM complaints WHERE {name} IS NOT NULL GROUP BY {name} ORDER BY count(*) DESC, CAST({name} AS VARCHAR) LIMIT 1"

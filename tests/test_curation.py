@@ -14,6 +14,7 @@ CASES = [
     (plans.curated_complaints, plans.CURATED_SQL),
     (plans.dashboard_extract, plans.DASHBOARD_SQL),
     (plans.repair_store_batches, plans.REPAIRED_STORE_SQL),
+    (plans.csv_exchange, plans.STORED_ROWS_SQL),
     (plans.column_profile, plans.COLUMN_PROFILE_SQL),
     (plans.narrative_search, plans.NARRATIVE_SEARCH_SQL),
     (plans.emerging_terms, plans.EMERGING_TERMS_SQL),
