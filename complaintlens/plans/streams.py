@@ -9,9 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from complaintlens.plans.changes import CHECKED_MESSAGES_SQL, KEYED_RECORD_SQL
-from complaintlens.plans.ingest import INGEST_ERRORS_SQL, INGESTED_RECORDS_SQL
+from complaintlens.plans.ingest import CHECKED_RESPONSES_SQL, INGEST_ERRORS_SQL, INGESTED_RECORDS_SQL
 from complaintlens.session import run_folder
-from complaintlens.streaming import alerts, overdue
+from complaintlens.streaming import alerts, overdue, refetch
 from complaintlens.streaming import changes as change_stream
 from complaintlens.streaming import ingest as response_stream
 from complaintlens.streaming.runner import landed_table
@@ -43,6 +43,12 @@ def stream_overdue_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return overdue.overdue_alerts(spark, root)
 
 
+def stream_change_refetch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each created or updated version was first fetched from the search API."""
+    sources = landed_table(data_dir, "complaint_changes"), landed_table(data_dir, "responses")
+    return refetch.refetch_delays(spark, refetch.run_refetch_stream(spark, *sources, run_folder(spark, "stream_change_refetch")))
+
+
 def change_feed_stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current complaints, from the table that every micro-batch upserts."""
     return change_stream.current_view(spark, _changes(spark, data_dir, "change_feed_stream_upsert", keep=("current",)))
@@ -189,3 +195,16 @@ FROM s WHERE due <= (SELECT max(ts0) FROM c WHERE valid) AND p.op <> 'd'
          AND json_type(p.rec, '$.company_response') = 'VARCHAR' AND json_extract_string(p.rec, '$.company_response') = 'In progress'
 """
 )
+
+FIRST_FETCHES_SQL = (
+    CHECKED_MESSAGES_SQL
+    + ","
+    + CHECKED_RESPONSES_SQL.strip().removeprefix("WITH")
+    + """,
+e AS (SELECT epoch_us(requested_at) AS us, json_extract(unnest(hits), '$._source.complaint_id') AS id FROM p WHERE ok AND len(hits) > 0),
+f AS (SELECT DISTINCT us, json_extract_string(id, '$') AS complaint_id FROM e WHERE json_type(id) = 'VARCHAR')
+SELECT key AS complaint_id, ts0 AS ts_ms, make_timestamptz(min(us)) AS fetched_at, (min(us) - ts0 * 1000) / 1e6 AS delay_seconds
+FROM c LEFT JOIN f ON key = complaint_id AND us BETWEEN ts0 * 1000 AND (ts0 + 2592000000) * 1000
+WHERE valid AND op0 <> 'd' GROUP BY key, ts0
+"""
+)

@@ -20,7 +20,7 @@ from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 from complaintlens.operators.changes import parse_changes
 from complaintlens.schema import CHANGE_SCHEMA
 from complaintlens.sources.keyed_table import KeyedTable
-from complaintlens.streaming.runner import read_stream, run_available
+from complaintlens.streaming.runner import read_stream, run_available, timed_state
 
 DUE_AFTER_MS = 15 * 86_400_000
 CHANGE = "ts_ms long, kafka_us long, kafka_partition int, kafka_offset long, op string, waits boolean, company string"
@@ -103,18 +103,12 @@ def run_overdue_stream(
     spark: SparkSession, source: str, root: str, due_after_ms: int = DUE_AFTER_MS, max_files_per_trigger: int | None = 1000, parts: int = 16
 ) -> str:
     """Follow all messages landed in ``source`` since the last run with the same ``root`` and keep its alert table."""
-    # Keyed state with timers needs this store; other streams of the session may use another.
-    provider = "spark.sql.streaming.stateStore.providerClass"
-    before = spark.conf.get(provider)
-    spark.conf.set(provider, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
     table = alert_table(root, parts)
     reports = watched_changes(read_stream(spark, source, CHANGE_SCHEMA, max_files_per_trigger)).groupBy("key").transformWithState(
         OverdueComplaints(due_after_ms), REPORT_SCHEMA, "Update", "EventTime"
     )
-    try:
+    with timed_state(spark):
         run_available(reports, table.upsert, f"{root}/_checkpoint", output_mode="update")
-    finally:
-        spark.conf.set(provider, before)
     return root
 
 

@@ -10,10 +10,10 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from complaintlens.plans import streams as plans
-from complaintlens.schema import CHANGE_SCHEMA
+from complaintlens.schema import CHANGE_SCHEMA, RESPONSE_SCHEMA
 from complaintlens.streaming import changes as change_stream
 from complaintlens.streaming import ingest as response_stream
-from complaintlens.streaming import overdue
+from complaintlens.streaming import overdue, refetch
 from tests.conftest import assert_matches_sql, sf_dir
 
 CASES = [
@@ -21,6 +21,7 @@ CASES = [
     (plans.stream_ingest_errors, plans.STREAMED_ERRORS_SQL),
     (plans.stream_fraud_alerts, plans.FRAUD_ALERTS_SQL),
     (plans.stream_overdue_alerts, plans.OVERDUE_SQL),
+    (plans.stream_change_refetch, plans.FIRST_FETCHES_SQL),
     (plans.change_feed_stream_upsert, plans.CURRENT_FROM_FEED_SQL),
     (plans.stream_change_dedup, plans.DISTINCT_CHANGES_SQL),
     (plans.stream_late_changes, plans.LATE_CHANGES_SQL),
@@ -115,3 +116,33 @@ def test_late_messages_correct_overdue_alerts(spark, scratch_dir):
     late = [message(6, "a", "u", 3, "Closed"), message(7, "b", "c", -1, company=None), message(8, "d", "c", -2, company="Union"), message(9, "e", "d", 20)]
     assert alerts(*late) == {("b", -1, "Bank"), ("c", 1, "Bank"), ("d", -2, "Bank")}
     assert alerts(message(0, "a", "c", 0), message(10, "c", "d", 15.5)) == {("b", -1, "Bank"), ("d", -2, "Bank")}
+
+
+def test_rows_too_late_for_the_state_still_find_their_fetch(spark, scratch_dir):
+    start = dt.datetime(2023, 1, 1, tzinfo=dt.timezone.utc)
+    landed = {"changes": [], "fetches": []}
+
+    # Messages and pages made up for the test; a time is a number of days.
+    def run(changes, fetches):
+        for name, rows in (("changes", changes), ("fetches", fetches)):
+            landed[name] += rows
+        at = [start + dt.timedelta(days=d) for _, d in changes]
+        messages = [(0, len(landed["changes"]) + i, k, json.dumps({"op": "u", "ts_ms": int(t.timestamp() * 1000), "after": {}}), t) for i, ((k, _), t) in enumerate(zip(changes, at))]
+        body = '{"hits": {"hits": [{"_source": {"complaint_id": "%s"}}]}}'
+        pages = [(i, 0, start, start, 0, 25, start + dt.timedelta(days=d), 200, body % k, None) for i, (k, d) in enumerate(fetches)]
+        _land(spark.createDataFrame(messages, CHANGE_SCHEMA), f"{scratch_dir}/changes")
+        _land(spark.createDataFrame(pages, RESPONSE_SCHEMA), f"{scratch_dir}/fetches")
+        refetch.run_refetch_stream(spark, f"{scratch_dir}/changes", f"{scratch_dir}/fetches", f"{scratch_dir}/out", delay="0 seconds", parts=2)
+        expected = {(k, c): min((f - c for n, f in landed["fetches"] if n == k and 0 <= f - c <= 30), default=None) for k, c in landed["changes"]}
+        got = refetch.refetch_delays(spark, f"{scratch_dir}/out").collect()
+        assert len(got) == len(expected)
+        day = 86_400
+        assert {(r.complaint_id, (r.ts_ms / 1000 - start.timestamp()) / day): r.delay_seconds if r.delay_seconds is None else r.delay_seconds / day for r in got} == expected
+        return refetch.read_epochs(spark, f"{scratch_dir}/out/late", refetch.LATE_SCHEMA).distinct().count()
+
+    assert run([("a", 0), ("a", 0), ("b", 1), ("c", 2)], [("a", 0), ("b", 31), ("c", 33), ("x", 1)]) == 0
+    # Both streams move on by 100 days, so the first changes and fetches leave the state.
+    assert run([("d", 100)], [("d", 101)]) == 0
+    assert run([("d", 100.5)], [("d", 100.75)]) <= 1
+    assert run([("a", -1), ("x", 0.5), ("b", 1)], [("c", 20)]) == 4
+    assert run([("c", 19)], [("a", 0), ("d", 100.25), ("e", 5)]) >= 5
