@@ -95,6 +95,15 @@ def band_buckets(sets: DataFrame, bands: int = 25, rows: int = 4) -> DataFrame:
     return signatures.select("set_key", F.posexplode(buckets).alias("band", "bucket"))
 
 
+def _verified(candidates: DataFrame, distinct_sets: DataFrame, min_similarity: float) -> DataFrame:
+    """The candidate pairs (set_a, set_b) with exact Jaccard >= ``min_similarity``, and that similarity."""
+    sa, sb = distinct_sets.alias("sa"), distinct_sets.alias("sb")
+    with_sets = candidates.join(sa, F.col("set_a") == F.col("sa.set_key")).join(sb, F.col("set_b") == F.col("sb.set_key"))
+    inter = F.size(F.array_intersect("sa.sh", "sb.sh"))
+    jaccard = inter / (F.size("sa.sh") + F.size("sb.sh") - inter)
+    return with_sets.select("set_a", "set_b", jaccard.alias("similarity")).where(F.col("similarity") >= min_similarity)
+
+
 def similar_sets(sets: DataFrame, bands: int = 25, rows: int = 4, min_similarity: float = 0.6) -> DataFrame:
     """Pairs of distinct shingle sets (set_a < set_b) with exact Jaccard >= ``min_similarity``."""
     distinct_sets = sets.select("set_key", "sh").dropDuplicates(["set_key"])
@@ -105,11 +114,31 @@ def similar_sets(sets: DataFrame, bands: int = 25, rows: int = 4, min_similarity
         .select(F.col("a.set_key").alias("set_a"), F.col("b.set_key").alias("set_b"))
         .dropDuplicates()
     )
-    sa, sb = distinct_sets.alias("sa"), distinct_sets.alias("sb")
-    with_sets = candidates.join(sa, F.col("set_a") == F.col("sa.set_key")).join(sb, F.col("set_b") == F.col("sb.set_key"))
-    inter = F.size(F.array_intersect("sa.sh", "sb.sh"))
-    jaccard = inter / (F.size("sa.sh") + F.size("sb.sh") - inter)
-    return with_sets.select("set_a", "set_b", jaccard.alias("similarity")).where(F.col("similarity") >= min_similarity)
+    return _verified(candidates, distinct_sets, min_similarity)
+
+
+def linking_pairs(sets: DataFrame, bands: int = 25, rows: int = 4, min_similarity: float = 0.8) -> DataFrame:
+    """Enough of the pairs that ``similar_sets`` finds to join the same sets into groups.
+
+    Every set is compared with one set of each of its buckets first, which
+    joins most edited copies of a text. Then only sets of different groups are
+    compared, and of these only pairs with an end outside the bucket's largest
+    group, so the comparisons don't grow with the square of a campaign.
+    """
+    distinct_sets = sets.select("set_key", "sh").dropDuplicates(["set_key"])
+    banded = checkpointed(band_buckets(sets, bands, rows))
+    hubs = banded.groupBy("band", "bucket").agg(F.min("set_key").alias("set_a"), F.max("set_key").alias("last")).where("set_a != last")
+    with_hub = banded.join(hubs, ["band", "bucket"]).where("set_key != set_a").select("set_a", F.col("set_key").alias("set_b")).distinct()
+    first = checkpointed(_verified(with_hub, distinct_sets, min_similarity))
+
+    groups = connected_components(first, "set_a", "set_b").withColumnRenamed("node", "set_key")
+    grouped = banded.join(groups, "set_key", "left").select("band", "bucket", "set_key", F.coalesce("component", "set_key").alias("group"))
+    sizes = grouped.groupBy("band", "bucket", "group").agg(F.count(F.lit(1)).alias("sets"))
+    mixed = sizes.groupBy("band", "bucket").agg(F.max_by("group", F.struct("sets", "group")).alias("largest"), F.count(F.lit(1)).alias("groups")).where("groups > 1")
+    open_sets = checkpointed(grouped.join(mixed, ["band", "bucket"]))
+    outside = open_sets.where("group != largest").select("band", "bucket", F.col("set_key").alias("x"), F.col("group").alias("own"))
+    across = outside.join(open_sets, ["band", "bucket"]).where("own != group").select(F.least("x", "set_key").alias("set_a"), F.greatest("x", "set_key").alias("set_b"))
+    return first.unionByName(_verified(across.distinct(), distinct_sets, min_similarity))
 
 
 def near_duplicate_pairs(
@@ -173,7 +202,7 @@ def duplicate_groups(df: DataFrame, threshold: float = 0.8, bands: int = 25, row
     """
     sets = shingle_sets(df)
     own = sets.select(F.concat(F.lit("i:"), "id").alias("u"), F.concat(F.lit("s:"), "set_key").alias("v"))
-    similar = similar_sets(sets, bands, rows, threshold).select(
+    similar = linking_pairs(sets, bands, rows, threshold).select(
         F.concat(F.lit("s:"), "set_a").alias("u"), F.concat(F.lit("s:"), "set_b").alias("v")
     )
     comp = connected_components(own.unionByName(similar), "u", "v")

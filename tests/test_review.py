@@ -158,3 +158,20 @@ def test_components_of_a_long_path_and_a_star(spark):
     edges = spark.createDataFrame(path + star, "id_a string, id_b string")
     got = {r["node"]: r["component"] for r in similarity.connected_components(edges).collect()}
     assert got == {**{f"p{i:03d}": "p000" for i in range(41)}, **{f"s{i:03d}": "s000" for i in range(30)}}
+
+
+def test_linking_pairs_join_the_groups_of_all_pairs_with_few_comparisons(spark):
+    # Texts made up for the test: a campaign of edited copies, a chain whose ends differ, and loose texts that share half.
+    base = [f"w{i}" for i in range(120)]
+    campaign = [base[:i] + [f"e{i}"] + base[i + 1 :] for i in range(0, 120, 2)]
+    chain = [[f"c{j}" for j in range(i, i + 100)] for i in range(0, 60, 4)]
+    loose = [base[:60] + [f"l{k}x{i}" for i in range(60)] for k in range(10)]
+    rows = [(str(i), " ".join(words)) for i, words in enumerate(campaign + chain + loose)]
+    df = spark.createDataFrame(rows, "complaint_id string, complaint_what_happened string")
+    sets = similarity.shingle_sets(df)
+    every = [(r.set_a, r.set_b) for r in similarity.similar_sets(sets, min_similarity=0.8).collect()]
+    few = [(r.set_a, r.set_b) for r in similarity.linking_pairs(sets).collect()]
+    assert set(few) <= set(every)
+    assert _components(few) == _components(every)
+    assert sorted({g for g in _components(few).values()}, key=lambda g: g[1])[-1][1] == len(campaign)
+    assert len(every) > 1000 and len(few) < len(every) / 4
