@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from complaintlens.operators import approximate, companies, profiles, quality, reports
+from complaintlens.operators import approximate, companies, forecast, profiles, quality, reports
 from complaintlens.session import run_folder
 from complaintlens.sources import store
 from complaintlens.schema import RECORD_FIELDS, STORED_COLUMNS
@@ -349,6 +349,11 @@ def company_misspellings(spark: SparkSession, data_dir: str) -> DataFrame:
     return companies.company_misspellings(complaints(spark, data_dir))
 
 
+def complaint_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily complaints per issue expected next month, and a test of the forecast on the last known month."""
+    return forecast.complaint_forecast(complaints(spark, data_dir))
+
+
 def company_change_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weeks in which a company's level of complaints shifted lastingly."""
     return companies.company_change_points(complaints(spark, data_dir))
