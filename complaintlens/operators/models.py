@@ -7,7 +7,7 @@ on the driver.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
@@ -28,6 +28,9 @@ from complaintlens.operators.text import (
     tokenizer,
 )
 
+#: Added to each word bucket's count. There are 262,144 buckets, so a count of one each would outweigh the words themselves.
+SMOOTHING = 0.001
+
 
 def issue_rows(df: DataFrame) -> DataFrame:
     """Rows with narrative text and a known issue: id, text, issue and split side."""
@@ -36,18 +39,11 @@ def issue_rows(df: DataFrame) -> DataFrame:
     )
 
 
-def issue_classifier(df: DataFrame, smoothing: float = 1.0) -> DataFrame:
-    """Predict each test row's issue from its narrative with multinomial naive Bayes.
-
-    Naive Bayes is fitted in one aggregation pass over the training rows;
-    the label index is learnt from training issues only, so predictions are
-    always issues seen in training. Without training rows they are null.
-    """
-    rows = issue_rows(df)
-    train = rows.where("train")
-    if train.isEmpty():
-        return rows.select("complaint_id", "issue", F.lit(None).cast("string").alias("predicted_issue"))
-    indexer = StringIndexer(inputCol="issue", outputCol="label", handleInvalid="keep").fit(train)
+def fit_issue_model(rows: DataFrame, smoothing: float = SMOOTHING) -> PipelineModel | None:
+    """A model that turns ``text`` into ``predicted_issue``, fitted on ``issue_rows``; without rows there is none."""
+    if rows.isEmpty():
+        return None
+    indexer = StringIndexer(inputCol="issue", outputCol="label", handleInvalid="keep").fit(rows)
     pipeline = Pipeline(
         stages=[
             tokenizer("text", "tokens"),
@@ -56,10 +52,22 @@ def issue_classifier(df: DataFrame, smoothing: float = 1.0) -> DataFrame:
             NaiveBayes(featuresCol="features", labelCol="label", smoothing=smoothing, modelType="multinomial"),
         ]
     )
-    model = pipeline.fit(indexer.transform(train))
     labels = IndexToString(inputCol="prediction", outputCol="predicted_issue", labels=indexer.labels)
-    scored = model.transform(rows.where(~F.col("train")))
-    return labels.transform(scored).select("complaint_id", "issue", "predicted_issue")
+    return PipelineModel([*pipeline.fit(indexer.transform(rows)).stages, labels])
+
+
+def issue_classifier(df: DataFrame, smoothing: float = SMOOTHING) -> DataFrame:
+    """Predict each test row's issue from its narrative with multinomial naive Bayes.
+
+    Naive Bayes is fitted in one aggregation pass over the training rows;
+    the label index is learnt from training issues only, so predictions are
+    always issues seen in training. Without training rows they are null.
+    """
+    rows = issue_rows(df)
+    model = fit_issue_model(rows.where("train"), smoothing)
+    if model is None:
+        return rows.select("complaint_id", "issue", F.lit(None).cast("string").alias("predicted_issue"))
+    return model.transform(rows.where(~F.col("train"))).select("complaint_id", "issue", "predicted_issue")
 
 
 def topic_clusters(

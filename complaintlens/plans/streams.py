@@ -9,11 +9,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from complaintlens.plans.changes import CHECKED_MESSAGES_SQL, KEYED_RECORD_SQL
-from complaintlens.plans.ingest import CHECKED_RESPONSES_SQL, INGEST_ERRORS_SQL, INGESTED_RECORDS_SQL
+from complaintlens.plans.ingest import CHECKED_RESPONSES_SQL, INGEST_ERRORS_SQL, INGESTED_RECORDS_SQL, strict_field_sql
 from complaintlens.session import run_folder
-from complaintlens.streaming import alerts, overdue, refetch
+from complaintlens.streaming import alerts, overdue, refetch, triage
 from complaintlens.streaming import changes as change_stream
 from complaintlens.streaming import ingest as response_stream
+from complaintlens.sources.tables import complaints, spread
 from complaintlens.streaming.runner import landed_table
 
 
@@ -49,6 +50,13 @@ def stream_change_refetch(spark: SparkSession, data_dir: str) -> DataFrame:
     return refetch.refetch_delays(spark, refetch.run_refetch_stream(spark, *sources, run_folder(spark, "stream_change_refetch")))
 
 
+def stream_issue_triage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The issue that each incoming narrative is about, predicted by a model trained on the store."""
+    root = run_folder(spark, "stream_issue_triage")
+    triage.train_triage_model(spread(complaints(spark, data_dir)), root)
+    return triage.routed_complaints(spark, triage.run_triage_stream(spark, landed_table(data_dir, "complaint_changes"), root))
+
+
 def change_feed_stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current complaints, from the table that every micro-batch upserts."""
     return change_stream.current_view(spark, _changes(spark, data_dir, "change_feed_stream_upsert", keep=("current",)))
@@ -208,3 +216,14 @@ FROM c LEFT JOIN f ON key = complaint_id AND us BETWEEN ts0 * 1000 AND (ts0 + 25
 WHERE valid AND op0 <> 'd' GROUP BY key, ts0
 """
 )
+
+# The complaints that get a prediction; the prediction itself depends on the model.
+TRIAGED_SQL = (
+    CHECKED_MESSAGES_SQL
+    + f""",
+l AS (SELECT DISTINCT ON (key, ts0) key, ts0, op0, json_extract(v, '$.after') AS src FROM c WHERE valid
+      ORDER BY key, ts0, kafka_ts DESC, kafka_partition DESC, kafka_offset DESC),
+n AS (SELECT key, ts0, {strict_field_sql("issue")}, {strict_field_sql("complaint_what_happened")} FROM l WHERE op0 <> 'd')
+SELECT key AS complaint_id, ts0 AS ts_ms, issue FROM n WHERE trim(complaint_what_happened) <> ''
+"""
+)

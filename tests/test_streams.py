@@ -4,17 +4,18 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+from collections import Counter
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from complaintlens.plans import streams as plans
-from complaintlens.schema import CHANGE_SCHEMA, RESPONSE_SCHEMA
+from complaintlens.schema import CHANGE_SCHEMA, RESPONSE_SCHEMA, STORED_SCHEMA
 from complaintlens.streaming import changes as change_stream
 from complaintlens.streaming import ingest as response_stream
-from complaintlens.streaming import overdue, refetch
-from tests.conftest import assert_matches_sql, sf_dir
+from complaintlens.streaming import overdue, refetch, triage
+from tests.conftest import assert_matches_sql, duck, sf_dir
 
 CASES = [
     (plans.stream_ingest_responses, plans.STREAMED_RECORDS_SQL),
@@ -146,3 +147,40 @@ def test_rows_too_late_for_the_state_still_find_their_fetch(spark, scratch_dir):
     assert run([("d", 100.5)], [("d", 100.75)]) <= 1
     assert run([("a", -1), ("x", 0.5), ("b", 1)], [("c", 20)]) == 4
     assert run([("c", 19)], [("a", 0), ("d", 100.25), ("e", 5)]) >= 5
+
+
+def test_triage_covers_every_counting_narrative_and_beats_the_commonest_issue(spark):
+    d = sf_dir("sf0.01")
+    rows = plans.stream_issue_triage(spark, d).collect()
+    expected = duck(d).execute(plans.TRIAGED_SQL).fetchall()
+    assert Counter((r.complaint_id, r.ts_ms, r.issue) for r in rows) == Counter(expected)
+    known = [r for r in rows if r.issue is not None]
+    assert sum(r.predicted_issue == r.issue for r in known) > 1.5 * Counter(r.issue for r in known).most_common(1)[0][1]
+
+
+def test_triage_goes_on_with_the_saved_model(spark, scratch_dir):
+    def stored(*rows):
+        return spark.createDataFrame([tuple({"complaint_what_happened": t, "issue": i}.get(c) for c in STORED_SCHEMA.fieldNames()) for t, i in rows], STORED_SCHEMA)
+
+    # Texts and messages made up for the test.
+    def message(offset, key, ts_ms, text, op="u"):
+        return (0, offset, key, json.dumps({"op": op, "ts_ms": ts_ms, "after": {"complaint_what_happened": text, "issue": 7}}), dt.datetime(2023, 1, 1))
+
+    def routed(*messages):
+        _land(spark.createDataFrame(list(messages), CHANGE_SCHEMA), f"{scratch_dir}/in")
+        triage.run_triage_stream(spark, f"{scratch_dir}/in", f"{scratch_dir}/out")
+        return {tuple(r) for r in triage.routed_complaints(spark, f"{scratch_dir}/out").collect()}
+
+    triage.train_triage_model(stored(("late fee charged", "Fees"), ("stolen card used", "Fraud"), (" ", "Other"), ("no issue", None)), f"{scratch_dir}/out")
+    first = {("a", 1, None, "Fees"), ("b", 1, None, "Fraud")}
+    assert routed(message(0, "a", 1, "a fee"), message(1, "b", 1, "stolen"), message(2, "c", 1, " "), message(3, "d", 1, None), message(4, "e", 1, "fee")[:3] + (None, dt.datetime(2023, 1, 1))) == first
+    # Training again keeps the saved model; a deletion with the same time takes a narrative's place.
+    triage.train_triage_model(stored(("fee stolen", "Wrong")), f"{scratch_dir}/out")
+    assert routed(message(0, "a", 1, "a fee"), message(5, "b", 1, None, "d"), message(6, "a", 2, "stolen")) == {("a", 1, None, "Fees"), ("a", 2, None, "Fraud")}
+
+
+def test_triage_without_a_store_predicts_nothing(spark, scratch_dir):
+    spark.createDataFrame([], STORED_SCHEMA).write.parquet(f"{scratch_dir}/complaints.parquet")
+    spark.read.parquet(f"{sf_dir()}/complaint_changes.parquet").write.parquet(f"{scratch_dir}/complaint_changes.parquet")
+    rows = plans.stream_issue_triage(spark, scratch_dir)
+    assert rows.count() > 0 and rows.where("predicted_issue IS NOT NULL").isEmpty()

@@ -128,7 +128,7 @@ def test_issue_classifier_beats_most_common_issue(spark):
     rows = out.collect()
     counts = Counter(r["issue"] for r in rows)
     acc = sum(r["issue"] == r["predicted_issue"] for r in rows) / len(rows)
-    assert acc >= max(counts.values()) / len(rows)
+    assert acc > 1.5 * max(counts.values()) / len(rows)
 
 
 def test_topic_clusters_cover_every_narrative(spark):
