@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from complaintlens.llm import jaccard_join
 from complaintlens.llm.jaccard_join import link, linked_classes, occurrence_search, one_of_each_group, similar_groups
 
 SCHEMA = "doc_id long, text string, n string, class string"
@@ -61,6 +62,32 @@ def test_occurrence_search_counts_lists():
         assert occurrence_search(lists, least) == {k: c for k, c in counts.items() if c >= least}
 
 
+def test_occurrence_search_probes_long_lists_and_takes_a_least_number_each():
+    rng = random.Random(3)
+    lists = [np.array(sorted(rng.sample(range(9000), size))) for size in (5, 900, 3000, 4500, 6000, 8000)]
+    counts = np.bincount(np.concatenate(lists), minlength=9000)
+    each = np.array([rng.choice([2, 3, 4, 5]) for _ in range(9000)])
+    for least in (2, 4, each, each - 3):
+        assert occurrence_search(lists, least) == {k: counts[k] for k in range(9000) if counts[k] >= np.broadcast_to(least, 9000)[k]}
+
+
+def test_searches_among_edited_copies_read_their_edits(monkeypatch):
+    """Most copies have too many edits to be linked, so each is searched for; the words that all share are not read each time."""
+    rng = random.Random(4)
+    sets = []
+    for i in range(300):
+        lost = rng.sample(range(400), rng.choice([4, 60, 70]))
+        sets.append(np.array(sorted(set(range(400)) - set(lost)) + [1000 * (i + 1) + x for x in range(len(lost))]))
+    read = []
+    search = occurrence_search
+    monkeypatch.setattr(jaccard_join, "occurrence_search", lambda lists, least: read.append(sum(map(len, lists))) or search(lists, least))
+    groups = link(sets, np.arange(300), np.ones(300, bool))
+    linked = lambda a, b: 100 * len(np.intersect1d(a, b)) >= 80 * len(np.union1d(a, b))
+    hub = next(i for i in range(300) if len(sets[i]) and np.count_nonzero(sets[i] < 400) == 396)
+    assert all((groups[i] == groups[hub]) == linked(sets[i], sets[hub]) for i in range(300))
+    assert len(read) > 100 and max(read) < 300 * 400 / 10
+
+
 def test_chains_are_followed_outside_the_largest_group():
     sets = [np.arange(i, i + 100) for i in (0, 5, 10, 200, 205, 210, 215, 500)]
     groups = link(sets, np.arange(8), np.ones(8, bool))
