@@ -175,3 +175,14 @@ def test_linking_pairs_join_the_groups_of_all_pairs_with_few_comparisons(spark):
     assert _components(few) == _components(every)
     assert sorted({g for g in _components(few).values()}, key=lambda g: g[1])[-1][1] == len(campaign)
     assert len(every) > 1000 and len(few) < len(every) / 4
+
+
+def test_copies_of_a_text_are_stored_as_one_set(spark):
+    # Texts made up for the test: one in three spellings of case and spacing, one other, one too short.
+    rows = [("1", "The card was charged twice"), ("2", "the card  was charged twice"), ("3", "The card was charged twice"), ("4", "no answer for weeks"), ("1", "no answer for weeks"), ("5", "too short")]
+    df = spark.createDataFrame(rows, "complaint_id string, complaint_what_happened string")
+    sets = similarity.shingle_sets(df)
+    assert sets.count() == 2
+    assert similarity.set_owners(df, sets).count() == 5
+    groups = {r["complaint_id"]: (r["group_id"], r["group_size"]) for r in similarity.duplicate_groups(df).collect()}
+    assert groups == {i: ("1", 4) for i in "1234"}
