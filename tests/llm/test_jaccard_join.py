@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -88,6 +89,23 @@ def test_searches_among_edited_copies_read_their_edits(monkeypatch):
     assert len(read) > 100 and max(read) < 300 * 400 / 10
 
 
+def test_shingles_of_all_classes_are_compared_in_a_few_long_rows(spark):
+    rng = random.Random(6)
+    sets = {c: rng.sample(range(-4000, 4000), rng.choice([1, 30, 200])) for c in range(-30, 30)}
+    sets |= {100 + k: [x + 10_000 * k for x in range(50 - k)] + list(range(k)) for k in range(1, 20)}
+    counts = Counter(x for s in sets.values() for x in s)
+    df = spark.createDataFrame(list(sets.items()), "class long, shingles array<long>")
+
+    shared = {c: sum(counts[x] > 1 for x in s) for c, s in sets.items()}
+    assert {r["class"]: r.shared for r in jaccard_join._sharing(df, "shingles").collect()} == {c: n for c, n in shared.items() if n}
+
+    first = {(c, x) for c, s in sets.items() for x in sorted(s, key=lambda x: (counts[x] > 1, counts[x], x))[: len(s) - jaccard_join.least_overlap(len(s)) + 1] if counts[x] > 1}
+    assert {(r["class"], r.shingle) for r in jaccard_join._rarest(df).collect()} == first
+
+    entries = jaccard_join._shared(df, "shingles", 4)
+    assert entries.count() <= 4 * 4 < sum(shared.values()) == entries.agg(F.sum(F.size("class"))).first()[0]
+
+
 def test_chains_are_followed_outside_the_largest_group():
     sets = [np.arange(i, i + 100) for i in (0, 5, 10, 200, 205, 210, 215, 500)]
     groups = link(sets, np.arange(8), np.ones(8, bool))
