@@ -6,6 +6,8 @@ import itertools
 import re
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from complaintlens.operators import sampling, similarity
@@ -186,3 +188,22 @@ def test_copies_of_a_text_are_stored_as_one_set(spark):
     assert similarity.set_owners(df, sets).count() == 5
     groups = {r["complaint_id"]: (r["group_id"], r["group_size"]) for r in similarity.duplicate_groups(df).collect()}
     assert groups == {i: ("1", 4) for i in "1234"}
+
+
+def test_shingles_are_hashed_for_many_texts_at_once(spark):
+    # Texts made up for the test: white space of all kinds, capitals beyond ASCII, repeated runs, and too few words.
+    texts = ["One\u00a0two\u2003THREE four\r\nfive", "ÉTÉ été Été été ÉTÉ", "a b c a b c a b c", "two words", " \u3000 ", "x\u0085y\tz", "a b\u200bc d"]
+    df = spark.createDataFrame([(str(i), t) for i, t in enumerate(texts)], "complaint_id string, complaint_what_happened string")
+    sets = similarity.shingle_sets(df).select(F.size("sh").alias("n"), F.explode("texts").alias("text_hash"))
+    found = sets.join(df.select("complaint_id", F.xxhash64("complaint_what_happened").alias("text_hash")), "text_hash").collect()
+    assert {r.complaint_id: r.n for r in found} == {str(i): len(_shingles(t)) for i, t in enumerate(texts) if _shingles(t)}
+
+
+def test_signatures_agree_as_often_as_sets_are_similar():
+    rng = np.random.default_rng(5)
+    for size in (12, 60, 900):  # Few shingles leave most bins empty.
+        agree = []
+        for _ in range(60):
+            x = rng.integers(-(2**63), 2**63, size + size // 3)
+            agree.append(np.mean(np.equal(*similarity.signatures(pa.array([x[:size].tolist(), x[size // 3 :].tolist()], pa.list_(pa.int64())), 100))))
+        assert abs(np.mean(agree) - 0.5) < 0.08
