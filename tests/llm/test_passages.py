@@ -82,6 +82,18 @@ def test_a_passage_of_very_short_lines_is_cut(spark):
     assert got == {1: f"Monday\n{menu}\nBye now", 2: "Our other place\nSee you"}
 
 
+def test_copies_are_cut_alike_however_the_documents_are_dealt(spark):
+    rng = random.Random(12)
+    passage = " ".join(sentences(rng, 5))
+    docs = [(i, " ".join([*sentences(rng, 2), passage, *sentences(rng, 1), *[passage] * (i % 3 == 0)])) for i in range(40)]
+    rows = [(*d, "") for d in docs] + [(*d, "") for d in docs[:5]]
+    rng.shuffle(rows)
+    for partitions in (1, 7):
+        df = spark.createDataFrame(rows, SCHEMA).repartition(partitions)
+        got = [(r.document.doc_id, r.text) for r in without_repeats(df).collect()]
+        assert len(got) == 45 and dict(got) == expected(docs) and len(set(got)) == 40
+
+
 def test_odd_rows(spark):
     text = "One two three four. Five six seven eight. Nine ten eleven twelve."
     rows = [(1, text, None), (1, text, None), (2, None, None), (None, text, "x"), (3, "", "x"), (4, "Short. Short. Short.", "x"), (5, "Short. Short. Short.", "x")]
