@@ -16,6 +16,8 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
+from complaintlens.session import checkpoint_root
+
 TABLES = ("complaints", "responses", "complaint_changes")
 
 
@@ -52,6 +54,12 @@ def scratch_dir():
     return tempfile.mkdtemp(prefix="complaintlens-run-")
 
 
+def stored_bytes(spark: SparkSession) -> int:
+    """Bytes of all tables that jobs have stored in the shared folder."""
+    root = checkpoint_root(spark).removeprefix("file:") + "/complaintlens"
+    return sum(os.path.getsize(os.path.join(top, f)) for top, _, files in os.walk(root) for f in files)
+
+
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from complaintlens.llm import jaccard_join
 from complaintlens.llm.jaccard_join import link, linked_classes, occurrence_search, one_of_each_group, similar_groups
+from tests.conftest import stored_bytes
 
 SCHEMA = "doc_id long, text string, n string, class string"
 
@@ -102,6 +103,10 @@ def test_shingles_of_all_classes_are_compared_in_a_few_long_rows(spark):
     first = {(c, x) for c, s in sets.items() for x in sorted(s, key=lambda x: (counts[x] > 1, counts[x], x))[: len(s) - jaccard_join.least_overlap(len(s)) + 1] if counts[x] > 1}
     assert {(r["class"], r.shingle) for r in jaccard_join._rarest(df).collect()} == first
 
+    twice = df.unionByName(df)
+    assert sorted(jaccard_join._sharing(twice, "shingles").collect()) == sorted(jaccard_join._sharing(df, "shingles").collect())
+    assert sorted(jaccard_join._rarest(twice).collect()) == sorted(jaccard_join._rarest(df).collect())
+
     entries = jaccard_join._shared(df, "shingles", 4)
     assert entries.count() <= 4 * 4 < sum(shared.values()) == entries.agg(F.sum(F.size("class"))).first()[0]
 
@@ -130,6 +135,25 @@ def test_two_clusters_with_one_link_between_parts_are_one_group(spark):
     assert sorted(r.ids for r in found) == sorted(blocks)
 
 
+def test_shingles_of_the_first_filter_are_gone_when_links_are_searched(spark, monkeypatch):
+    rng = random.Random(7)
+    docs = spark.createDataFrame([(i, " ".join(f"w{rng.randrange(10**6)}" for _ in range(1000)), "x", "y") for i in range(200)], SCHEMA)
+    before, during = stored_bytes(spark), []
+    search = linked_classes
+    monkeypatch.setattr(jaccard_join, "linked_classes", lambda *a: during.append(stored_bytes(spark) - before) or search(*a))
+    assert similar_groups(docs).select("group").distinct().count() == 200
+    # A fifth of 200,000 hashes of eight bytes would be 320,000.
+    assert during[0] < 100_000
+
+
+def test_full_sets_are_the_same_if_many_are_wanted(spark):
+    rows = [(None if i % 7 == 0 else i % 30, " ".join(f"w{i * k % 97}" for k in range(20 + i)), i) for i in range(60)]
+    docs = spark.createDataFrame(rows + rows[:9], "doc_id long, text string, class long").withColumn("text_hash", F.xxhash64("text"))
+    wanted = docs.where("class % 3 = 0").select("class", F.col("doc_id").alias("id"), F.col("text_hash").alias("h")).distinct()
+    few, many = ({(r["class"], *r.shingles) for r in jaccard_join._full_sets(docs.drop("class"), wanted, n).collect()} for n in (100, 0))
+    assert few == many and len(few) == 20
+
+
 def test_one_of_each_group_stays(spark):
     text = " ".join(f"w{i}" for i in range(100))
     rows = [(3, text), (2, text + " more"), (2, "other words here"), (None, "no id at all"), (5, None), (6, None), (7, text), (7, text)]

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import random
 import re
 from collections import Counter
 
 from complaintlens.llm.quality_rules import judge, keep_good, with_statistics
+from tests.conftest import stored_bytes
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_words string"
 
@@ -69,6 +71,18 @@ def test_repeated_rows_stay_and_an_empty_table_gives_no_rows(spark):
     assert judge(with_statistics(docs.limit(0))).count() == 0
 
 
+def test_documents_are_judged_without_storing_their_texts(spark):
+    rng = random.Random(3)
+    texts = [" ".join(f"{rng.getrandbits(32):x}" for _ in range(2000)) for _ in range(40)]
+    rows = [(i, t, lang, source, "x") for i, t in enumerate(texts) for lang, source in [("en", None), (None, "en")]]
+    rows += [(900, texts[0] + " ###" * 3000, "en", None, "x"), (901, None, None, None, "x")]  # made up
+    docs = spark.createDataFrame(rows, SCHEMA)
+    before = stored_bytes(spark)
+    kept = keep_good(docs)
+    assert sorted(r.doc_id for r in kept.collect()) == sorted(list(range(40)) * 2)
+    assert stored_bytes(spark) - before < sum(map(len, texts)) / 10
+
+
 def test_repeated_lines_count_per_line(spark):
     rows = [(i, prose(i), "en", "s", "x") for i in range(60)]
     # Made up: every second line is the same menu.
